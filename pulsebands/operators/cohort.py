@@ -28,9 +28,16 @@ def code_group_flags(cohort_codes: DataFrame) -> DataFrame:
     )
 
 
-def patient_condition_flags(conditions: DataFrame, cohort_codes: DataFrame, cfg: C.RiskConfig = C.DEFAULT) -> DataFrame:
-    """Per patient: group membership, recent MI, earliest CVD onset and qualifying-code count."""
-    flagged = active_clinical(conditions).join(broadcast_if_small(code_group_flags(cohort_codes)), "snomed_code", "inner")
+def patient_condition_flags(
+    conditions: DataFrame, cohort_codes: DataFrame, cfg: C.RiskConfig = C.DEFAULT, code_rows: int | None = None
+) -> DataFrame:
+    """Per patient: group membership, recent MI, earliest CVD onset and qualifying-code count.
+
+    ``code_rows`` is the counted size of ``cohort_codes``; the per-code flag
+    table has at most that many rows, so it is broadcast behind that bound.
+    """
+    codes = broadcast_if_small(code_group_flags(cohort_codes), code_rows)
+    flagged = active_clinical(conditions).join(codes, "snomed_code", "inner")
     recent_since = F.lit(cfg.recent_mi_since)
     return flagged.groupBy("patient_id").agg(
         *[F.bool_or(F.col(f"in_{g}")).alias(f"has_{g}") for g in GROUPS],

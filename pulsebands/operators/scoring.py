@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsebands import config as C
-from pulsebands.functions import one_place
+from pulsebands.functions import one_place, round_half_up
 from pulsebands.session import broadcast_if_small
 
 EXACT = "decimal(38,10)"
@@ -116,18 +116,23 @@ def expanded_thresholds(thresholds: DataFrame) -> DataFrame:
     )
 
 
-def patient_thresholds(cohort: DataFrame, thresholds: DataFrame) -> DataFrame:
-    t = broadcast_if_small(expanded_thresholds(thresholds).select("_grp", "loinc_code", "t_value", "unit", "guideline_source"))
+def patient_thresholds(cohort: DataFrame, thresholds: DataFrame, threshold_rows: int | None = None) -> DataFrame:
+    """Threshold rows per cohort patient (at most two expanded rows per rule row)."""
+    bound = None if threshold_rows is None else 2 * threshold_rows
+    t = broadcast_if_small(
+        expanded_thresholds(thresholds).select("_grp", "loinc_code", "t_value", "unit", "guideline_source"), bound
+    )
     return threshold_group(cohort).join(t, "_grp", "inner").drop("_grp")
 
 
-def cohort_months(months: DataFrame, cohort: DataFrame, thresholds: DataFrame) -> DataFrame:
+def cohort_months(months: DataFrame, cohort: DataFrame, thresholds: DataFrame, threshold_rows: int | None = None) -> DataFrame:
     """Monthly rows of cohort patients with threshold, monthly mean and clamped exceedance.
 
     All-acute months keep a NULL mean here: they still count as months of data
     for sufficiency, and are dropped from the monthly exceedance table.
     """
-    t = broadcast_if_small(expanded_thresholds(thresholds).select("_grp", "loinc_code", "t_value"))
+    bound = None if threshold_rows is None else 2 * threshold_rows
+    t = broadcast_if_small(expanded_thresholds(thresholds).select("_grp", "loinc_code", "t_value"), bound)
     joined = months.join(threshold_group(cohort), "patient_id", "inner").join(t, ["_grp", "loinc_code"], "left").drop("_grp")
     mean_x = F.when(F.col("n_x") > 0, F.col("sum_x").cast("double") / F.col("n_x"))
     exceed = (F.col("mean_x_month") - F.col("t_value")) / F.col("t_value")
@@ -306,7 +311,7 @@ def worst_marker(ordering: DataFrame) -> DataFrame:
         w["name"].alias("worst_marker_name"),
         w["mean_x"].alias("worst_marker_value"),
         w["t"].alias("worst_marker_threshold"),
-        F.round(100 * w["mean_i"], 1).alias("worst_marker_deviation_pct"),
+        round_half_up(100 * w["mean_i"], 1).alias("worst_marker_deviation_pct"),
     )
 
 

@@ -51,9 +51,17 @@ class RiskPipeline:
     def cohort_codes(self) -> DataFrame:
         return self.source.rule_table("cohort_codes")
 
+    @functools.cached_property
+    def raw_code_map(self) -> DataFrame:
+        return self.source.rule_table("code_map")
+
     @functools.cached_property
     def code_map(self) -> DataFrame:
-        return I.terminology_merge(self.source.rule_table("code_map"))
+        return I.terminology_merge(self.raw_code_map)
+
+    def rule_rows(self, name: str) -> int:
+        """Counted size of a rule table: the proven bound behind its broadcasts."""
+        return self.source.rule_rows(name)
 
     # -- ingest ------------------------------------------------------------
 
@@ -96,9 +104,15 @@ class RiskPipeline:
     def observations(self) -> DataFrame:
         return CL.clean_observations(self.repaired_observations)
 
+    @functools.cached_property
+    def enriched_conditions(self) -> DataFrame:
+        return CL.enriched_conditions(
+            self.ingested_conditions, self.ingested_patients, self.code_map, self.rule_rows("code_map")
+        )
+
     @functools.cached_property
     def conditions(self) -> DataFrame:
-        return CL.clean_conditions(self.ingested_conditions, self.ingested_patients, self.code_map)
+        return CL.clean_conditions(self.enriched_conditions)
 
     @functools.cached_property
     def medications(self) -> DataFrame:
@@ -117,7 +131,7 @@ class RiskPipeline:
 
     @functools.cached_property
     def condition_flags(self) -> DataFrame:
-        return H.patient_condition_flags(self.conditions, self.cohort_codes, self.cfg)
+        return H.patient_condition_flags(self.conditions, self.cohort_codes, self.cfg, self.rule_rows("cohort_codes"))
 
     @functools.cached_property
     def cohort(self) -> DataFrame:
@@ -140,7 +154,9 @@ class RiskPipeline:
 
     @functools.cached_property
     def cohort_months(self) -> DataFrame:
-        return S.cohort_months(S.month_rollup(self.flagged_readings), self.cohort, self.thresholds)
+        return S.cohort_months(
+            S.month_rollup(self.flagged_readings), self.cohort, self.thresholds, self.rule_rows("marker_thresholds")
+        )
 
     @functools.cached_property
     def monthly_exceedance(self) -> DataFrame:

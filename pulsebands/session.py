@@ -50,11 +50,18 @@ def run_dir(spark: SparkSession, label: str) -> str:
     return os.path.join(shared_dir(spark), "runs", f"{label}-{uuid.uuid4().hex[:12]}")
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast a rule table whose row count is checked to be small.
+def bounded_rows(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> int:
+    """Row count of a rule table, counted only up to ``max_rows + 1``."""
+    return df.limit(max_rows + 1).count()
 
-    The count runs on the rule table alone, which is tiny next to the facts.
-    Past the limit the table is joined normally and AQE picks the strategy.
+
+def broadcast_if_small(df: DataFrame, known_rows: int | None = None, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Broadcast a rule-table side of a join whose row count is checked to be small.
+
+    ``known_rows`` is an upper bound already proven for ``df`` (for example
+    the counted size of the rule table it derives from); without it the table
+    is counted here. Past the limit the table is joined normally and AQE picks
+    the strategy from runtime sizes.
     """
-    n = df.limit(max_rows + 1).count()
+    n = bounded_rows(df, max_rows) if known_rows is None else known_rows
     return F.broadcast(df) if n <= max_rows else df
