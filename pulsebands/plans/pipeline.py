@@ -12,6 +12,7 @@ import functools
 from pyspark.sql import DataFrame, SparkSession
 
 from pulsebands import config as C
+from pulsebands.operators import backtest as V
 from pulsebands.operators import bands as B
 from pulsebands.operators import clean as CL
 from pulsebands.operators import cohort as H
@@ -31,11 +32,14 @@ class RiskPipeline:
         return cls(ExtractSource(spark, folder, fmt), cfg)
 
     def with_config(self, cfg: C.RiskConfig) -> "RiskPipeline":
-        """A pipeline over the same source and cleaned tables with another scoring config."""
+        """A pipeline over the same cleaned tables and cohort with another scoring config.
+
+        The cleaned tables and the cohort are shared plan objects, so a job
+        that scores under both configs reads and cleans the extracts once.
+        """
         other = RiskPipeline(self.source, cfg)
         for name in ("patients", "encounters", "observations", "conditions", "medications", "code_map", "cohort"):
-            if name in self.__dict__:
-                other.__dict__[name] = self.__dict__[name]
+            other.__dict__[name] = getattr(self, name)
         return other
 
     # -- raw extracts and rule tables ---------------------------------------
@@ -203,3 +207,18 @@ class RiskPipeline:
     @functools.cached_property
     def patient_bands(self) -> DataFrame:
         return B.patient_bands(self.band_adjustment, self.priority_scores, self.cfg)
+
+    # -- back-test ---------------------------------------------------------
+
+    @functools.cached_property
+    def holdout(self) -> "RiskPipeline":
+        """The same cohort scored on the window start to the holdout cutoff, with holdout trend rules."""
+        return self.with_config(C.holdout_config(self.cfg))
+
+    @functools.cached_property
+    def holdout_signals(self) -> DataFrame:
+        return V.holdout_signals(self.holdout.marker_scores, self.cfg)
+
+    @functools.cached_property
+    def outcome_events(self) -> DataFrame:
+        return V.outcome_events(self.encounters, self.cfg, self.holdout.cfg.window_end)

@@ -15,6 +15,7 @@ from pulsebands import config as C
 from pulsebands.operators import clean as CL
 from pulsebands.operators import cohort as H
 from pulsebands.operators import ingest as I
+from pulsebands.operators import backtest as V
 from pulsebands.operators import scoring as S
 from pulsebands.plans.pipeline import RiskPipeline
 
@@ -289,3 +290,58 @@ def patient_bands(spark: SparkSession, folder: str) -> DataFrame:
     from pulsebands.operators.bands import BAND_COLUMNS
 
     return pipeline(spark, folder).patient_bands.select(*BAND_COLUMNS)
+
+
+# -- back-test ----------------------------------------------------------------
+
+
+def holdout_marker_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return pipeline(spark, folder).holdout.marker_scores.select(*V.HOLDOUT_SCORE_COLUMNS)
+
+
+def holdout_signals(spark: SparkSession, folder: str) -> DataFrame:
+    return pipeline(spark, folder).holdout_signals
+
+
+def outcome_events(spark: SparkSession, folder: str) -> DataFrame:
+    return pipeline(spark, folder).outcome_events
+
+
+def holdout_counts(spark: SparkSession, folder: str) -> DataFrame:
+    p = pipeline(spark, folder)
+    h = p.holdout
+    return V.holdout_counts(h.scoring_window, h.monthly_exceedance, h.marker_scores, p.holdout_signals, p.outcome_events)
+
+
+def holdout_prevalence(spark: SparkSession, folder: str) -> DataFrame:
+    return V.holdout_prevalence(pipeline(spark, folder).holdout_signals)
+
+
+def holdout_contingency(spark: SparkSession, folder: str) -> DataFrame:
+    p = pipeline(spark, folder)
+    return V.holdout_contingency(p.holdout_signals, p.outcome_events)
+
+
+def holdout_lift(spark: SparkSession, folder: str) -> DataFrame:
+    p = pipeline(spark, folder)
+    return V.holdout_lift(p.holdout_signals, p.outcome_events)
+
+
+def holdout_cohort_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    p = pipeline(spark, folder)
+    return V.holdout_cohort_comparison(p.cohort, p.holdout_signals, p.outcome_events)
+
+
+def holdout_vs_full(spark: SparkSession, folder: str) -> DataFrame:
+    p = pipeline(spark, folder)
+    return V.holdout_vs_full(p.holdout_signals, p.temporal_signals)
+
+
+def holdout_flagged_patients(spark: SparkSession, folder: str) -> DataFrame:
+    p = pipeline(spark, folder)
+    return V.holdout_flagged_patients(p.cohort, p.holdout_signals, p.outcome_events)
+
+
+def validation_summary(spark: SparkSession, folder: str) -> DataFrame:
+    p = pipeline(spark, folder)
+    return V.validation_summary(p.cohort, p.temporal_signals, p.outcome_events)
