@@ -45,20 +45,15 @@ def marker_tiers(markers: DataFrame, cfg: C.RiskConfig = C.DEFAULT) -> DataFrame
     return markers.withColumn("tier", marker_tier(cfg))
 
 
-def patient_tiers(tiers: DataFrame) -> DataFrame:
-    """Wide tier row per patient, with each marker's data tier for the driver lookup."""
-    code = F.col("loinc_code")
-    aggs = []
-    for loinc, suffix in TIER_COLUMNS.items():
-        aggs.append(F.max(F.when(code == loinc, F.col("tier"))).alias(f"tier_{suffix}"))
-        aggs.append(F.max(F.when(code == loinc, F.col("data_tier"))).alias(f"_dt_{suffix}"))
-    scored = F.count_if(F.col("tier").isNotNull()).cast("int")
-    aggs += [
-        scored.alias("markers_scored_count"),
-        scored.alias("marker_count_scored"),
-        F.count_if(F.col("tier").isNull()).cast("int").alias("markers_missing_count"),
-    ]
-    return tiers.groupBy("patient_id").agg(*aggs)
+PATIENT_TIER_COLUMNS = (
+    "patient_id", "tier_sbp", "tier_hba1c", "tier_ldl", "tier_bmi", "tier_egfr", "markers_scored_count",
+    "marker_count_scored", "markers_missing_count",
+)
+
+
+def patient_tiers(rollup: DataFrame) -> DataFrame:
+    """Wide tier row per patient from the patient roll-up (which pivots the tiers)."""
+    return rollup.withColumn("marker_count_scored", F.col("markers_scored_count"))
 
 
 def dynamic_band(wide: DataFrame) -> DataFrame:
@@ -91,13 +86,16 @@ def bmi_floor(dyn: DataFrame, cfg: C.RiskConfig = C.DEFAULT) -> DataFrame:
     )
 
 
-def band_adjustment(floored: DataFrame, temporal: DataFrame, cohort: DataFrame, cfg: C.RiskConfig = C.DEFAULT) -> DataFrame:
-    signals = temporal.select("patient_id", "system_trajectory", "system_variance")
-    status = cohort.select("patient_id", "cvd_status")
-    joined = floored.join(signals, "patient_id", "left").join(status, "patient_id", "left")
-    traj = F.coalesce((F.col("system_trajectory") == "WORSENING").cast("int"), F.lit(0))
-    var = F.coalesce((F.col("system_variance") == "UNSTABLE").cast("int"), F.lit(0))
-    out = joined.withColumns({"trajectory_adjust": traj, "variance_adjust": var})
+def band_adjustment(floored: DataFrame, cfg: C.RiskConfig = C.DEFAULT) -> DataFrame:
+    """Temporal steps, the cap and the recent-CVD floor.
+
+    A step applies only to temporally evaluable patients (both a trend and a
+    variance state), read from the same roll-up row, so no join is needed.
+    """
+    evaluable = F.col("_best").isNotNull() & F.coalesce(F.col("_has_var"), F.lit(False))
+    traj = (evaluable & (F.col("_best") == 3)).cast("int")
+    var = (evaluable & F.coalesce(F.col("_unstable"), F.lit(False))).cast("int")
+    out = floored.withColumns({"trajectory_adjust": traj, "variance_adjust": var})
     out = out.withColumn("interim_band", (F.col("base_band") + F.col("trajectory_adjust") + F.col("variance_adjust")).cast("int"))
     out = out.withColumn("capped_band", F.least(F.col("interim_band"), F.lit(cfg.max_band)).cast("int"))
     final = F.when(F.col("cvd_status") == "RECENT", F.greatest(F.col("capped_band"), F.lit(cfg.recent_cvd_min_band))).otherwise(
@@ -114,7 +112,7 @@ BAND_COLUMNS = (
 BAND_EXTRA = ("interim_band", "capped_band", "marker_count_scored", "markers_scored_count", "markers_missing_count")
 
 
-def patient_bands(adjusted: DataFrame, priority: DataFrame, cfg: C.RiskConfig = C.DEFAULT) -> DataFrame:
+def patient_bands(adjusted: DataFrame, cfg: C.RiskConfig = C.DEFAULT) -> DataFrame:
     """Final band per scored patient with the driver's data tier and a data status."""
     n = F.col("markers_scored_count")
     status = F.when(n == 0, "NO_DATA").when(n == 1, "SPARSE").when(n == 2, "PARTIAL").otherwise("ROBUST")
@@ -124,9 +122,8 @@ def patient_bands(adjusted: DataFrame, priority: DataFrame, cfg: C.RiskConfig =
         display = F.when(cond, F.col(f"_dt_{suffix}")) if display is None else display.when(cond, F.col(f"_dt_{suffix}"))
     display = F.coalesce(display, F.lit(C.DATA_INSUFFICIENT))
     no_data = F.col("status") == "NO_DATA"
-    scored = adjusted.join(priority.select("patient_id"), "patient_id", "left_semi")
     return (
-        scored.withColumn("status", status)
+        adjusted.withColumn("status", status)
         .withColumn("data_sufficiency_display", F.when(no_data, F.lit(C.DATA_INSUFFICIENT)).otherwise(display))
         .withColumn("final_band", F.when(no_data, F.lit(None).cast("int")).otherwise(F.col("final_band")))
         .withColumn("scoring_bundle", F.lit(cfg.bands_bundle))

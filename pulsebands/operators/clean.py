@@ -108,11 +108,10 @@ def encounter_status_class(encounters: DataFrame) -> DataFrame:
     return encounters.withColumns({"fhir_status": status, "fhir_class": klass})
 
 
-def terminology_enrich(conditions: DataFrame, code_map: DataFrame, map_rows: int | None = None) -> DataFrame:
+def terminology_enrich(conditions: DataFrame, code_map: DataFrame) -> DataFrame:
     """Attach diagnosis code, its description and a corrected display name.
 
-    ``map_rows`` bounds the merged map's size (it has at most as many rows as
-    the raw map); the map is broadcast only within that bound.
+    The merged map is broadcast only when its estimated size is small.
     """
     m = code_map.select(
         "snomed_code",
@@ -120,7 +119,7 @@ def terminology_enrich(conditions: DataFrame, code_map: DataFrame, map_rows: int
         F.col("icd10_desc"),
         F.col("snomed_desc_corrected").alias("_corrected"),
     )
-    joined = conditions.join(broadcast_if_small(m, map_rows), "snomed_code", "left")
+    joined = conditions.join(broadcast_if_small(m), "snomed_code", "left")
     return joined.withColumns(
         {
             "snomed_description_corrected": F.coalesce(F.col("_corrected"), F.col("snomed_description")),
@@ -227,10 +226,10 @@ def clean_medications(medications: DataFrame, patients: DataFrame) -> DataFrame:
     return kept.withColumn("is_active", active_flag("stop_date")).select(*MEDICATION_COLUMNS)
 
 
-def enriched_conditions(conditions: DataFrame, patients: DataFrame, code_map: DataFrame, map_rows: int | None = None) -> DataFrame:
+def enriched_conditions(conditions: DataFrame, patients: DataFrame, code_map: DataFrame) -> DataFrame:
     """Conditions without orphans, with activity flag and terminology, before categorisation."""
     kept = drop_orphans(conditions, patients).withColumn("is_active", active_flag("resolution_date"))
-    return terminology_enrich(kept, code_map, map_rows).withColumn("verification_status", F.lit("confirmed"))
+    return terminology_enrich(kept, code_map).withColumn("verification_status", F.lit("confirmed"))
 
 
 def clean_conditions(enriched: DataFrame) -> DataFrame:

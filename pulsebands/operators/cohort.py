@@ -29,14 +29,13 @@ def code_group_flags(cohort_codes: DataFrame) -> DataFrame:
 
 
 def patient_condition_flags(
-    conditions: DataFrame, cohort_codes: DataFrame, cfg: C.RiskConfig = C.DEFAULT, code_rows: int | None = None
+    conditions: DataFrame, cohort_codes: DataFrame, cfg: C.RiskConfig = C.DEFAULT
 ) -> DataFrame:
     """Per patient: group membership, recent MI, earliest CVD onset and qualifying-code count.
 
-    ``code_rows`` is the counted size of ``cohort_codes``; the per-code flag
-    table has at most that many rows, so it is broadcast behind that bound.
+    The per-code flag table is broadcast when its estimated size is small.
     """
-    codes = broadcast_if_small(code_group_flags(cohort_codes), code_rows)
+    codes = broadcast_if_small(code_group_flags(cohort_codes))
     flagged = active_clinical(conditions).join(codes, "snomed_code", "inner")
     recent_since = F.lit(cfg.recent_mi_since)
     return flagged.groupBy("patient_id").agg(

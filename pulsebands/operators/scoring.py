@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from pulsebands import config as C
 from pulsebands.functions import one_place, round_half_up
+from pulsebands.operators.bands import TIER_COLUMNS, marker_tier
 from pulsebands.session import broadcast_if_small
 
 EXACT = "decimal(38,10)"
@@ -99,6 +100,16 @@ def threshold_group(cohort: DataFrame) -> DataFrame:
     return cohort.select("patient_id", grp.alias("_grp"))
 
 
+def cohort_fields(cohort: DataFrame) -> DataFrame:
+    """Per cohort patient: threshold group, CVD status and condition count.
+
+    These ride along with the monthly rows from the one cohort join, so the
+    patient-level tables need no second join with the cohort.
+    """
+    grp = F.when(F.col("cvd_status").isin("ESTABLISHED", "RECENT"), "CVD").otherwise("NONE")
+    return cohort.select("patient_id", grp.alias("_grp"), "cvd_status", "qof_condition_count")
+
+
 def expanded_thresholds(thresholds: DataFrame) -> DataFrame:
     """Thresholds keyed by (group, marker): an 'ALL' row serves both groups.
 
@@ -116,24 +127,29 @@ def expanded_thresholds(thresholds: DataFrame) -> DataFrame:
     )
 
 
-def patient_thresholds(cohort: DataFrame, thresholds: DataFrame, threshold_rows: int | None = None) -> DataFrame:
+def patient_thresholds(cohort: DataFrame, thresholds: DataFrame) -> DataFrame:
     """Threshold rows per cohort patient (at most two expanded rows per rule row)."""
-    bound = None if threshold_rows is None else 2 * threshold_rows
     t = broadcast_if_small(
-        expanded_thresholds(thresholds).select("_grp", "loinc_code", "t_value", "unit", "guideline_source"), bound
+        expanded_thresholds(thresholds).select("_grp", "loinc_code", "t_value", "unit", "guideline_source")
     )
     return threshold_group(cohort).join(t, "_grp", "inner").drop("_grp")
 
 
-def cohort_months(months: DataFrame, cohort: DataFrame, thresholds: DataFrame, threshold_rows: int | None = None) -> DataFrame:
+def cohort_months(months: DataFrame, cohort: DataFrame, thresholds: DataFrame) -> DataFrame:
     """Monthly rows of cohort patients with threshold, monthly mean and clamped exceedance.
 
     All-acute months keep a NULL mean here: they still count as months of data
     for sufficiency, and are dropped from the monthly exceedance table.
+
+    The monthly rows are hash-partitioned by patient once, here. After the
+    roll-up a patient has at most a few dozen rows, so this shuffle is small
+    and skew-free even for a patient holding a tenth of all readings; every
+    later step (marker aggregation, patient windows, the patient roll-up) is
+    keyed by patient and reuses this partitioning instead of shuffling again.
     """
-    bound = None if threshold_rows is None else 2 * threshold_rows
-    t = broadcast_if_small(expanded_thresholds(thresholds).select("_grp", "loinc_code", "t_value"), bound)
-    joined = months.join(threshold_group(cohort), "patient_id", "inner").join(t, ["_grp", "loinc_code"], "left").drop("_grp")
+    t = broadcast_if_small(expanded_thresholds(thresholds).select("_grp", "loinc_code", "t_value"))
+    by_patient = months.repartition("patient_id")
+    joined = by_patient.join(cohort_fields(cohort), "patient_id", "inner").join(t, ["_grp", "loinc_code"], "left").drop("_grp")
     mean_x = F.when(F.col("n_x") > 0, F.col("sum_x").cast("double") / F.col("n_x"))
     exceed = (F.col("mean_x_month") - F.col("t_value")) / F.col("t_value")
     return joined.withColumn("mean_x_month", mean_x).withColumn(
@@ -172,6 +188,8 @@ def marker_aggregates(cmonths: DataFrame, cfg: C.RiskConfig = C.DEFAULT) -> Data
     has_i = F.col("mean_i_month").isNotNull()
     scored_month = F.when(has_i, F.col("score_month"))
     agg = cmonths.groupBy("patient_id", "loinc_code").agg(
+        F.max("cvd_status").alias("cvd_status"),
+        F.max("qof_condition_count").alias("qof_condition_count"),
         F.sum("reading_count").cast("int").alias("observation_count"),
         F.count(F.lit(1)).cast("int").alias("months_with_data"),
         F.first("t_value", ignorenulls=True).alias("threshold_applied"),
@@ -275,44 +293,86 @@ MARKER_SCORE_EXTRA = ("total_months", "observation_coverage", "marker_sufficienc
 
 
 def marker_scores(cmonths: DataFrame, cfg: C.RiskConfig = C.DEFAULT) -> DataFrame:
-    """Full marker score rows (contract columns plus coverage fields)."""
-    return marker_system_flags(marker_aggregates(cmonths, cfg), cfg).select(*MARKER_SCORE_COLUMNS, *MARKER_SCORE_EXTRA)
+    """Full marker score rows, plus coverage fields and the patient's cohort fields."""
+    return marker_system_flags(marker_aggregates(cmonths, cfg), cfg).select(
+        *MARKER_SCORE_COLUMNS, *MARKER_SCORE_EXTRA, "cvd_status", "qof_condition_count"
+    )
 
 
-def breach_ordering(markers: DataFrame) -> DataFrame:
-    """Per patient: breaches ordered by exceedance (desc) then name ignoring case."""
-    mi = _r10(F.col("mean_i"))
-    breach = F.coalesce(mi > 0, F.lit(False))
-    item = F.struct(
-        (-mi).alias("k1"),
+def _breach_item() -> Column:
+    return F.struct(
+        (-_r10(F.col("mean_i"))).alias("k1"),
         F.lower(F.col("marker_name")).alias("k2"),
         F.col("marker_name").alias("name"),
         F.col("mean_x").alias("mean_x"),
         F.col("threshold_applied").alias("t"),
         F.col("mean_i").alias("mean_i"),
     )
-    return markers.groupBy("patient_id").agg(
+
+
+def patient_rollup(markers: DataFrame, cfg: C.RiskConfig = C.DEFAULT) -> DataFrame:
+    """One row per scored patient with every patient-level input of the later tables.
+
+    A single aggregation over the patient's marker rows (at most five) yields
+    the ordered breaches, the trend and variance states with their evidence,
+    the sufficiency counts and each marker's tier. Priority scores, temporal
+    signals and bands are projections of this row, so the marker rows are
+    grouped once, on the partitioning they already have.
+    """
+    breach = F.coalesce(_r10(F.col("mean_i")) > 0, F.lit(False))
+    temporal = _temporal_row(cfg)
+    with_trend = temporal & F.col("trajectory").isNotNull()
+    with_var = temporal & F.col("variance_score").isNotNull()
+    over = F.coalesce(_r10(F.col("variance_score")) > cfg.variance_threshold, F.lit(False))
+
+    def name_item(extra: Column) -> Column:
+        return F.struct(F.lower("marker_name").alias("k"), F.col("marker_name").alias("name"), extra)
+
+    tiered = markers.withColumn("tier", marker_tier(cfg))
+    code = F.col("loinc_code")
+    tier_aggs = []
+    for loinc, suffix in TIER_COLUMNS.items():
+        tier_aggs.append(F.max(F.when(code == loinc, F.col("tier"))).alias(f"tier_{suffix}"))
+        tier_aggs.append(F.max(F.when(code == loinc, F.col("data_tier"))).alias(f"_dt_{suffix}"))
+    return tiered.groupBy("patient_id").agg(
+        F.max("cvd_status").alias("cvd_status"),
+        F.max("qof_condition_count").cast("int").alias("condition_count"),
         F.count_if(breach).cast("int").alias("breach_count"),
-        F.array_sort(F.collect_list(F.when(breach, item))).alias("_breaches"),
+        F.array_sort(F.collect_list(F.when(breach, _breach_item()))).alias("_breaches"),
+        F.max(F.when(with_trend, _trend_rank(F.col("trajectory")))).alias("_best"),
+        F.collect_list(F.when(with_trend, name_item(_trend_rank(F.col("trajectory")).alias("rank")))).alias("_traj_items"),
+        F.bool_or(with_var).alias("_has_var"),
+        F.bool_or(with_var & over).alias("_unstable"),
+        F.collect_list(F.when(with_var, name_item(over.alias("over")))).alias("_var_items"),
+        F.count_if(temporal & (F.col("data_tier") == C.DATA_SUFFICIENT)).cast("int").alias("markers_data_sufficient"),
+        F.count_if(temporal & (F.col("data_tier") == C.PARTIALLY_SUFFICIENT)).cast("int").alias("markers_partially_sufficient"),
+        *tier_aggs,
+        F.count_if(F.col("tier").isNotNull()).cast("int").alias("markers_scored_count"),
+        F.count_if(F.col("tier").isNull()).cast("int").alias("markers_missing_count"),
     )
 
 
-def breach_summary(ordering: DataFrame) -> DataFrame:
+def _breach_markers() -> Column:
     names = F.array_join(F.transform(F.col("_breaches"), lambda x: x["name"]), ", ")
-    return ordering.select(
-        "patient_id", "breach_count", F.when(F.col("breach_count") > 0, names).otherwise("none").alias("breach_markers")
-    )
+    return F.when(F.col("breach_count") > 0, names).otherwise("none").alias("breach_markers")
 
 
-def worst_marker(ordering: DataFrame) -> DataFrame:
+def breach_summary(rollup: DataFrame) -> DataFrame:
+    return rollup.select("patient_id", "breach_count", _breach_markers())
+
+
+def _worst_columns() -> list[Column]:
     w = F.col("_breaches")[0]
-    return ordering.filter(F.col("breach_count") > 0).select(
-        "patient_id",
+    return [
         w["name"].alias("worst_marker_name"),
         w["mean_x"].alias("worst_marker_value"),
         w["t"].alias("worst_marker_threshold"),
         round_half_up(100 * w["mean_i"], 1).alias("worst_marker_deviation_pct"),
-    )
+    ]
+
+
+def worst_marker(rollup: DataFrame) -> DataFrame:
+    return rollup.filter(F.col("breach_count") > 0).select("patient_id", *_worst_columns())
 
 
 PRIORITY_COLUMNS = (
@@ -321,15 +381,10 @@ PRIORITY_COLUMNS = (
 )
 
 
-def priority_scores(cohort: DataFrame, markers: DataFrame, cfg: C.RiskConfig = C.DEFAULT) -> DataFrame:
+def priority_scores(rollup: DataFrame, cfg: C.RiskConfig = C.DEFAULT) -> DataFrame:
     """One row per scored cohort patient with a readable priority string."""
-    ordering = breach_ordering(markers)
-    summary = breach_summary(ordering)
-    worst = worst_marker(ordering)
-    base = (
-        cohort.select("patient_id", "cvd_status", F.col("qof_condition_count").alias("condition_count"))
-        .join(summary, "patient_id", "inner")
-        .join(worst, "patient_id", "left")
+    base = rollup.select(
+        "patient_id", "cvd_status", "condition_count", "breach_count", _breach_markers(), *_worst_columns()
     )
     worst_text = F.concat(
         F.col("worst_marker_name"), F.lit(":"), one_place(F.col("worst_marker_value")), F.lit("/"),
@@ -350,27 +405,28 @@ def _evidence(items: Column, keep) -> Column:
     return F.array_join(F.transform(chosen, lambda x: x["name"]), ", ")
 
 
-def system_trajectory(markers: DataFrame, cfg: C.RiskConfig = C.DEFAULT) -> DataFrame:
-    rows = markers.filter(_temporal_row(cfg) & F.col("trajectory").isNotNull())
-    item = F.struct(F.lower("marker_name").alias("k"), F.col("marker_name").alias("name"), _trend_rank(F.col("trajectory")).alias("rank"))
-    agg = rows.groupBy("patient_id").agg(F.max(_trend_rank(F.col("trajectory"))).alias("_best"), F.collect_list(item).alias("_items"))
-    return agg.select(
-        "patient_id",
+def _system_trajectory_columns() -> list[Column]:
+    return [
         _rank_trend(F.col("_best")).alias("system_trajectory"),
-        _evidence(F.col("_items"), lambda x: x["rank"] == F.col("_best")).alias("trajectory_evidence_markers"),
-    )
+        _evidence(F.col("_traj_items"), lambda x: x["rank"] == F.col("_best")).alias("trajectory_evidence_markers"),
+    ]
 
 
-def system_variance(markers: DataFrame, cfg: C.RiskConfig = C.DEFAULT) -> DataFrame:
-    rows = markers.filter(_temporal_row(cfg) & F.col("variance_score").isNotNull())
-    over = _r10(F.col("variance_score")) > cfg.variance_threshold
-    item = F.struct(F.lower("marker_name").alias("k"), F.col("marker_name").alias("name"), over.alias("over"))
-    agg = rows.groupBy("patient_id").agg(F.bool_or(over).alias("_unstable"), F.collect_list(item).alias("_items"))
-    return agg.select(
-        "patient_id",
+def _system_variance_columns() -> list[Column]:
+    return [
         F.when(F.col("_unstable"), UNSTABLE).otherwise(STABLE).alias("system_variance"),
-        _evidence(F.col("_items"), lambda x: x["over"] | ~F.col("_unstable")).alias("variance_evidence_markers"),
-    )
+        _evidence(F.col("_var_items"), lambda x: x["over"] | ~F.col("_unstable")).alias("variance_evidence_markers"),
+    ]
+
+
+def system_trajectory(rollup: DataFrame) -> DataFrame:
+    """Patients with a trend on a sufficient temporal marker: the worst trend and the markers showing it."""
+    return rollup.filter(F.col("_best").isNotNull()).select("patient_id", *_system_trajectory_columns())
+
+
+def system_variance(rollup: DataFrame) -> DataFrame:
+    """Patients with a variance on a sufficient temporal marker: UNSTABLE if any exceeds the threshold."""
+    return rollup.filter(F.col("_has_var")).select("patient_id", *_system_variance_columns())
 
 
 TEMPORAL_COLUMNS = (
@@ -379,20 +435,19 @@ TEMPORAL_COLUMNS = (
 )
 
 
-def temporal_signals(markers: DataFrame, cfg: C.RiskConfig = C.DEFAULT) -> DataFrame:
+def is_temporally_evaluable() -> Column:
+    """A patient has both a trend state and a variance state."""
+    return F.col("_best").isNotNull() & F.coalesce(F.col("_has_var"), F.lit(False))
+
+
+def temporal_signals(rollup: DataFrame, cfg: C.RiskConfig = C.DEFAULT) -> DataFrame:
     """Patients with both system states, their sufficiency counts and a temporal string."""
-    temporal = F.col("loinc_code").isin(*C.TEMPORAL_MARKERS)
-    counts = markers.groupBy("patient_id").agg(
-        F.count_if(temporal & (F.col("data_tier") == C.DATA_SUFFICIENT)).cast("int").alias("markers_data_sufficient"),
-        F.count_if(temporal & (F.col("data_tier") == C.PARTIALLY_SUFFICIENT)).cast("int").alias("markers_partially_sufficient"),
+    both = rollup.filter(is_temporally_evaluable()).select(
+        "patient_id", *_system_trajectory_columns(), *_system_variance_columns(),
+        "markers_data_sufficient", "markers_partially_sufficient",
     )
-    both = system_trajectory(markers, cfg).join(system_variance(markers, cfg), "patient_id", "inner")
     text = F.concat(
         F.col("system_trajectory"), F.lit(" ("), F.col("trajectory_evidence_markers"), F.lit(") | "),
         F.col("system_variance"), F.lit(" ("), F.col("variance_evidence_markers"), F.lit(")"),
     )
-    return (
-        both.join(counts, "patient_id", "inner")
-        .withColumns({"temporal_string": text, "scoring_bundle": F.lit(cfg.temporal_bundle)})
-        .select(*TEMPORAL_COLUMNS)
-    )
+    return both.withColumns({"temporal_string": text, "scoring_bundle": F.lit(cfg.temporal_bundle)}).select(*TEMPORAL_COLUMNS)

@@ -63,10 +63,6 @@ class RiskPipeline:
     def code_map(self) -> DataFrame:
         return I.terminology_merge(self.raw_code_map)
 
-    def rule_rows(self, name: str) -> int:
-        """Counted size of a rule table: the proven bound behind its broadcasts."""
-        return self.source.rule_rows(name)
-
     # -- ingest ------------------------------------------------------------
 
     @functools.cached_property
@@ -111,7 +107,7 @@ class RiskPipeline:
     @functools.cached_property
     def enriched_conditions(self) -> DataFrame:
         return CL.enriched_conditions(
-            self.ingested_conditions, self.ingested_patients, self.code_map, self.rule_rows("code_map")
+            self.ingested_conditions, self.ingested_patients, self.code_map
         )
 
     @functools.cached_property
@@ -135,7 +131,7 @@ class RiskPipeline:
 
     @functools.cached_property
     def condition_flags(self) -> DataFrame:
-        return H.patient_condition_flags(self.conditions, self.cohort_codes, self.cfg, self.rule_rows("cohort_codes"))
+        return H.patient_condition_flags(self.conditions, self.cohort_codes, self.cfg)
 
     @functools.cached_property
     def cohort(self) -> DataFrame:
@@ -159,7 +155,7 @@ class RiskPipeline:
     @functools.cached_property
     def cohort_months(self) -> DataFrame:
         return S.cohort_months(
-            S.month_rollup(self.flagged_readings), self.cohort, self.thresholds, self.rule_rows("marker_thresholds")
+            S.month_rollup(self.flagged_readings), self.cohort, self.thresholds
         )
 
     @functools.cached_property
@@ -174,13 +170,17 @@ class RiskPipeline:
     def marker_scores(self) -> DataFrame:
         return S.marker_scores(self.cohort_months, self.cfg)
 
+    @functools.cached_property
+    def patient_rollup(self) -> DataFrame:
+        return S.patient_rollup(self.marker_scores, self.cfg)
+
     @functools.cached_property
     def priority_scores(self) -> DataFrame:
-        return S.priority_scores(self.cohort, self.marker_scores, self.cfg)
+        return S.priority_scores(self.patient_rollup, self.cfg)
 
     @functools.cached_property
     def temporal_signals(self) -> DataFrame:
-        return S.temporal_signals(self.marker_scores, self.cfg)
+        return S.temporal_signals(self.patient_rollup, self.cfg)
 
     # -- banding -----------------------------------------------------------
 
@@ -190,7 +190,7 @@ class RiskPipeline:
 
     @functools.cached_property
     def patient_tiers(self) -> DataFrame:
-        return B.patient_tiers(self.marker_tiers)
+        return B.patient_tiers(self.patient_rollup)
 
     @functools.cached_property
     def dynamic_band(self) -> DataFrame:
@@ -202,11 +202,11 @@ class RiskPipeline:
 
     @functools.cached_property
     def band_adjustment(self) -> DataFrame:
-        return B.band_adjustment(self.bmi_floor, self.temporal_signals, self.cohort, self.cfg)
+        return B.band_adjustment(self.bmi_floor, self.cfg)
 
     @functools.cached_property
     def patient_bands(self) -> DataFrame:
-        return B.patient_bands(self.band_adjustment, self.priority_scores, self.cfg)
+        return B.patient_bands(self.band_adjustment, self.cfg)
 
     # -- back-test ---------------------------------------------------------
 

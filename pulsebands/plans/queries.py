@@ -16,6 +16,8 @@ from pulsebands.operators import clean as CL
 from pulsebands.operators import cohort as H
 from pulsebands.operators import ingest as I
 from pulsebands.operators import backtest as V
+from pulsebands.operators import checks as G
+from pulsebands.operators import reports as R
 from pulsebands.operators import scoring as S
 from pulsebands.plans.pipeline import RiskPipeline
 
@@ -175,7 +177,7 @@ def scoring_window(spark: SparkSession, folder: str) -> DataFrame:
 
 def patient_thresholds(spark: SparkSession, folder: str) -> DataFrame:
     p = pipeline(spark, folder)
-    return S.patient_thresholds(p.cohort, p.thresholds, p.rule_rows("marker_thresholds")).select(
+    return S.patient_thresholds(p.cohort, p.thresholds).select(
         "patient_id", "loinc_code", "t_value"
     )
 
@@ -233,11 +235,11 @@ def marker_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def breach_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return S.breach_summary(S.breach_ordering(pipeline(spark, folder).marker_scores))
+    return S.breach_summary(pipeline(spark, folder).patient_rollup)
 
 
 def worst_marker(spark: SparkSession, folder: str) -> DataFrame:
-    return S.worst_marker(S.breach_ordering(pipeline(spark, folder).marker_scores))
+    return S.worst_marker(pipeline(spark, folder).patient_rollup)
 
 
 def priority_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -245,11 +247,11 @@ def priority_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def system_trajectory(spark: SparkSession, folder: str) -> DataFrame:
-    return S.system_trajectory(pipeline(spark, folder).marker_scores)
+    return S.system_trajectory(pipeline(spark, folder).patient_rollup)
 
 
 def system_variance(spark: SparkSession, folder: str) -> DataFrame:
-    return S.system_variance(pipeline(spark, folder).marker_scores)
+    return S.system_variance(pipeline(spark, folder).patient_rollup)
 
 
 def temporal_signals(spark: SparkSession, folder: str) -> DataFrame:
@@ -264,10 +266,9 @@ def marker_tiers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def patient_tiers(spark: SparkSession, folder: str) -> DataFrame:
-    return pipeline(spark, folder).patient_tiers.select(
-        "patient_id", "tier_sbp", "tier_hba1c", "tier_ldl", "tier_bmi", "tier_egfr", "markers_scored_count",
-        "marker_count_scored", "markers_missing_count",
-    )
+    from pulsebands.operators.bands import PATIENT_TIER_COLUMNS
+
+    return pipeline(spark, folder).patient_tiers.select(*PATIENT_TIER_COLUMNS)
 
 
 def dynamic_band(spark: SparkSession, folder: str) -> DataFrame:
@@ -345,3 +346,58 @@ def holdout_flagged_patients(spark: SparkSession, folder: str) -> DataFrame:
 def validation_summary(spark: SparkSession, folder: str) -> DataFrame:
     p = pipeline(spark, folder)
     return V.validation_summary(p.cohort, p.temporal_signals, p.outcome_events)
+
+
+# -- regression checks --------------------------------------------------------
+
+
+def golden_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """The marker layer of the golden snapshot (the other three are written by the drift job)."""
+    return G.marker_snapshot(pipeline(spark, folder).marker_scores)
+
+
+def rule_invariants(spark: SparkSession, folder: str) -> DataFrame:
+    p = pipeline(spark, folder)
+    return G.rule_invariants(p.patient_bands, p.priority_scores)
+
+
+# -- reports ------------------------------------------------------------------
+
+
+def cohort_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    p = pipeline(spark, folder)
+    return R.cohort_funnel(p.patients, p.cohort, p.priority_scores, p.temporal_signals)
+
+
+def band_migration(spark: SparkSession, folder: str) -> DataFrame:
+    return R.band_migration(pipeline(spark, folder).patient_bands)
+
+
+def driver_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    p = pipeline(spark, folder)
+    return R.driver_comparison(p.priority_scores, p.patient_bands)
+
+
+def band_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return R.band_distribution(pipeline(spark, folder).patient_bands)
+
+
+def patient_summary(spark: SparkSession, folder: str) -> DataFrame:
+    p = pipeline(spark, folder)
+    return R.patient_summary(p.patient_bands, p.priority_scores, p.temporal_signals)
+
+
+def marker_detail(spark: SparkSession, folder: str) -> DataFrame:
+    return R.marker_detail(pipeline(spark, folder).marker_scores)
+
+
+def monthly_series(spark: SparkSession, folder: str) -> DataFrame:
+    return R.monthly_series(pipeline(spark, folder).monthly_exceedance)
+
+
+# Default search fragment: padded and upper-case, since the search trims and ignores case.
+DEFAULT_SEARCH = " 0A "
+
+
+def patient_search(spark: SparkSession, folder: str, q: str = DEFAULT_SEARCH) -> DataFrame:
+    return R.patient_search(patient_summary(spark, folder), q)

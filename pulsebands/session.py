@@ -9,9 +9,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Rule tables (code maps, thresholds, code sets) are broadcast only below this
-# many rows; a larger user-supplied table falls back to a shuffled join.
-BROADCAST_MAX_ROWS = 1_000_000
+# Rule tables (code maps, thresholds, code sets) are broadcast only while the
+# optimizer's size estimate of the joined side stays below this many bytes; a
+# larger user-supplied table falls back to a shuffled join.
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
 def recommended_conf() -> dict[str, str]:
@@ -50,18 +51,16 @@ def run_dir(spark: SparkSession, label: str) -> str:
     return os.path.join(shared_dir(spark), "runs", f"{label}-{uuid.uuid4().hex[:12]}")
 
 
-def bounded_rows(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> int:
-    """Row count of a rule table, counted only up to ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count()
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` (file sizes through the plan), without running a job."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def broadcast_if_small(df: DataFrame, known_rows: int | None = None, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast a rule-table side of a join whose row count is checked to be small.
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Broadcast a rule-table side of a join only when its size is proven small.
 
-    ``known_rows`` is an upper bound already proven for ``df`` (for example
-    the counted size of the rule table it derives from); without it the table
-    is counted here. Past the limit the table is joined normally and AQE picks
-    the strategy from runtime sizes.
+    The bound is Catalyst's size estimate, computed from the files under the
+    plan, so checking it runs no job. Past the limit the table is joined
+    normally and AQE picks the strategy from runtime sizes.
     """
-    n = bounded_rows(df, max_rows) if known_rows is None else known_rows
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df

@@ -14,8 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pulsebands.session import bounded_rows
-
 _S = T.StringType()
 
 # Fields read from each raw extract, in delivery order.
@@ -84,7 +82,6 @@ class ExtractSource:
         self.spark = spark
         self.root = root
         self.fmt = fmt
-        self._rule_rows: dict[str, int] = {}
 
     def path(self, name: str) -> str:
         return os.path.join(self.root, f"{name}.{self.fmt}")
@@ -97,8 +94,3 @@ class ExtractSource:
             raise ValueError(f"unknown rule table {name!r}")
         return self.spark.read.parquet(os.path.join(self.root, f"{name}.parquet"))
 
-    def rule_rows(self, name: str) -> int:
-        """Row count of a rule table, counted once per source (up to the broadcast limit)."""
-        if name not in self._rule_rows:
-            self._rule_rows[name] = bounded_rows(self.rule_table(name))
-        return self._rule_rows[name]
