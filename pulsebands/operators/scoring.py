@@ -362,7 +362,8 @@ def breach_summary(rollup: DataFrame) -> DataFrame:
 
 
 def _worst_columns() -> list[Column]:
-    w = F.col("_breaches")[0]
+    # The first breach in display order; NULL fields when there is none.
+    w = F.try_element_at(F.col("_breaches"), F.lit(1))
     return [
         w["name"].alias("worst_marker_name"),
         w["mean_x"].alias("worst_marker_value"),
