@@ -138,13 +138,43 @@ def holdout_config(base: RiskConfig = DEFAULT, cutoff: dt.date = HOLDOUT_CUTOFF)
 
 @dataclasses.dataclass(frozen=True)
 class ExportConfig:
-    """FHIR export settings; id and time are inputs so reruns are identical."""
+    """FHIR export settings.
 
-    base_url: str = "urn:pulsebands:"
-    bundle_id: str = "bundle"
+    Bundle id and time are inputs, so a rerun on the same data writes the
+    same files. ``parts`` is the number of bundles; raise it to keep each
+    bundle small on large rosters.
+    """
+
+    base_url: str = "https://pulsebands.example/fhir/"
+    bundle_id: str = "pulsebands-export"
     bundle_time: str = "2026-04-06T00:00:00Z"
+    # Date written as the risk assessment's occurrence.
+    assessment_date: dt.date = dt.date(2026, 4, 6)
     parts: int = 3
     bp_panel_limit: int = 50
     observation_limit: int = 50
     medication_limit: int = 10
     encounter_limit: int = 5
+    # Readings of the exported labs and BMI (the blood-pressure pair is a panel).
+    observation_codes: tuple[str, ...] = (HBA1C, LDL, BMI, EGFR)
+
+
+DEFAULT_EXPORT = ExportConfig()
+
+
+@dataclasses.dataclass(frozen=True)
+class SampleExportConfig:
+    """The unscored sample export: a few richly coded patients, plain resources."""
+
+    base_url: str = "https://pulsebands.example/fhir/"
+    bundle_id: str = "pulsebands-sample"
+    bundle_time: str = "2026-04-06T00:00:00Z"
+    patients: int = 2
+    observation_limit: int = 20
+    medication_limit: int = 10
+    encounter_limit: int = 5
+    # Codes dropped from the sample after the reading limit (not valid LOINC).
+    dropped_codes: tuple[str, ...] = ("X9999-2",)
+
+
+DEFAULT_SAMPLE = SampleExportConfig()

@@ -16,6 +16,7 @@ from pulsebands.operators import backtest as V
 from pulsebands.operators import bands as B
 from pulsebands.operators import clean as CL
 from pulsebands.operators import cohort as H
+from pulsebands.operators import fhir as X
 from pulsebands.operators import ingest as I
 from pulsebands.operators import scoring as S
 from pulsebands.sources import ExtractSource
@@ -222,3 +223,18 @@ class RiskPipeline:
     @functools.cached_property
     def outcome_events(self) -> DataFrame:
         return V.outcome_events(self.encounters, self.cfg, self.holdout.cfg.window_end)
+
+    # -- export ------------------------------------------------------------
+
+    @functools.cached_property
+    def export_roster(self) -> DataFrame:
+        return X.export_roster(self.patients, self.cohort, self.patient_bands, self.priority_scores, self.temporal_signals)
+
+    def fhir_resources(self, export: C.ExportConfig = C.DEFAULT_EXPORT) -> DataFrame:
+        return X.fhir_resources(
+            self.export_roster, self.conditions, self.observations, self.medications, self.encounters,
+            self.thresholds, self.cohort_codes, export,
+        )
+
+    def sample_resources(self, sample: C.SampleExportConfig = C.DEFAULT_SAMPLE) -> DataFrame:
+        return X.sample_resources(self.patients, self.conditions, self.observations, self.medications, self.encounters, sample)

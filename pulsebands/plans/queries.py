@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pulsebands import config as C
 from pulsebands.operators import clean as CL
 from pulsebands.operators import cohort as H
+from pulsebands.operators import fhir as X
 from pulsebands.operators import ingest as I
 from pulsebands.operators import backtest as V
 from pulsebands.operators import checks as G
@@ -401,3 +402,91 @@ DEFAULT_SEARCH = " 0A "
 
 def patient_search(spark: SparkSession, folder: str, q: str = DEFAULT_SEARCH) -> DataFrame:
     return R.patient_search(patient_summary(spark, folder), q)
+
+
+# -- FHIR export --------------------------------------------------------------
+
+
+def export_roster(spark: SparkSession, folder: str) -> DataFrame:
+    return pipeline(spark, folder).export_roster.select(*X.ROSTER_COLUMNS)
+
+
+def fhir_patient(spark: SparkSession, folder: str) -> DataFrame:
+    return X.fhir_patient(pipeline(spark, folder).export_roster).select(
+        "patient_id", "resource_id", "identifier_value", "active", "birth_date", "gender", "json"
+    )
+
+
+def fhir_risk_assessment(spark: SparkSession, folder: str) -> DataFrame:
+    return X.fhir_risk_assessment(pipeline(spark, folder).export_roster).select(
+        "patient_id", "resource_id", "final_band", "probability", "json"
+    )
+
+
+def fhir_condition(spark: SparkSession, folder: str) -> DataFrame:
+    p = pipeline(spark, folder)
+    return X.fhir_condition(p.export_roster, p.conditions, p.cohort_codes).select(
+        "patient_id", "resource_id", "snomed_code", "icd10_code", "onset_date", "encounter_id", "seq"
+    )
+
+
+def fhir_reference_range(spark: SparkSession, folder: str) -> DataFrame:
+    p = pipeline(spark, folder)
+    return X.reference_ranges(p.export_roster, p.thresholds)
+
+
+def fhir_bp_panel(spark: SparkSession, folder: str) -> DataFrame:
+    p = pipeline(spark, folder)
+    return X.fhir_bp_panel(p.export_roster, p.observations, p.thresholds).select(
+        "patient_id", "resource_id", "observation_date", "encounter_id", "systolic", "diastolic"
+    )
+
+
+def fhir_observation(spark: SparkSession, folder: str) -> DataFrame:
+    p = pipeline(spark, folder)
+    return X.fhir_observation(p.export_roster, p.observations, p.thresholds).select(
+        "patient_id", "observation_id", "loinc_code", "observation_date", "value", "category", "unit"
+    )
+
+
+def fhir_medication_request(spark: SparkSession, folder: str) -> DataFrame:
+    p = pipeline(spark, folder)
+    return X.fhir_medication_request(p.export_roster, p.medications).select(
+        "patient_id", "medication_code", "start_date", "status", "intent"
+    )
+
+
+def fhir_encounter(spark: SparkSession, folder: str) -> DataFrame:
+    p = pipeline(spark, folder)
+    return X.fhir_encounter(p.export_roster, p.encounters).select(
+        "patient_id", "resource_id", "status", "class_code", "period_start", "period_end", "reason_code"
+    )
+
+
+def bundle_split(spark: SparkSession, folder: str) -> DataFrame:
+    return X.bundle_split(pipeline(spark, folder).export_roster, C.DEFAULT_EXPORT.parts)
+
+
+def fhir_bundle(spark: SparkSession, folder: str) -> DataFrame:
+    """Bundle entries of the scored export: part, sort keys and the entry JSON."""
+    p = pipeline(spark, folder)
+    split = X.bundle_split(p.export_roster, C.DEFAULT_EXPORT.parts)
+    return X.bundle_entries(p.fhir_resources(), split, C.DEFAULT_EXPORT.base_url)
+
+
+def fhir_resource_counts(spark: SparkSession, folder: str) -> DataFrame:
+    p = pipeline(spark, folder)
+    split = X.bundle_split(p.export_roster, C.DEFAULT_EXPORT.parts)
+    return X.resource_counts(X.bundle_entries(p.fhir_resources(), split, C.DEFAULT_EXPORT.base_url))
+
+
+def most_coded_patients(spark: SparkSession, folder: str) -> DataFrame:
+    p = pipeline(spark, folder)
+    return X.most_coded_patients(p.patients, p.conditions, C.DEFAULT_SAMPLE.patients)
+
+
+def fhir_sample_bundle(spark: SparkSession, folder: str) -> DataFrame:
+    """Entries of the unscored sample export, all in one part."""
+    resources = pipeline(spark, folder).sample_resources()
+    split = resources.select("patient_id").distinct().withColumn("part", F.lit(1))
+    return X.bundle_entries(resources, split, C.DEFAULT_SAMPLE.base_url)

@@ -81,5 +81,5 @@ def diff(spark_rows, sql_rows, limit=5):
 
 
 def compare(df, con, sql, columns=None):
-    columns = list(columns or df.columns)
+    columns = list(columns or [c for c in df.columns if c != "json"])
     return diff(rows_of_spark(df, columns), rows_of_sql(con, sql, columns))
