@@ -32,6 +32,22 @@ class RiskPipeline:
     def from_folder(cls, spark: SparkSession, folder: str, cfg: C.RiskConfig = C.DEFAULT, fmt: str = "parquet") -> "RiskPipeline":
         return cls(ExtractSource(spark, folder, fmt), cfg)
 
+    @classmethod
+    def from_tables(
+        cls, spark: SparkSession, rules_folder: str, tables: dict[str, DataFrame], cfg: C.RiskConfig = C.DEFAULT
+    ) -> "RiskPipeline":
+        """A pipeline whose cleaned tables (and optionally cohort) are given, e.g. read back from a run.
+
+        Stages downstream of a given table start from it, so a job that wrote
+        its cleaned tables scores from the written files: the files are the
+        lineage cut, and a lost executor recomputes from them, not from the
+        raw extracts.
+        """
+        p = cls(ExtractSource(spark, rules_folder), cfg)
+        for name, df in tables.items():
+            p.__dict__[name] = df
+        return p
+
     def with_config(self, cfg: C.RiskConfig) -> "RiskPipeline":
         """A pipeline over the same cleaned tables and cohort with another scoring config.
 

@@ -20,7 +20,9 @@ from pulsebands.operators import backtest as V
 from pulsebands.operators import checks as G
 from pulsebands.operators import reports as R
 from pulsebands.operators import scoring as S
+from pulsebands.plans import jobs as J
 from pulsebands.plans.pipeline import RiskPipeline
+from pulsebands.session import run_dir
 
 
 def pipeline(spark: SparkSession, folder: str) -> RiskPipeline:
@@ -490,3 +492,35 @@ def fhir_sample_bundle(spark: SparkSession, folder: str) -> DataFrame:
     resources = pipeline(spark, folder).sample_resources()
     split = resources.select("patient_id").distinct().withColumn("part", F.lit(1))
     return X.bundle_entries(resources, split, C.DEFAULT_SAMPLE.base_url)
+
+
+# -- whole jobs ---------------------------------------------------------------
+# Each writes under a new run folder in the session's shared checkpoint folder.
+
+
+def ehr_ingest_clean(spark: SparkSession, folder: str) -> DataFrame:
+    return J.ehr_ingest_clean(spark, folder, run_dir(spark, "ehr-ingest-clean"))
+
+
+def cohort_build(spark: SparkSession, folder: str) -> DataFrame:
+    return J.cohort_build(spark, folder, run_dir(spark, "cohort-build"))
+
+
+def risk_scoring_run(spark: SparkSession, folder: str) -> DataFrame:
+    return J.risk_scoring_run(spark, folder, run_dir(spark, "risk-scoring"))
+
+
+def holdout_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    return J.holdout_backtest(spark, folder, run_dir(spark, "holdout-backtest"))
+
+
+def drift_check_job(spark: SparkSession, folder: str) -> DataFrame:
+    return J.drift_check_job(spark, folder, run_dir(spark, "drift-check"))
+
+
+def fhir_export_job(spark: SparkSession, folder: str) -> DataFrame:
+    return J.fhir_export_job(spark, folder, run_dir(spark, "fhir-export"))
+
+
+def reporting_export_job(spark: SparkSession, folder: str) -> DataFrame:
+    return J.reporting_export_job(spark, folder, run_dir(spark, "reporting-export"))
