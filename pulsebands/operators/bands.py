@@ -112,8 +112,12 @@ BAND_COLUMNS = (
 BAND_EXTRA = ("interim_band", "capped_band", "marker_count_scored", "markers_scored_count", "markers_missing_count")
 
 
-def patient_bands(adjusted: DataFrame, cfg: C.RiskConfig = C.DEFAULT) -> DataFrame:
-    """Final band per scored patient with the driver's data tier and a data status."""
+def patient_bands(adjusted: DataFrame, cfg: C.RiskConfig = C.DEFAULT, extra: tuple[Column, ...] = ()) -> DataFrame:
+    """Final band per scored patient with the driver's data tier and a data status.
+
+    ``extra`` columns, computed from the same roll-up row, ride along (used to
+    emit bands, priority text and temporal signals from one pass).
+    """
     n = F.col("markers_scored_count")
     status = F.when(n == 0, "NO_DATA").when(n == 1, "SPARSE").when(n == 2, "PARTIAL").otherwise("ROBUST")
     display = None
@@ -127,5 +131,5 @@ def patient_bands(adjusted: DataFrame, cfg: C.RiskConfig = C.DEFAULT) -> DataFra
         .withColumn("data_sufficiency_display", F.when(no_data, F.lit(C.DATA_INSUFFICIENT)).otherwise(display))
         .withColumn("final_band", F.when(no_data, F.lit(None).cast("int")).otherwise(F.col("final_band")))
         .withColumn("scoring_bundle", F.lit(cfg.bands_bundle))
-        .select(*BAND_COLUMNS, *BAND_EXTRA)
+        .select(*BAND_COLUMNS, *BAND_EXTRA, *extra)
     )

@@ -247,9 +247,17 @@ def clean_observations(repaired: DataFrame) -> DataFrame:
     return out.select(*OBSERVATION_COLUMNS)
 
 
-def clean_patients(patients: DataFrame, repaired_readings: DataFrame, cfg: C.RiskConfig = C.DEFAULT) -> DataFrame:
-    aged = patient_age_decile(patients, cfg).withColumn("is_synthetic", F.lit(1))
-    return first_observation_date(aged, repaired_readings).select(*PATIENT_COLUMNS)
+def patient_demographics(patients: DataFrame, cfg: C.RiskConfig = C.DEFAULT) -> DataFrame:
+    """Deduplicated patients with age and income decile: every cleaned patient column but the first reading date.
+
+    Cohort selection and export need only these, so they do not wait on the
+    readings.
+    """
+    return patient_age_decile(patients, cfg).withColumn("is_synthetic", F.lit(1))
+
+
+def clean_patients(demographics: DataFrame, repaired_readings: DataFrame) -> DataFrame:
+    return first_observation_date(demographics, repaired_readings).select(*PATIENT_COLUMNS)
 
 
 def _stack(df: DataFrame, names: list[str]) -> DataFrame:

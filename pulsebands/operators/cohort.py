@@ -79,14 +79,21 @@ COHORT_COLUMNS = (
 
 
 def patient_cohort(patients: DataFrame, flags: DataFrame, cfg: C.RiskConfig = C.DEFAULT) -> DataFrame:
-    """Eligible patients present in the cleaned patients, with demographics and CVD status."""
-    status = cvd_status(flags)
-    burden = condition_burden(flags)
+    """Eligible patients present in the cleaned patients, with demographics, burden and CVD status.
+
+    Status and burden are projections of the same per-patient flag row, so
+    the conditions are aggregated once for both.
+    """
+    status = F.when(F.col("has_recent_mi"), "RECENT").when(F.col("has_cvd"), "ESTABLISHED").otherwise("NONE")
+    n = F.col("qof_condition_count").cast("int")
+    rows = _eligible(flags).select(
+        "patient_id", status.alias("cvd_status"), "cvd_onset_date", n.alias("qof_condition_count"),
+        (n >= 2).cast("int").alias("multimorbidity_flag"),
+    )
     pregnant = F.col("is_pregnant").cast("int") if "is_pregnant" in patients.columns else F.lit(0)
     demo = patients.select("patient_id", "age", "sex", "deprivation_decile", F.coalesce(pregnant, F.lit(0)).alias("is_pregnant"))
     return (
-        status.join(burden, "patient_id", "inner")
-        .join(demo, "patient_id", "inner")
+        rows.join(demo, "patient_id", "inner")
         .withColumns(
             {
                 "cohort_entry_date": F.lit(cfg.snapshot_date),

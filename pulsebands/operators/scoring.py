@@ -382,23 +382,32 @@ PRIORITY_COLUMNS = (
 )
 
 
-def priority_scores(rollup: DataFrame, cfg: C.RiskConfig = C.DEFAULT) -> DataFrame:
-    """One row per scored cohort patient with a readable priority string."""
-    base = rollup.select(
-        "patient_id", "cvd_status", "condition_count", "breach_count", _breach_markers(), *_worst_columns()
-    )
+def priority_string() -> Column:
+    """The readable priority string, built from the roll-up columns.
+
+    ``{cvd_status} | {count} ({markers}) | {worst}:{mean_x}/{T} (+{pct}%) | {conditions}``,
+    with ``NO_BREACH`` in place of the worst marker when there is none.
+    """
+    w = F.try_element_at(F.col("_breaches"), F.lit(1))
+    pct = round_half_up(100 * w["mean_i"], 1)
     worst_text = F.concat(
-        F.col("worst_marker_name"), F.lit(":"), one_place(F.col("worst_marker_value")), F.lit("/"),
-        one_place(F.col("worst_marker_threshold")), F.lit(" (+"), one_place(F.col("worst_marker_deviation_pct")), F.lit("%)"),
+        w["name"], F.lit(":"), one_place(w["mean_x"]), F.lit("/"), one_place(w["t"]), F.lit(" (+"), one_place(pct), F.lit("%)"),
     )
-    text = F.concat_ws(
+    return F.concat_ws(
         " | ",
         F.col("cvd_status"),
-        F.concat(F.col("breach_count").cast("string"), F.lit(" ("), F.col("breach_markers"), F.lit(")")),
+        F.concat(F.col("breach_count").cast("string"), F.lit(" ("), _breach_markers(), F.lit(")")),
         F.coalesce(worst_text, F.lit("NO_BREACH")),
         F.col("condition_count").cast("string"),
     )
-    return base.withColumns({"patient_string": text, "scoring_bundle": F.lit(cfg.priority_bundle)}).select(*PRIORITY_COLUMNS)
+
+
+def priority_scores(rollup: DataFrame, cfg: C.RiskConfig = C.DEFAULT) -> DataFrame:
+    """One row per scored cohort patient with a readable priority string."""
+    return rollup.select(
+        "patient_id", "cvd_status", "condition_count", "breach_count", _breach_markers(), *_worst_columns(),
+        priority_string().alias("patient_string"), F.lit(cfg.priority_bundle).alias("scoring_bundle"),
+    ).select(*PRIORITY_COLUMNS)
 
 
 def _evidence(items: Column, keep) -> Column:
@@ -441,14 +450,29 @@ def is_temporally_evaluable() -> Column:
     return F.col("_best").isNotNull() & F.coalesce(F.col("_has_var"), F.lit(False))
 
 
+def temporal_string() -> Column:
+    """``{trend} ({markers}) | {variance state} ({markers})`` from the roll-up columns."""
+    traj, traj_ev = _system_trajectory_columns()
+    var, var_ev = _system_variance_columns()
+    return F.concat(traj, F.lit(" ("), traj_ev, F.lit(") | "), var, F.lit(" ("), var_ev, F.lit(")"))
+
+
+def temporal_result_columns() -> list[Column]:
+    """Both system states and the temporal string; NULL unless the patient is temporally evaluable."""
+    evaluable = is_temporally_evaluable()
+    traj, _ = _system_trajectory_columns()
+    var, _ = _system_variance_columns()
+    return [
+        F.when(evaluable, traj).alias("system_trajectory"),
+        F.when(evaluable, var).alias("system_variance"),
+        F.when(evaluable, temporal_string()).alias("temporal_string"),
+    ]
+
+
 def temporal_signals(rollup: DataFrame, cfg: C.RiskConfig = C.DEFAULT) -> DataFrame:
     """Patients with both system states, their sufficiency counts and a temporal string."""
-    both = rollup.filter(is_temporally_evaluable()).select(
+    return rollup.filter(is_temporally_evaluable()).select(
         "patient_id", *_system_trajectory_columns(), *_system_variance_columns(),
         "markers_data_sufficient", "markers_partially_sufficient",
-    )
-    text = F.concat(
-        F.col("system_trajectory"), F.lit(" ("), F.col("trajectory_evidence_markers"), F.lit(") | "),
-        F.col("system_variance"), F.lit(" ("), F.col("variance_evidence_markers"), F.lit(")"),
-    )
-    return both.withColumns({"temporal_string": text, "scoring_bundle": F.lit(cfg.temporal_bundle)}).select(*TEMPORAL_COLUMNS)
+        temporal_string().alias("temporal_string"), F.lit(cfg.temporal_bundle).alias("scoring_bundle"),
+    ).select(*TEMPORAL_COLUMNS)

@@ -46,6 +46,8 @@ class RiskPipeline:
         p = cls(ExtractSource(spark, rules_folder), cfg)
         for name, df in tables.items():
             p.__dict__[name] = df
+        if "patients" in tables:
+            p.__dict__.setdefault("patient_demographics", tables["patients"])
         return p
 
     def with_config(self, cfg: C.RiskConfig) -> "RiskPipeline":
@@ -109,9 +111,14 @@ class RiskPipeline:
         """Readings without orphans, dates repaired, before plausibility rules."""
         return CL.repaired_observations(self.ingested_observations, self.ingested_patients)
 
+    @functools.cached_property
+    def patient_demographics(self) -> DataFrame:
+        """Cleaned patients without the first reading date (same rows); see ``CL.patient_demographics``."""
+        return CL.patient_demographics(self.ingested_patients, self.cfg)
+
     @functools.cached_property
     def patients(self) -> DataFrame:
-        return CL.clean_patients(self.ingested_patients, self.repaired_observations, self.cfg)
+        return CL.clean_patients(self.patient_demographics, self.repaired_observations)
 
     @functools.cached_property
     def encounters(self) -> DataFrame:
@@ -152,7 +159,7 @@ class RiskPipeline:
 
     @functools.cached_property
     def cohort(self) -> DataFrame:
-        return H.patient_cohort(self.patients, self.condition_flags, self.cfg)
+        return H.patient_cohort(self.patient_demographics, self.condition_flags, self.cfg)
 
     # -- scoring -----------------------------------------------------------
 
@@ -225,6 +232,13 @@ class RiskPipeline:
     def patient_bands(self) -> DataFrame:
         return B.patient_bands(self.band_adjustment, self.cfg)
 
+    @functools.cached_property
+    def patient_results(self) -> DataFrame:
+        """Bands, priority string and temporal signals of every scored patient, from one roll-up pass."""
+        return B.patient_bands(
+            self.band_adjustment, self.cfg, (S.priority_string().alias("patient_string"), *S.temporal_result_columns())
+        )
+
     # -- back-test ---------------------------------------------------------
 
     @functools.cached_property
@@ -244,7 +258,7 @@ class RiskPipeline:
 
     @functools.cached_property
     def export_roster(self) -> DataFrame:
-        return X.export_roster(self.patients, self.cohort, self.patient_bands, self.priority_scores, self.temporal_signals)
+        return X.export_roster(self.patient_demographics, self.cohort, self.patient_results)
 
     def fhir_resources(self, export: C.ExportConfig = C.DEFAULT_EXPORT) -> DataFrame:
         return X.fhir_resources(

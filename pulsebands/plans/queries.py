@@ -22,7 +22,7 @@ from pulsebands.operators import reports as R
 from pulsebands.operators import scoring as S
 from pulsebands.plans import jobs as J
 from pulsebands.plans.pipeline import RiskPipeline
-from pulsebands.session import run_dir
+from pulsebands.session import materialize, run_dir
 
 
 def pipeline(spark: SparkSession, folder: str) -> RiskPipeline:
@@ -409,75 +409,88 @@ def patient_search(spark: SparkSession, folder: str, q: str = DEFAULT_SEARCH) ->
 # -- FHIR export --------------------------------------------------------------
 
 
+def export_pipeline(spark: SparkSession, folder: str) -> RiskPipeline:
+    """The run graph with its export roster written to the shared folder.
+
+    Every resource builder and the bundle split meet the roster, which
+    depends on the whole scoring chain; writing it once to the shared folder
+    computes that chain once and cuts the lineage each builder would
+    otherwise carry.
+    """
+    p = pipeline(spark, folder)
+    p.__dict__["export_roster"] = materialize(p.export_roster, "export-roster")
+    return p
+
+
 def export_roster(spark: SparkSession, folder: str) -> DataFrame:
-    return pipeline(spark, folder).export_roster.select(*X.ROSTER_COLUMNS)
+    return export_pipeline(spark, folder).export_roster.select(*X.ROSTER_COLUMNS)
 
 
 def fhir_patient(spark: SparkSession, folder: str) -> DataFrame:
-    return X.fhir_patient(pipeline(spark, folder).export_roster).select(
+    return X.fhir_patient(export_pipeline(spark, folder).export_roster).select(
         "patient_id", "resource_id", "identifier_value", "active", "birth_date", "gender", "json"
     )
 
 
 def fhir_risk_assessment(spark: SparkSession, folder: str) -> DataFrame:
-    return X.fhir_risk_assessment(pipeline(spark, folder).export_roster).select(
+    return X.fhir_risk_assessment(export_pipeline(spark, folder).export_roster).select(
         "patient_id", "resource_id", "final_band", "probability", "json"
     )
 
 
 def fhir_condition(spark: SparkSession, folder: str) -> DataFrame:
-    p = pipeline(spark, folder)
+    p = export_pipeline(spark, folder)
     return X.fhir_condition(p.export_roster, p.conditions, p.cohort_codes).select(
         "patient_id", "resource_id", "snomed_code", "icd10_code", "onset_date", "encounter_id", "seq"
     )
 
 
 def fhir_reference_range(spark: SparkSession, folder: str) -> DataFrame:
-    p = pipeline(spark, folder)
+    p = export_pipeline(spark, folder)
     return X.reference_ranges(p.export_roster, p.thresholds)
 
 
 def fhir_bp_panel(spark: SparkSession, folder: str) -> DataFrame:
-    p = pipeline(spark, folder)
+    p = export_pipeline(spark, folder)
     return X.fhir_bp_panel(p.export_roster, p.observations, p.thresholds).select(
         "patient_id", "resource_id", "observation_date", "encounter_id", "systolic", "diastolic"
     )
 
 
 def fhir_observation(spark: SparkSession, folder: str) -> DataFrame:
-    p = pipeline(spark, folder)
+    p = export_pipeline(spark, folder)
     return X.fhir_observation(p.export_roster, p.observations, p.thresholds).select(
         "patient_id", "observation_id", "loinc_code", "observation_date", "value", "category", "unit"
     )
 
 
 def fhir_medication_request(spark: SparkSession, folder: str) -> DataFrame:
-    p = pipeline(spark, folder)
+    p = export_pipeline(spark, folder)
     return X.fhir_medication_request(p.export_roster, p.medications).select(
         "patient_id", "medication_code", "start_date", "status", "intent"
     )
 
 
 def fhir_encounter(spark: SparkSession, folder: str) -> DataFrame:
-    p = pipeline(spark, folder)
+    p = export_pipeline(spark, folder)
     return X.fhir_encounter(p.export_roster, p.encounters).select(
         "patient_id", "resource_id", "status", "class_code", "period_start", "period_end", "reason_code"
     )
 
 
 def bundle_split(spark: SparkSession, folder: str) -> DataFrame:
-    return X.bundle_split(pipeline(spark, folder).export_roster, C.DEFAULT_EXPORT.parts)
+    return X.bundle_split(export_pipeline(spark, folder).export_roster, C.DEFAULT_EXPORT.parts)
 
 
 def fhir_bundle(spark: SparkSession, folder: str) -> DataFrame:
     """Bundle entries of the scored export: part, sort keys and the entry JSON."""
-    p = pipeline(spark, folder)
+    p = export_pipeline(spark, folder)
     split = X.bundle_split(p.export_roster, C.DEFAULT_EXPORT.parts)
     return X.bundle_entries(p.fhir_resources(), split, C.DEFAULT_EXPORT.base_url)
 
 
 def fhir_resource_counts(spark: SparkSession, folder: str) -> DataFrame:
-    p = pipeline(spark, folder)
+    p = export_pipeline(spark, folder)
     split = X.bundle_split(p.export_roster, C.DEFAULT_EXPORT.parts)
     return X.resource_counts(X.bundle_entries(p.fhir_resources(), split, C.DEFAULT_EXPORT.base_url))
 

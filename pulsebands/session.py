@@ -64,3 +64,16 @@ def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> D
     normally and AQE picks the strategy from runtime sizes.
     """
     return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to a new folder under the shared folder and read it back.
+
+    The written files cut the lineage: later stages, and any executor that
+    is lost, start from them. Unlike a reliable checkpoint of an uncached
+    plan, the plan runs once.
+    """
+    spark = df.sparkSession
+    path = run_dir(spark, label)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
