@@ -8,6 +8,8 @@ column a query does not use, so a narrow query reads only what it needs.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,7 @@ from pulsebands.operators import scoring as S
 from pulsebands.plans import jobs as J
 from pulsebands.plans.pipeline import RiskPipeline
 from pulsebands.session import materialize, run_dir
+from pulsebands import streaming as ST
 
 
 def pipeline(spark: SparkSession, folder: str) -> RiskPipeline:
@@ -537,3 +540,19 @@ def fhir_export_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def reporting_export_job(spark: SparkSession, folder: str) -> DataFrame:
     return J.reporting_export_job(spark, folder, run_dir(spark, "reporting-export"))
+
+
+# -- readings arriving over time ----------------------------------------------
+
+# Arrival cut points of the incremental merge: five batches over the extract's span.
+MERGE_CUT_POINTS = (
+    dt.datetime(2018, 1, 1),
+    dt.datetime(2022, 1, 1),
+    dt.datetime(2025, 1, 1),
+    dt.datetime(2025, 10, 1),
+)
+
+
+def incremental_observation_merge(spark: SparkSession, folder: str) -> DataFrame:
+    p = pipeline(spark, folder)
+    return ST.incremental_observation_merge(spark, p.raw("observations"), run_dir(spark, "incremental-merge"), MERGE_CUT_POINTS)
