@@ -35,3 +35,9 @@ def test_reading_scan_is_pruned_and_filtered(spark, small_folder):
 def test_readings_are_scanned_once(spark, small_folder):
     plan = _plan(pipeline(spark, small_folder).patient_bands)
     assert len(re.findall(r"FileScan parquet [^\n]*observations\.parquet", plan)) == 1
+
+
+@pytest.mark.parametrize("stage", ["ingested_patients", "ingested_observations"])
+def test_first_line_rules_limit_before_the_shuffle(spark, small_folder, stage):
+    plan = _plan(getattr(pipeline(spark, small_folder), stage))
+    assert re.search(r"WindowGroupLimit[^\n]*Partial", plan), "each task keeps its first row per key before shuffling"
