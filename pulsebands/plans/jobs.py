@@ -57,6 +57,10 @@ def ehr_ingest_clean(
     them. Returns the row count of each written table.
     """
     p = RiskPipeline.from_folder(spark, source, cfg, fmt)
+    # The readings pass once through typing, dedup and repair; the cleaned
+    # readings and every patient's first reading date both start from that file.
+    write_table(p.repaired_observations, _path(out, "staging/repaired_observations"))
+    p.__dict__["repaired_observations"] = read_table(spark, _path(out, "staging/repaired_observations"))
     for name, df in p.cleaned_tables().items():
         if name == "observations":
             df = df.sortWithinPartitions("loinc_code", "observation_date")
@@ -97,7 +101,13 @@ def cohort_build(spark: SparkSession, source: str, out: str, fmt: str = "parquet
 
 
 def score(p: RiskPipeline, spark: SparkSession, out: str) -> None:
-    """Write the monthly and marker tables, then the patient-level tables from the written marker scores."""
+    """Write the monthly and marker tables, then the patient-level tables from the written marker scores.
+
+    The readings are rolled up to cohort months once; the monthly and marker
+    tables both start from that file.
+    """
+    write_table(p.cohort_months, _path(out, "staging/cohort_months"))
+    p.__dict__["cohort_months"] = read_table(spark, _path(out, "staging/cohort_months"))
     write_table(p.monthly_exceedance, _path(out, "monthly_exceedance"))
     write_table(p.marker_scores, _path(out, "marker_scores"))
     p.__dict__["marker_scores"] = read_table(spark, _path(out, "marker_scores"))
