@@ -69,7 +69,11 @@ def read_extract(spark: SparkSession, path: str, name: str, fmt: str = "parquet"
     scan). CSV extracts are read with a header and every column as text.
     """
     if fmt == "csv":
-        df = spark.read.options(header=True, escape='"', multiLine=False).csv(path)
+        # Extract fields are never NULL: an empty field is the empty string, as exported.
+        df = spark.read.options(
+            header=True, escape='"', multiLine=False, nullValue="\u0000", emptyValue="",
+            ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
+        ).csv(path)
     else:
         df = spark.read.parquet(path)
     return _select_fields(df, name)
