@@ -12,6 +12,15 @@ from pyspark.sql import functions as F
 
 from pulsebands import config as C
 
+def data_tier_code(c: Column) -> Column:
+    """Data tier as 3 (sufficient), 2 (partial) or 1 (insufficient), for fixed-width aggregation."""
+    return F.when(c == C.DATA_SUFFICIENT, 3).when(c == C.PARTIALLY_SUFFICIENT, 2).when(c == C.DATA_INSUFFICIENT, 1)
+
+
+def data_tier_name(c: Column) -> Column:
+    return F.when(c == 3, C.DATA_SUFFICIENT).when(c == 2, C.PARTIALLY_SUFFICIENT).when(c == 1, C.DATA_INSUFFICIENT)
+
+
 # Column suffix of each marker in the wide tier row.
 TIER_COLUMNS = {C.SBP: "sbp", C.HBA1C: "hba1c", C.LDL: "ldl", C.BMI: "bmi", C.EGFR: "egfr"}
 
@@ -123,7 +132,8 @@ def patient_bands(adjusted: DataFrame, cfg: C.RiskConfig = C.DEFAULT, extra: tup
     display = None
     for loinc, suffix in TIER_COLUMNS.items():
         cond = F.col("band_driver_marker") == C.MARKER_NAMES[loinc]
-        display = F.when(cond, F.col(f"_dt_{suffix}")) if display is None else display.when(cond, F.col(f"_dt_{suffix}"))
+        name = data_tier_name(F.col(f"_dt_{suffix}"))
+        display = F.when(cond, name) if display is None else display.when(cond, name)
     display = F.coalesce(display, F.lit(C.DATA_INSUFFICIENT))
     no_data = F.col("status") == "NO_DATA"
     return (

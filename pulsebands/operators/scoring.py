@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from pulsebands import config as C
 from pulsebands.functions import one_place, round_half_up
-from pulsebands.operators.bands import TIER_COLUMNS, marker_tier
+from pulsebands.operators.bands import TIER_COLUMNS, data_tier_code, marker_tier
 from pulsebands.session import broadcast_if_small
 
 EXACT = "decimal(38,10)"
@@ -186,10 +186,13 @@ def _dead_band(code: Column, cfg: C.RiskConfig) -> Column:
 def marker_aggregates(cmonths: DataFrame, cfg: C.RiskConfig = C.DEFAULT) -> DataFrame:
     """One fused aggregation per (patient, marker): sufficiency, severity, trend and variance."""
     has_i = F.col("mean_i_month").isNotNull()
-    scored_month = F.when(has_i, F.col("score_month"))
-    agg = cmonths.groupBy("patient_id", "loinc_code").agg(
-        F.max("cvd_status").alias("cvd_status"),
-        F.max("qof_condition_count").alias("qof_condition_count"),
+    # Months as integers (year * 12 + month) keep every aggregate buffer
+    # fixed-width, so Spark plans a hash aggregation rather than a sort.
+    month_no = F.substring("score_month", 1, 4).cast("int") * 12 + F.substring("score_month", 6, 2).cast("int")
+    scored_month = F.when(has_i, month_no)
+    # CVD status and condition count depend on the patient only, so they
+    # ride along as grouping keys instead of string aggregates.
+    agg = cmonths.groupBy("patient_id", "loinc_code", "cvd_status", "qof_condition_count").agg(
         F.sum("reading_count").cast("int").alias("observation_count"),
         F.count(F.lit(1)).cast("int").alias("months_with_data"),
         F.first("t_value", ignorenulls=True).alias("threshold_applied"),
@@ -251,6 +254,7 @@ def marker_aggregates(cmonths: DataFrame, cfg: C.RiskConfig = C.DEFAULT) -> Data
 _TREND_RANK = {STABLE: 1, IMPROVING: 2, WORSENING: 3}
 
 
+
 def _trend_rank(c: Column) -> Column:
     return F.when(c == WORSENING, 3).when(c == IMPROVING, 2).when(c == STABLE, 1)
 
@@ -333,10 +337,12 @@ def patient_rollup(markers: DataFrame, cfg: C.RiskConfig = C.DEFAULT) -> DataFra
     tier_aggs = []
     for loinc, suffix in TIER_COLUMNS.items():
         tier_aggs.append(F.max(F.when(code == loinc, F.col("tier"))).alias(f"tier_{suffix}"))
-        tier_aggs.append(F.max(F.when(code == loinc, F.col("data_tier"))).alias(f"_dt_{suffix}"))
-    return tiered.groupBy("patient_id").agg(
-        F.max("cvd_status").alias("cvd_status"),
-        F.max("qof_condition_count").cast("int").alias("condition_count"),
+        tier_aggs.append(F.max(F.when(code == loinc, data_tier_code(F.col("data_tier")))).alias(f"_dt_{suffix}"))
+    # Patient-level fields are grouping keys; all buffers stay fixed-width or
+    # object-typed, so the roll-up is a hash aggregation.
+    return tiered.groupBy(
+        "patient_id", "cvd_status", F.col("qof_condition_count").cast("int").alias("condition_count")
+    ).agg(
         F.count_if(breach).cast("int").alias("breach_count"),
         F.array_sort(F.collect_list(F.when(breach, _breach_item()))).alias("_breaches"),
         F.max(F.when(with_trend, _trend_rank(F.col("trajectory")))).alias("_best"),
