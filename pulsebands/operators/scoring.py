@@ -75,6 +75,19 @@ def window_readings(observations: DataFrame, cfg: C.RiskConfig) -> DataFrame:
     ).select("observation_id", "patient_id", "encounter_id", "loinc_code", "value_numeric", "observation_date", "value_excluded")
 
 
+def window_candidates(typed_lines: DataFrame, cfg: C.RiskConfig) -> DataFrame:
+    """Typed reading lines that can end up in the window: scored codes, dated from the day before the start.
+
+    The birth-date repair moves a reading forward by one day at most, so a
+    line dated the day before the window can still land in it.
+    """
+    start = F.date_sub(F.lit(cfg.window_start), 1)
+    return typed_lines.filter(
+        F.col("loinc_code").isin(*C.SCORED_MARKERS)
+        & F.col("observation_date").between(start, F.lit(cfg.window_end))
+    )
+
+
 def scoring_window(observations: DataFrame, encounters: DataFrame, cohort: DataFrame, cfg: C.RiskConfig = C.DEFAULT) -> DataFrame:
     readings = window_readings(observations, cfg).join(cohort.select("patient_id"), "patient_id", "left_semi")
     flagged = acute_encounter_flag(readings, encounters, cfg)

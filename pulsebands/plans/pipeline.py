@@ -27,6 +27,8 @@ class RiskPipeline:
         self.source = source
         self.spark: SparkSession = source.spark
         self.cfg = cfg
+        # Tables handed in ready-made (e.g. read back from a run) rather than built here.
+        self.given: frozenset[str] = frozenset()
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, cfg: C.RiskConfig = C.DEFAULT, fmt: str = "parquet") -> "RiskPipeline":
@@ -44,6 +46,7 @@ class RiskPipeline:
         raw extracts.
         """
         p = cls(ExtractSource(spark, rules_folder), cfg)
+        p.given = frozenset(tables)
         for name, df in tables.items():
             p.__dict__[name] = df
         if "patients" in tables:
@@ -57,6 +60,7 @@ class RiskPipeline:
         that scores under both configs reads and cleans the extracts once.
         """
         other = RiskPipeline(self.source, cfg)
+        other.given = self.given
         for name in ("patients", "encounters", "observations", "conditions", "medications", "code_map", "cohort"):
             other.__dict__[name] = getattr(self, name)
         return other
@@ -163,9 +167,26 @@ class RiskPipeline:
 
     # -- scoring -----------------------------------------------------------
 
+    @functools.cached_property
+    def scoring_observations(self) -> DataFrame:
+        """Cleaned readings that can fall in the scoring window.
+
+        Built from the raw extract, the marker codes and the window (widened
+        by one day for the birth-date repair) filter the typed lines before
+        deduplication. Every line of a dedup key shares its code and date, so
+        the filter keeps or drops whole keys and the result equals the cleaned
+        table restricted to the window; only the window's lines are shuffled.
+        A cleaned table handed in is used as it is.
+        """
+        if "observations" in self.given:
+            return self.observations
+        typed = S.window_candidates(I.type_observations(self.raw("observations")), self.cfg)
+        repaired = CL.repaired_observations(I.dedup_observations(typed), self.ingested_patients)
+        return CL.clean_observations(repaired)
+
     @functools.cached_property
     def scoring_window(self) -> DataFrame:
-        return S.scoring_window(self.observations, self.encounters, self.cohort, self.cfg)
+        return S.scoring_window(self.scoring_observations, self.encounters, self.cohort, self.cfg)
 
     @functools.cached_property
     def flagged_readings(self) -> DataFrame:
@@ -173,7 +194,7 @@ class RiskPipeline:
 
         The cohort filter is applied after the monthly roll-up, on far fewer rows.
         """
-        readings = S.window_readings(self.observations, self.cfg)
+        readings = S.window_readings(self.scoring_observations, self.cfg)
         return S.acute_encounter_flag(readings, self.encounters, self.cfg)
 
     @functools.cached_property
