@@ -9,6 +9,7 @@ column a query does not use, so a narrow query reads only what it needs.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from pulsebands.operators import scoring as S
 from pulsebands.plans import jobs as J
 from pulsebands.plans.pipeline import RiskPipeline
 from pulsebands.session import materialize, run_dir
+from pulsebands.sources import read_table, write_csv_report, write_table
 from pulsebands import streaming as ST
 
 
@@ -350,16 +352,25 @@ def holdout_flagged_patients(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validation_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the summary as a CSV report (with a header) under a new run folder and return it."""
     p = pipeline(spark, folder)
-    return V.validation_summary(p.cohort, p.temporal_signals, p.outcome_events)
+    summary = V.validation_summary(p.cohort, p.temporal_signals, p.outcome_events)
+    path = os.path.join(run_dir(spark, "validation-summary"), "validation_summary")
+    write_csv_report(summary, path, ["display_order"])
+    return spark.read.schema(summary.schema).option("header", True).csv(path)
 
 
 # -- regression checks --------------------------------------------------------
 
 
 def golden_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """The marker layer of the golden snapshot (the other three are written by the drift job)."""
-    return G.marker_snapshot(pipeline(spark, folder).marker_scores)
+    """Write the four snapshot tables under a new run folder; return the marker layer as written."""
+    p = pipeline(spark, folder)
+    out = run_dir(spark, "golden-snapshot")
+    layers = G.golden_snapshot(p.marker_scores, p.priority_scores, p.patient_bands, p.temporal_signals)
+    for layer, df in layers.items():
+        write_table(df, os.path.join(out, layer))
+    return read_table(spark, os.path.join(out, "markers"))
 
 
 def rule_invariants(spark: SparkSession, folder: str) -> DataFrame:
