@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from pulsebands import config as C
 from pulsebands.functions import blank_to_null
-from pulsebands.session import broadcast_if_small
 
 # Lower-cased encounter class -> coarse class code; anything else is AMB.
 FHIR_CLASS_CODES = {
@@ -111,7 +110,8 @@ def encounter_status_class(encounters: DataFrame) -> DataFrame:
 def terminology_enrich(conditions: DataFrame, code_map: DataFrame) -> DataFrame:
     """Attach diagnosis code, its description and a corrected display name.
 
-    The merged map is broadcast only when its estimated size is small.
+    The merged map is a rule table; the planner broadcasts it while its size
+    estimate is under the broadcast threshold and shuffles it otherwise.
     """
     m = code_map.select(
         "snomed_code",
@@ -119,7 +119,7 @@ def terminology_enrich(conditions: DataFrame, code_map: DataFrame) -> DataFrame:
         F.col("icd10_desc"),
         F.col("snomed_desc_corrected").alias("_corrected"),
     )
-    joined = conditions.join(broadcast_if_small(m), "snomed_code", "left")
+    joined = conditions.join(m, "snomed_code", "left")
     return joined.withColumns(
         {
             "snomed_description_corrected": F.coalesce(F.col("_corrected"), F.col("snomed_description")),

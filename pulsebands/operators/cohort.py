@@ -1,7 +1,7 @@
 """Chronic-disease cohort selection.
 
 All cohort rules see only active, clinical conditions. The code groups come
-from the ``cohort_codes`` rule table and are broadcast (its size is checked);
+from the ``cohort_codes`` rule table (a small table the planner broadcasts);
 every per-patient flag is computed in one ``groupBy('patient_id')`` pass over
 the conditions, combined map-side.
 """
@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsebands import config as C
-from pulsebands.session import broadcast_if_small
 
 GROUPS = ("qualifying", "ckd", "diabetes", "hypertension", "cvd", "acute_mi")
 
@@ -33,9 +32,9 @@ def patient_condition_flags(
 ) -> DataFrame:
     """Per patient: group membership, recent MI, earliest CVD onset and qualifying-code count.
 
-    The per-code flag table is broadcast when its estimated size is small.
+    The per-code flag table is small; the planner broadcasts it under its size threshold.
     """
-    codes = broadcast_if_small(code_group_flags(cohort_codes))
+    codes = code_group_flags(cohort_codes)
     flagged = active_clinical(conditions).join(codes, "snomed_code", "inner")
     recent_since = F.lit(cfg.recent_mi_since)
     return flagged.groupBy("patient_id").agg(

@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from pulsebands import config as C
 from pulsebands.functions import one_place, round_half_up
 from pulsebands.operators.bands import TIER_COLUMNS, data_tier_code, marker_tier
-from pulsebands.session import broadcast_if_small
 
 EXACT = "decimal(38,10)"
 WORSENING, IMPROVING, STABLE = "WORSENING", "IMPROVING", "STABLE"
@@ -142,9 +141,7 @@ def expanded_thresholds(thresholds: DataFrame) -> DataFrame:
 
 def patient_thresholds(cohort: DataFrame, thresholds: DataFrame) -> DataFrame:
     """Threshold rows per cohort patient (at most two expanded rows per rule row)."""
-    t = broadcast_if_small(
-        expanded_thresholds(thresholds).select("_grp", "loinc_code", "t_value", "unit", "guideline_source")
-    )
+    t = expanded_thresholds(thresholds).select("_grp", "loinc_code", "t_value", "unit", "guideline_source")
     return threshold_group(cohort).join(t, "_grp", "inner").drop("_grp")
 
 
@@ -160,7 +157,7 @@ def cohort_months(months: DataFrame, cohort: DataFrame, thresholds: DataFrame) -
     later step (marker aggregation, patient windows, the patient roll-up) is
     keyed by patient and reuses this partitioning instead of shuffling again.
     """
-    t = broadcast_if_small(expanded_thresholds(thresholds).select("_grp", "loinc_code", "t_value"))
+    t = expanded_thresholds(thresholds).select("_grp", "loinc_code", "t_value")
     by_patient = months.repartition("patient_id")
     joined = by_patient.join(cohort_fields(cohort), "patient_id", "inner").join(t, ["_grp", "loinc_code"], "left").drop("_grp")
     mean_x = F.when(F.col("n_x") > 0, F.col("sum_x").cast("double") / F.col("n_x"))

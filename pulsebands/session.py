@@ -1,4 +1,4 @@
-"""Session helpers: the shared work folder and guarded broadcasts."""
+"""Session helpers: recommended settings, the shared work folder and written lineage cuts."""
 
 from __future__ import annotations
 
@@ -7,18 +7,22 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Rule tables (code maps, thresholds, code sets) are broadcast only while the
-# optimizer's size estimate of the joined side stays below this many bytes; a
-# larger user-supplied table falls back to a shuffled join.
-BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
 def recommended_conf() -> dict[str, str]:
-    """Settings the jobs are written for: AQE with skew splitting, UTC dates."""
+    """Settings the jobs are written for: AQE with skew splitting, UTC dates.
+
+    Rule tables (code map, thresholds, code groups) are joined without hints:
+    the planner broadcasts a side only while its size estimate is under
+    ``spark.sql.autoBroadcastJoinThreshold`` and AQE re-checks with the
+    runtime size, so a larger user-supplied table falls back to a shuffled
+    join. The few explicit broadcasts in the library have a size bound by
+    construction (one row per bundle part or sorted partition, or the k
+    sample patients).
+    """
     return {
         "spark.sql.adaptive.enabled": "true",
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
@@ -51,21 +55,6 @@ def run_dir(spark: SparkSession, label: str) -> str:
     return os.path.join(shared_dir(spark), "runs", f"{label}-{uuid.uuid4().hex[:12]}")
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of ``df`` (file sizes through the plan), without running a job."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
-    """Broadcast a rule-table side of a join only when its size is proven small.
-
-    The bound is Catalyst's size estimate, computed from the files under the
-    plan, so checking it runs no job. Past the limit the table is joined
-    normally and AQE picks the strategy from runtime sizes.
-    """
-    return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df
-
-
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once to a new folder under the shared folder and read it back.
 
