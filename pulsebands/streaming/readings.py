@@ -4,8 +4,8 @@ Late lines are never dropped: a reading may arrive hundreds of days after its
 date, and a repeated line with a lower line number may arrive after the one
 already kept. So the kept table cannot be append-only. It is held as hash
 buckets, copy-on-write: a batch rewrites only the buckets its lines fall in,
-into a new folder, and then commits a small manifest (bucket -> folder) named
-by the batch id. Readers see only committed manifests, so a stop at any point
+into a new folder, and then commits a small manifest (bucket -> folder) under
+the batch id. Readers see only committed manifests, so a stop at any point
 leaves the last committed state intact; a replayed batch finds its manifest
 and does nothing. With a table format that supports MERGE, the same steps
 are one MERGE per batch.
@@ -20,11 +20,11 @@ the table.
 from __future__ import annotations
 
 import datetime as dt
-import json
 import os
 import uuid
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,12 +49,26 @@ def bucket_of(buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(F.col("patient_id"), F.col("loinc_code")), F.lit(buckets)).cast("int")
 
 
+MANIFEST_SCHEMA = T.StructType(
+    [
+        T.StructField("table", T.StringType()),
+        T.StructField("bucket", T.IntegerType()),
+        T.StructField("folder", T.StringType()),
+        T.StructField("batch", T.LongType()),
+        T.StructField("attempt", T.StringType()),
+    ]
+)
+
+
 class BucketedTables:
     """Named tables kept as copy-on-write hash buckets with one commit manifest per batch.
 
-    Under ``path``: ``data/<table>/<batch>-<attempt>/_bucket=<b>/`` hold rows,
-    ``commits/<batch>.json`` maps each table's buckets to their folders.
-    Only manifests (a few hundred entries) pass through the driver.
+    Under ``path``: ``data/<table>/<batch>-<attempt>/_bucket=<b>/`` hold rows;
+    ``commits/batch=<n>/attempt=<id>/`` holds batch n's manifest, one row per
+    (table, bucket) naming the folder that holds it (or none when empty).
+    A manifest is written after its data, by Spark's job commit, so a batch
+    counts as committed only once both are complete. Only manifests (a row
+    per bucket) pass through the driver.
     """
 
     def __init__(self, spark: SparkSession, path: str, schemas: dict[str, T.StructType], buckets: int = DEFAULT_BUCKETS):
@@ -62,54 +76,39 @@ class BucketedTables:
         self.path = path
         self.schemas = schemas
         self.buckets = buckets
-        jvm = spark.sparkContext._jvm
-        self._jpath = jvm.org.apache.hadoop.fs.Path
-        self._fs = self._jpath(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     # -- manifests ------------------------------------------------------------
 
-    def _commit_path(self, batch: int) -> str:
-        return os.path.join(self.path, "commits", f"{batch:012d}.json")
+    def _manifests(self) -> DataFrame:
+        commits = os.path.join(self.path, "commits")
+        try:
+            return self.spark.read.schema(MANIFEST_SCHEMA).json(commits)
+        except AnalysisException:
+            return self.spark.createDataFrame([], MANIFEST_SCHEMA)
 
     def committed(self, batch: int) -> bool:
-        return self._fs.exists(self._jpath(self._commit_path(batch)))
+        return bool(self._manifests().filter(F.col("batch") == batch).limit(1).collect())
 
     def last_batch(self) -> int | None:
-        folder = self._jpath(os.path.join(self.path, "commits"))
-        if not self._fs.exists(folder):
-            return None
-        names = [s.getPath().getName() for s in self._fs.listStatus(folder)]
-        done = sorted(int(n[:-5]) for n in names if n.endswith(".json") and n[:-5].isdigit())
-        return done[-1] if done else None
+        row = self._manifests().agg(F.max("batch").alias("b")).first()
+        return None if row is None or row["b"] is None else int(row["b"])
 
     def manifest(self, batch: int | None = None) -> dict[str, dict[str, str | None]]:
         batch = self.last_batch() if batch is None else batch
+        out: dict[str, dict[str, str | None]] = {name: {} for name in self.schemas}
         if batch is None:
-            return {name: {} for name in self.schemas}
-        stream = self._fs.open(self._jpath(self._commit_path(batch)))
-        try:
-            reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
-                self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
-            )
-            text = []
-            line = reader.readLine()
-            while line is not None:
-                text.append(line)
-                line = reader.readLine()
-        finally:
-            stream.close()
-        return json.loads("".join(text))
-
-    def _write_manifest(self, batch: int, manifest: dict) -> None:
-        final = self._jpath(self._commit_path(batch))
-        tmp = self._jpath(self._commit_path(batch) + f".{uuid.uuid4().hex}.tmp")
-        out = self._fs.create(tmp, False)
-        try:
-            out.write(bytearray(json.dumps(manifest, sort_keys=True).encode("utf-8")))
-        finally:
-            out.close()
-        if not self._fs.rename(tmp, final) and not self._fs.exists(final):
-            raise RuntimeError(f"could not commit batch {batch}")
+            return out
+        for r in self._manifests().filter(F.col("batch") == batch).collect():
+            out.setdefault(r["table"], {})[str(r["bucket"])] = r["folder"]
+        return out
+
+    def _write_manifest(self, batch: int, manifest: dict[str, dict[str, str | None]]) -> None:
+        rows = [(name, int(b), folder) for name, entries in manifest.items() for b, folder in entries.items()]
+        # A marker row keeps even an empty manifest visible as committed.
+        rows.append(("", -1, None))
+        folder = os.path.join(self.path, "commits", f"batch={batch}", f"attempt={uuid.uuid4().hex[:12]}")
+        schema = "table string, bucket int, folder string"
+        self.spark.createDataFrame(rows, schema).coalesce(1).write.json(folder)
 
     # -- rows -----------------------------------------------------------------
 
@@ -127,11 +126,9 @@ class BucketedTables:
         """Write the new rows of the given buckets to a fresh folder; return bucket -> folder (None if empty)."""
         folder = os.path.join(self.path, "data", name, f"{batch:012d}-{uuid.uuid4().hex[:8]}")
         rows.withColumn("_bucket", bucket_of(self.buckets)).write.partitionBy("_bucket").parquet(folder)
-        out: dict[str, str | None] = {}
-        for b in buckets:
-            sub = os.path.join(folder, f"_bucket={b}")
-            out[str(b)] = sub if self._fs.exists(self._jpath(sub)) else None
-        return out
+        written_schema = T.StructType([*self.schemas[name].fields, T.StructField("_bucket", T.IntegerType())])
+        present = {r[0] for r in self.spark.read.schema(written_schema).parquet(folder).select("_bucket").distinct().collect()}
+        return {str(b): (os.path.join(folder, f"_bucket={b}") if b in present else None) for b in buckets}
 
     def commit(self, batch: int, changes: dict[str, dict[str, str | None]]) -> None:
         manifest = self.manifest()
