@@ -127,3 +127,27 @@ def test_rerun_writes_same_bundles(spark):
         files = sorted(glob.glob(os.path.join(out, "bundles", "part=*", "*.txt")))
         texts.append("".join(open(f).read() for f in files))
     assert texts[0] == texts[1]
+
+
+def test_bp_pairs_match_brute_force_when_groups_exceed_the_limit(spark):
+    # Made-up readings: one encounter day with 60 systolic and 3 diastolic readings, one with 1 and 70.
+    rows, oid = [], 0
+    for enc, day, n_sbp, n_dbp in (("E1", D0, 60, 3), ("E2", D0 + dt.timedelta(days=1), 1, 70)):
+        for code, n in ((C.SBP, n_sbp), (C.DBP, n_dbp)):
+            for _ in range(n):
+                oid += 1
+                rows.append((oid, "P", enc, day, code, 100.0 + oid % 7, 0, "final", None, None, "bp"))
+    observations = spark.createDataFrame(
+        rows,
+        "observation_id long, patient_id string, encounter_id string, observation_date date, loinc_code string, "
+        "value_numeric double, value_excluded int, observation_status string, category string, units string, "
+        "description string",
+    )
+    roster = spark.createDataFrame([("P", "NONE")], "patient_id string, cvd_status string")
+    thresholds = spark.read.parquet(os.path.join(rules_folder(), "marker_thresholds.parquet"))
+    got = [r["resource_id"] for r in X.fhir_bp_panel(roster, observations, thresholds).orderBy("seq").collect()]
+    sbp = [r for r in rows if r[4] == C.SBP]
+    dbp = [r for r in rows if r[4] == C.DBP]
+    pairs = [(s[3], s[0], d[0]) for s in sbp for d in dbp if s[2] == d[2] and s[3] == d[3]]
+    pairs.sort(key=lambda t: (t[0], t[1], t[2]), reverse=True)
+    assert got == [f"bp-{s}-{d}" for _, s, d in pairs[:50]]
