@@ -151,3 +151,26 @@ def test_bp_pairs_match_brute_force_when_groups_exceed_the_limit(spark):
     pairs = [(s[3], s[0], d[0]) for s in sbp for d in dbp if s[2] == d[2] and s[3] == d[3]]
     pairs.sort(key=lambda t: (t[0], t[1], t[2]), reverse=True)
     assert got == [f"bp-{s}-{d}" for _, s, d in pairs[:50]]
+
+
+def test_sample_export_profile(spark, small_folder):
+    from pulsebands.plans import queries as Q
+
+    entries = [json.loads(r["entry"]) for r in Q.fhir_sample_bundle(spark, small_folder).collect()]
+    chosen = {r["patient_id"] for r in Q.most_coded_patients(spark, small_folder).collect()}
+    resources = [e["resource"] for e in entries]
+    kinds = {r["resourceType"] for r in resources}
+    assert kinds <= {"Patient", "Condition", "Observation", "MedicationRequest", "Encounter"}
+    assert {r["id"] for r in resources if r["resourceType"] == "Patient"} == chosen
+    for r in resources:
+        assert "referenceRange" not in r and "encounter" not in r
+        if r["resourceType"] == "Observation":
+            assert r["code"]["coding"][0]["code"] not in C.DEFAULT_SAMPLE.dropped_codes
+        if r["resourceType"] == "Condition":
+            assert r["code"]["coding"][0]["code"].isdigit()
+    per_patient = {}
+    for r in resources:
+        if r["resourceType"] == "Observation":
+            pid = r["subject"]["reference"].split("/", 1)[1]
+            per_patient[pid] = per_patient.get(pid, 0) + 1
+    assert all(n <= C.DEFAULT_SAMPLE.observation_limit for n in per_patient.values())
