@@ -68,3 +68,23 @@ def test_stream_restarts_without_loss_or_duplication(spark, small_folder):
         lines.filter(cond).coalesce(1).write.parquet(os.path.join(landing, f"arrival-{i}"))
     out = RD.ingest_reading_stream(spark, os.path.join(landing, "*"), table, checkpoint, buckets=8)
     assert rows_of_spark(out, COLUMNS) == _full(lines)
+
+
+def test_monthly_stream_equals_batch_months(spark, small_folder):
+    from pulsebands.plans.pipeline import RiskPipeline
+
+    lines = _lines(spark, small_folder)
+    base = tempfile.mkdtemp(prefix="stream-monthly-")
+    landing = os.path.join(base, "landing")
+    at = F.col("extracted_at")
+    cut = dt.datetime(2025, 6, 1)
+    p = RiskPipeline.from_folder(spark, small_folder)
+    args = (p.ingested_patients, p.encounters, p.cohort, p.thresholds)
+    state, checkpoint = os.path.join(base, "state"), os.path.join(base, "checkpoint")
+    # Lines arriving after the cut land only after the first run; many of them belong to months already reported.
+    lines.filter(at < cut).coalesce(1).write.parquet(os.path.join(landing, "arrival-0"))
+    RD.monthly_exceedance_stream(spark, os.path.join(landing, "*"), state, checkpoint, *args, buckets=8)
+    lines.filter(at.isNull() | (at >= cut)).coalesce(1).write.parquet(os.path.join(landing, "arrival-1"))
+    out = RD.monthly_exceedance_stream(spark, os.path.join(landing, "*"), state, checkpoint, *args, buckets=8)
+    cols = list(RD.MONTHLY_COLUMNS)
+    assert rows_of_spark(out, cols) == rows_of_spark(p.monthly_exceedance.select(*cols), cols)
