@@ -25,11 +25,25 @@ def recommended_conf() -> dict[str, str]:
         "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        # Scan splits and post-shuffle partitions of about 256 MB keep every
+        # task's share of a wide readings table within executor memory.
+        "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.ansi.enabled": "true",
     }
 
 
+def shuffle_partitions_for(input_bytes: int, target_bytes: int = 256 * 1024 * 1024, minimum: int = 200) -> int:
+    """A starting ``spark.sql.shuffle.partitions`` for a run over ``input_bytes`` of extracts.
+
+    One partition per ``target_bytes`` of input (AQE coalesces the small
+    ones after each shuffle), never fewer than ``minimum``: 100 TB of
+    extracts gives about 400,000.
+    """
+    return max(minimum, -(-input_bytes // target_bytes))
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, used for lineage cuts and outputs.
 

@@ -41,3 +41,12 @@ def test_readings_are_scanned_once(spark, small_folder):
 def test_first_line_rules_limit_before_the_shuffle(spark, small_folder, stage):
     plan = _plan(getattr(pipeline(spark, small_folder), stage))
     assert re.search(r"WindowGroupLimit[^\n]*Partial", plan), "each task keeps its first row per key before shuffling"
+
+
+def test_partition_sizing():
+    from pulsebands.session import recommended_conf, shuffle_partitions_for
+
+    assert shuffle_partitions_for(100 * 1024**4) == 409600
+    assert shuffle_partitions_for(1) == 200
+    conf = recommended_conf()
+    assert conf["spark.sql.adaptive.enabled"] == "true" and conf["spark.sql.adaptive.skewJoin.enabled"] == "true"
