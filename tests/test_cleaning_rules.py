@@ -95,3 +95,21 @@ def test_deprivation_bands(spark):
     df = spark.createDataFrame([(i,) for i in (None, 0.0, 14999.0, 15000.0, 99999.0, 100000.0)], "income double")
     out = [r["d"] for r in df.select(CL.deprivation_decile().alias("d")).collect()]
     assert out == [None, 1, 1, 2, 9, 10]
+
+
+def test_code_map_base_row_wins(spark):
+    rows = [
+        ("111", "E11", "Diabetes", None, "c", "extension"),
+        ("111", "E11.9", "Diabetes without complication", "Type 2 diabetes", "c", "base"),
+        ("222", "I10", "Hypertension", None, "c", "extension"),
+    ]
+    cols = "snomed_code string, icd10_code string, icd10_desc string, snomed_desc_corrected string, category string, source string"
+    merged = {r["snomed_code"]: (r["icd10_code"], r["source"]) for r in I.terminology_merge(spark.createDataFrame(rows, cols)).collect()}
+    assert merged == {"111": ("E11.9", "base"), "222": ("I10", "extension")}
+
+
+def test_inverted_medication_intervals(spark):
+    rows = [(dt.date(2025, 1, 2), dt.date(2025, 1, 1)), (dt.date(2025, 1, 1), None), (None, dt.date(2025, 1, 1)),
+            (dt.date(2025, 1, 1), dt.date(2025, 1, 1))]
+    meds = spark.createDataFrame(rows, "start_date date, stop_date date")
+    assert CL.drop_inverted_intervals(meds).count() == 3
