@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulsebands.llm.compression_rules import quality_rules
 from pulsebands.llm.exact_dedup import DigestIndex
 from pulsebands.llm.line_dedup import drop_repeated_lines
+from pulsebands.llm.simhash import near_duplicates
 from pulsebands.session import run_dir
 
 
@@ -24,3 +26,13 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """How many lines each document loses as repeated, and a digest of what is left."""
     kept = drop_repeated_lines(_table(spark, folder, "documents"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Measures of each document and whether the quality rules keep it."""
+    return quality_rules(_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of each document."""
+    return near_duplicates(_table(spark, folder, "documents"))
