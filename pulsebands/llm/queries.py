@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pulsebands.llm.compression_rules import quality_rules
 from pulsebands.llm.exact_dedup import DigestIndex
 from pulsebands.llm.line_dedup import drop_repeated_lines
+from pulsebands.llm.secret_scan import KINDS, joined, scan_secrets
 from pulsebands.llm.simhash import near_duplicates
 from pulsebands.session import run_dir
 
@@ -36,3 +37,16 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of each document."""
     return near_duplicates(_table(spark, folder, "documents"))
+
+
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of each document: counts and a digest for the fixed patterns, and all spans."""
+    found = scan_secrets(_table(spark, folder, "documents").select("doc_id", "text"))
+    patterns = ("assign", "access", "hex")
+    counts = [F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{k}") for k in patterns]
+    return found.select(
+        "doc_id",
+        *counts,
+        F.sha2(joined(F.col("secrets"), patterns), 256).alias("base_sha256"),
+        joined(F.col("secrets"), KINDS).alias("spans"),
+    )
