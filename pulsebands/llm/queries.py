@@ -43,7 +43,8 @@ def secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets of each document: counts and a digest for the fixed patterns, and all spans."""
     found = scan_secrets(_table(spark, folder, "documents").select("doc_id", "text"))
     patterns = ("assign", "access", "hex")
-    counts = [F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{k}") for k in patterns]
+    kinds = F.col("secrets.kind")
+    counts = [(F.size("secrets") - F.size(F.array_remove(kinds, k))).cast("bigint").alias(f"n_{k}") for k in patterns]
     return found.select(
         "doc_id",
         *counts,
