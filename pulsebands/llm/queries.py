@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pulsebands.llm.compression_rules import quality_rules
 from pulsebands.llm.exact_dedup import DigestIndex
 from pulsebands.llm.line_dedup import drop_repeated_lines
+from pulsebands.llm.packing import pack, token_pieces
 from pulsebands.llm.secret_scan import KINDS, joined, scan_secrets
 from pulsebands.llm.simhash import near_duplicates
 from pulsebands.session import run_dir
@@ -51,3 +52,11 @@ def secrets(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(joined(F.col("secrets"), patterns), 256).alias("base_sha256"),
         joined(F.col("secrets"), KINDS).alias("spans"),
     )
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of each piece of each document in the training sequences."""
+    pieces = token_pieces(_table(spark, folder, "documents")).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pack(pieces).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"
+    )

@@ -13,7 +13,6 @@ table gives an empty result.
 
 from __future__ import annotations
 
-import base64
 import os
 import re
 
@@ -22,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsebands.llm.row_batches import map_rows
+from pulsebands.llm.vocabulary import load_vocabulary, read_ranks
 
 KINDS = ("assign", "access", "hex", "random")
 
@@ -50,19 +50,9 @@ KNOWN = re.compile(
     re.IGNORECASE,
 )
 
-# How this family of byte-pair vocabularies splits a text before merging.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 SPAN_TYPE = "array<struct<kind:string,start:bigint,end:bigint>>"
 
 
-def vocabulary(ranks: bytes) -> tiktoken.Encoding:
-    """The vocabulary of a file of lines "base64 token, rank"."""
-    pairs = (line.split() for line in ranks.splitlines() if line)
-    merges = {base64.b64decode(token): int(rank) for token, rank in pairs}
-    return tiktoken.Encoding("secret-scan", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
-
-
 def pattern_spans(text: str) -> list[tuple[int, int, str]]:
     """The spans of the fixed patterns, leftmost and without overlap for each kind."""
     found = []
@@ -102,11 +92,9 @@ def find_secrets(text: str | None, words: tiktoken.Encoding) -> tuple[list[dict]
 
 
 def _setup(spark: SparkSession, vocabulary_path: str | None):
-    """The vocabulary file has a fixed size; the driver reads it and sends it along."""
     path = vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    with open(path, "rb") as file:
-        ranks = spark.sparkContext.broadcast(file.read())
-    return lambda: (vocabulary(ranks.value),)
+    ranks = read_ranks(spark, path)
+    return lambda: (load_vocabulary(ranks.value),)
 
 
 def scan_secrets(documents: DataFrame, vocabulary_path: str | None = None) -> DataFrame:
