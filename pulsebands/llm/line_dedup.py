@@ -160,11 +160,14 @@ def drop_repeated_lines(
         .groupBy(F.col("doc_id").alias("in_doc"), F.col("text_hash").alias("in_text"))
         .agg(F.sort_array(F.collect_set("pos")).alias("dropped_lines"))
     )
+    added = ("text", "n_lines", "n_dropped")
+    others = [c for c in documents.columns if c not in ("doc_id", *added)]
+    # The other columns travel as one, so that their names cannot clash with those used here.
+    held = documents.select("doc_id", "text", F.struct(F.lit(0), *[F.col(f"`{c}`") for c in others]).alias("others"))
     same = F.col("doc_id").eqNullSafe(F.col("in_doc")) & (text_hash(F.col("text")) == F.col("in_text"))
-    out = documents.select(*[F.col(f"`{c}`") for c in documents.columns]).join(dropped, same, "left")
-    others = [F.col(f"`{c}`") for c in documents.columns if c not in ("text", "n_lines", "n_dropped")]
-    return out.select(
-        *others,
+    return held.join(dropped, same, "left").select(
+        "doc_id",
+        *[F.col("others")[c].alias(c) for c in others],
         F.when(F.col("dropped_lines").isNull(), F.coalesce("text", F.lit("")))
         .otherwise(_without_lines(F.col("text"), F.col("dropped_lines")))
         .alias("text"),
