@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pulsebands.llm.compression_rules import quality_rules
 from pulsebands.llm.exact_dedup import DigestIndex
 from pulsebands.llm.line_dedup import drop_repeated_lines
+from pulsebands.llm.main_text import extract_main_text
 from pulsebands.llm.packing import pack, token_pieces
 from pulsebands.llm.secret_scan import KINDS, joined, scan_secrets
 from pulsebands.llm.simhash import near_duplicates
@@ -60,3 +61,9 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     return pack(pieces).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"
     )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    pages = extract_main_text(_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.char_length("text").cast("bigint").alias("n_chars"))
