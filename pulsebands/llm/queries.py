@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pulsebands.llm.compression_rules import quality_rules
 from pulsebands.llm.exact_dedup import DigestIndex
+from pulsebands.llm.language_id import identify_languages
 from pulsebands.llm.line_dedup import drop_repeated_lines
 from pulsebands.llm.main_text import extract_main_text
 from pulsebands.llm.packing import pack, token_pieces
@@ -67,3 +68,9 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of each web page."""
     pages = extract_main_text(_table(spark, folder, "pages").select("page_id", "url", "html"))
     return pages.select("page_id", "url", "text", F.char_length("text").cast("bigint").alias("n_chars"))
+
+
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each web page; the text model learns from the labelled documents."""
+    pages = _table(spark, folder, "pages").select("page_id", "url", "html")
+    return identify_languages(pages, _table(spark, folder, "documents").select("text", "lang"))
