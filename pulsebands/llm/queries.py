@@ -10,6 +10,7 @@ from pulsebands.llm.exact_dedup import DigestIndex
 from pulsebands.llm.language_id import identify_languages
 from pulsebands.llm.line_dedup import drop_repeated_lines
 from pulsebands.llm.main_text import extract_main_text
+from pulsebands.llm.merge_dropout import decode, encode_with_dropout
 from pulsebands.llm.packing import pack, token_pieces
 from pulsebands.llm.secret_scan import KINDS, joined, scan_secrets
 from pulsebands.llm.simhash import near_duplicates
@@ -74,3 +75,17 @@ def page_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of each web page; the text model learns from the labelled documents."""
     pages = _table(spark, folder, "pages").select("page_id", "url", "html")
     return identify_languages(pages, _table(spark, folder, "documents").select("text", "lang"))
+
+
+def piece_encoding(spark: SparkSession, folder: str) -> DataFrame:
+    """The piece ids of each document under merge-dropout, and whether they decode to its text."""
+    text = F.coalesce("text", F.lit(""))
+    documents = _table(spark, folder, "documents").select("doc_id", "text", F.xxhash64(text).alias("before"))
+    encoded = encode_with_dropout(documents)
+    decoded = decode(encoded.select("doc_id", "before", F.col("ids").alias("piece_ids"), "ids"))
+    return decoded.select(
+        "doc_id",
+        (F.octet_length("piece_ids") / 4).cast("bigint").alias("n_pieces"),
+        "piece_ids",
+        (F.xxhash64("text") == F.col("before")).alias("lossless"),
+    )
