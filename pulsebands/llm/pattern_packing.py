@@ -14,20 +14,25 @@ import numpy as np
 Packed = list[tuple[tuple[int, ...], int]]
 
 
-def length_patterns(size: int, grid: int = 32) -> np.ndarray:
-    """Patterns of two to four lengths that fill a sequence exactly, one per row, padded with zeros.
+def length_patterns(counts: np.ndarray, size: int, most: int = 10, draws: int = 30_000) -> np.ndarray:
+    """Patterns of up to ``most`` lengths that fill a sequence exactly, one per row, padded with zeros.
 
-    All pairs are listed. In patterns of three and four, all lengths but the
-    two longest are multiples of ``size / grid``; every length occurs in many.
+    Lengths are drawn as often as they occur in ``counts``, among those that
+    still fit, and a pattern is closed by a length that fills it. The seed is
+    fixed: the same histogram has the same patterns.
     """
-    step = max(1, size // grid)
-    rows = [np.array([(size - a, a, 0, 0) for a in range(1, size // 2 + 1)]).reshape(-1, 4)]
-    small = [(a, 0) for a in range(step, size // 3 + 1, step)]
-    small += [(a, b) for a in range(step, size // 4 + 1, step) for b in range(step, a + 1, step)]
-    for a, b in small:
-        second = np.arange(a, (size - a - b) // 2 + 1)
-        rows.append(np.stack([size - a - b - second, second, np.full_like(second, a), np.full_like(second, b)], 1))
-    return np.concatenate(rows)
+    rng = np.random.default_rng(0)
+    up_to = np.cumsum(counts).astype(float)  # pieces of at most each length
+    free = np.full(draws, size)
+    columns = []
+    for k in range(most):
+        drawn = np.searchsorted(up_to, rng.random(draws) * up_to[free], side="right")
+        closing = (counts[free] > 0) & ((rng.random(draws) < 0.2) | (k == most - 1))
+        drawn = np.where(closing, free, np.where(up_to[free] > 0, np.minimum(drawn, free), 0))
+        free = free - drawn
+        columns.append(drawn)
+    full = np.stack(columns, 1)[free == 0]
+    return np.unique(np.sort(full, 1)[:, ::-1], axis=0)
 
 
 def fit_repeats(patterns: np.ndarray, counts: np.ndarray, rounds: int = 300) -> np.ndarray:
@@ -77,8 +82,7 @@ def pack_lengths(counts: np.ndarray, size: int) -> Packed:
     left = np.array(counts, np.int64)
     packed: Packed = [((size,), int(left[size]))] if left[size] else []
     left[size] = 0
-    patterns = length_patterns(size)
-    patterns = patterns[((left[patterns] > 0) | (patterns == 0)).all(1)]
+    patterns = length_patterns(left, size)
     if len(patterns):
         repeats = fit_repeats(patterns, left)
         for k in np.argsort(-repeats, kind="stable"):

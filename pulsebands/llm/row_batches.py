@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -34,11 +35,13 @@ def map_rows(
         extra = setup()
         for batch in batches:
             for start in range(0, batch.num_rows, SLICE_ROWS):
-                part = batch.slice(start, SLICE_ROWS)
-                rows = [function(*row, *extra) for row in zip(*(part.column(c).to_pylist() for c in inputs))]
-                arrays = [part.column(f.name) for f in passed]
-                arrays += [pa.array(values, field.type) for values, field in zip(zip(*rows), types)]
-                yield pa.RecordBatch.from_arrays(arrays, [f.name for f in passed] + new.names)
-
-    columns = [f"`{f.name}`" for f in passed] + [f"`{c}`" for c in inputs]
-    return df.select(*columns).mapInArrow(run, T.StructType(passed + new.fields))
+                columns = batch.slice(start, SLICE_ROWS).columns
+                rows = [function(*row, *extra) for row in zip(*(c.to_pylist() for c in columns[len(passed) :]))]
+                arrays = columns[: len(passed)] + [pa.array(values, field.type) for values, field in zip(zip(*rows), types)]
+                yield pa.RecordBatch.from_arrays(arrays, sent.names)
+
+    # Columns are sent under numbers, as some names cannot be; they get theirs back afterwards.
+    sent = T.StructType([T.StructField(f"c{k}", f.dataType, f.nullable) for k, f in enumerate(passed + new.fields)])
+    columns = [F.col(f"`{f.name}`").alias(f"c{k}") for k, f in enumerate(passed)]
+    columns += [F.col(f"`{c}`").alias(f"i{k}") for k, c in enumerate(inputs)]
+    return df.select(*columns).mapInArrow(run, sent).toDF(*[f.name for f in passed], *new.names)
