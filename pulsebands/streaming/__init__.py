@@ -1,7 +1,7 @@
 """Incremental and streaming upkeep of the typed readings and the monthly exceedance table."""
 
 from pulsebands.streaming.readings import (
-    BucketedTables,
+    MonthlyFiles,
     incremental_observation_merge,
     ingest_reading_stream,
     merge_reading_batch,
@@ -9,7 +9,7 @@ from pulsebands.streaming.readings import (
 )
 
 __all__ = [
-    "BucketedTables",
+    "MonthlyFiles",
     "incremental_observation_merge",
     "ingest_reading_stream",
     "merge_reading_batch",

@@ -2,19 +2,19 @@
 
 Late lines are never dropped: a reading may arrive hundreds of days after its
 date, and a repeated line with a lower line number may arrive after the one
-already kept. So the kept table cannot be append-only. It is held as hash
-buckets, copy-on-write: a batch rewrites only the buckets its lines fall in,
-into a new folder, and then commits a small manifest (bucket -> folder) under
-the batch id. Readers see only committed manifests, so a stop at any point
-leaves the last committed state intact; a replayed batch finds its manifest
-and does nothing. With a table format that supports MERGE, the same steps
-are one MERGE per batch.
-
-Buckets hash (patient, code): every dedup key and every (patient, marker,
-month) group falls in one bucket, so a batch's buckets can be re-derived
-exactly from their own rows. A patient's codes spread over buckets, so a
-patient holding a tenth of all readings does not make one bucket a tenth of
-the table.
+already kept. So the kept table cannot be append-only. It is held by reading
+month, copy-on-write: a batch rewrites only the months its lines fall in,
+into a new folder, and then commits a small manifest (month -> folder).
+Readers see only committed manifests, so a stop at any point leaves the last
+committed state intact. With a table format that supports MERGE, the same
+steps are one MERGE per batch.
+
+Merging lines that the table already has changes nothing. A batch is therefore
+skipped only if a batch with exactly the same lines was committed before,
+whatever its position among the cut points or its number in a stream.
+
+All rows of a dedup key share their date, so each month can be merged from its
+own rows.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +35,6 @@ from pulsebands.operators import ingest as I
 from pulsebands.operators import scoring as S
 from pulsebands.sources.extracts import extract_schema
 
-DEFAULT_BUCKETS = 64
 READINGS, MONTHLY = "readings", "monthly"
 
 READING_COLUMNS = (
@@ -45,101 +44,110 @@ READING_COLUMNS = (
 MONTHLY_COLUMNS = ("patient_id", "loinc_code", "score_month", "mean_x_month", "mean_i_month", "reading_count")
 
 
-def bucket_of(buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(F.col("patient_id"), F.col("loinc_code")), F.lit(buckets)).cast("int")
-
+MONTH = "_month"
+NO_MONTH = "none"
 
 MANIFEST_SCHEMA = T.StructType(
     [
         T.StructField("table", T.StringType()),
-        T.StructField("bucket", T.IntegerType()),
+        T.StructField("month", T.StringType()),
         T.StructField("folder", T.StringType()),
-        T.StructField("batch", T.LongType()),
+        T.StructField("content", T.StringType()),
+        T.StructField("commit", T.LongType()),
         T.StructField("attempt", T.StringType()),
     ]
 )
 
 
-class BucketedTables:
-    """Named tables kept as copy-on-write hash buckets with one commit manifest per batch.
+def reading_month() -> F.Column:
+    return F.coalesce(F.date_format("observation_date", "yyyy-MM"), F.lit(NO_MONTH))
+
+
+def month_after(month: str, step: int = 1) -> str:
+    """The month ``step`` months after ``month``; readings without a date stay on their own."""
+    if month == NO_MONTH:
+        return month
+    year, index = divmod(int(month[:4]) * 12 + int(month[5:]) - 1 + step, 12)
+    return f"{year:04d}-{index + 1:02d}"
 
-    Under ``path``: ``data/<table>/<batch>-<attempt>/_bucket=<b>/`` hold rows;
-    ``commits/batch=<n>/attempt=<id>/`` holds batch n's manifest, one row per
-    (table, bucket) naming the folder that holds it (or none when empty).
-    A manifest is written after its data, by Spark's job commit, so a batch
-    counts as committed only once both are complete. Only manifests (a row
-    per bucket) pass through the driver.
+
+class MonthlyFiles:
+    """Named tables kept by month, copy-on-write, with one manifest per committed batch.
+
+    Under ``path``: ``data/<table>/<attempt>/_month=<m>/`` hold rows;
+    ``commits/commit=<n>/attempt=<id>/`` holds the manifest after the n-th batch,
+    one row per (table, month) naming the folder that holds it (or none when
+    empty). A manifest is written after its data, by Spark's job commit, so a
+    batch counts as committed only once both are complete. Only manifests (a
+    row per month) pass through the driver.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schemas: dict[str, T.StructType], buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, path: str, schemas: dict[str, T.StructType]):
         self.spark = spark
         self.path = path
         self.schemas = schemas
-        self.buckets = buckets
 
     # -- manifests ------------------------------------------------------------
 
     def _manifests(self) -> DataFrame:
-        commits = os.path.join(self.path, "commits")
         try:
-            return self.spark.read.schema(MANIFEST_SCHEMA).json(commits)
-        except AnalysisException:
+            return self.spark.read.schema(MANIFEST_SCHEMA).json(os.path.join(self.path, "commits"))
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], MANIFEST_SCHEMA)
 
-    def committed(self, batch: int) -> bool:
-        return bool(self._manifests().filter(F.col("batch") == batch).limit(1).collect())
+    def committed(self, content: str) -> bool:
+        return not self._manifests().filter(F.col("content") == content).isEmpty()
 
-    def last_batch(self) -> int | None:
-        row = self._manifests().agg(F.max("batch").alias("b")).first()
-        return None if row is None or row["b"] is None else int(row["b"])
+    def last_commit(self) -> int:
+        return self._manifests().agg(F.coalesce(F.max("commit"), F.lit(-1))).first()[0]
 
-    def manifest(self, batch: int | None = None) -> dict[str, dict[str, str | None]]:
-        batch = self.last_batch() if batch is None else batch
+    def manifest(self) -> dict[str, dict[str, str | None]]:
+        """The folder of each month of each table after the last commit."""
         out: dict[str, dict[str, str | None]] = {name: {} for name in self.schemas}
-        if batch is None:
-            return out
-        for r in self._manifests().filter(F.col("batch") == batch).collect():
-            out.setdefault(r["table"], {})[str(r["bucket"])] = r["folder"]
+        for r in self._manifests().filter((F.col("commit") == self.last_commit()) & F.col("month").isNotNull()).collect():
+            out[r["table"]][r["month"]] = r["folder"]
         return out
 
-    def _write_manifest(self, batch: int, manifest: dict[str, dict[str, str | None]]) -> None:
-        rows = [(name, int(b), folder) for name, entries in manifest.items() for b, folder in entries.items()]
-        # A marker row keeps even an empty manifest visible as committed.
-        rows.append(("", -1, None))
-        folder = os.path.join(self.path, "commits", f"batch={batch}", f"attempt={uuid.uuid4().hex[:12]}")
-        schema = "table string, bucket int, folder string"
-        self.spark.createDataFrame(rows, schema).coalesce(1).write.json(folder)
+    def commit(self, content: str, changes: dict[str, dict[str, str | None]]) -> None:
+        manifest = self.manifest()
+        for name, entries in changes.items():
+            manifest[name].update(entries)
+        rows = [(name, month, folder, content) for name, entries in manifest.items() for month, folder in entries.items()]
+        # A row without month keeps even an empty manifest visible as committed.
+        rows.append(("", None, None, content))
+        folder = os.path.join(self.path, "commits", f"commit={self.last_commit() + 1}", f"attempt={uuid.uuid4().hex[:12]}")
+        self.spark.createDataFrame(rows, "table string, month string, folder string, content string").write.json(folder)
 
     # -- rows -----------------------------------------------------------------
 
-    def read(self, name: str, buckets: Sequence[int] | None = None, batch: int | None = None) -> DataFrame:
-        """The committed rows of one table, optionally only some buckets."""
-        entries = self.manifest(batch)[name]
-        wanted = entries if buckets is None else {str(b): entries.get(str(b)) for b in buckets}
-        paths = sorted(p for p in wanted.values() if p)
-        schema = self.schemas[name]
+    def read_folders(self, name: str, folders: Iterable[str | None]) -> DataFrame:
+        schema, paths = self.schemas[name], sorted(p for p in folders if p)
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def write_version(self, name: str, batch: int, rows: DataFrame, buckets: Sequence[int]) -> dict[str, str | None]:
-        """Write the new rows of the given buckets to a fresh folder; return bucket -> folder (None if empty)."""
-        folder = os.path.join(self.path, "data", name, f"{batch:012d}-{uuid.uuid4().hex[:8]}")
-        rows.withColumn("_bucket", bucket_of(self.buckets)).write.partitionBy("_bucket").parquet(folder)
-        written_schema = T.StructType([*self.schemas[name].fields, T.StructField("_bucket", T.IntegerType())])
-        present = {r[0] for r in self.spark.read.schema(written_schema).parquet(folder).select("_bucket").distinct().collect()}
-        return {str(b): (os.path.join(folder, f"_bucket={b}") if b in present else None) for b in buckets}
+    def read(self, name: str, months: Iterable[str] | None = None) -> DataFrame:
+        """The committed rows of one table, optionally only those of some months."""
+        entries = self.manifest()[name]
+        return self.read_folders(name, [entries.get(m) for m in (entries if months is None else months)])
 
-    def commit(self, batch: int, changes: dict[str, dict[str, str | None]]) -> None:
-        manifest = self.manifest()
-        for name, entries in changes.items():
-            manifest.setdefault(name, {}).update(entries)
-        self._write_manifest(batch, manifest)
+    def write_version(self, name: str, rows: DataFrame, month: F.Column, months: Iterable[str]) -> dict[str, str | None]:
+        """Write the new rows of the given months to a fresh folder; return month -> folder (None if empty)."""
+        folder = os.path.join(self.path, "data", name, uuid.uuid4().hex[:12])
+        # Rebalancing gives each month few files, and splits a month too large for one task.
+        rows.withColumn(MONTH, month).hint("rebalance", MONTH).write.partitionBy(MONTH).parquet(folder)
+        written = T.StructType([*self.schemas[name].fields, T.StructField(MONTH, T.StringType())])
+        present = {r[0] for r in self.spark.read.schema(written).parquet(folder).select(MONTH).distinct().collect()}
+        return {m: (os.path.join(folder, f"{MONTH}={m}") if m in present else None) for m in months}
 
 
-def touched_buckets(lines: DataFrame, buckets: int) -> list[int]:
-    """The buckets a batch falls in: at most ``buckets`` small integers."""
-    return sorted(r[0] for r in lines.select(bucket_of(buckets)).distinct().collect())
+def line_content(lines: DataFrame) -> str:
+    """What identifies a batch: its number of lines and an order-free checksum over all their fields."""
+    digest = F.xxhash64(*[F.col(f"`{c}`") for c in sorted(lines.columns)]).cast("decimal(20,0)")
+    n, total = lines.agg(F.count(F.lit(1)), F.coalesce(F.sum(digest), F.lit(0))).first()
+    return f"{n}:{total}"
 
 
 def _typed_lines(lines: DataFrame) -> DataFrame:
@@ -177,44 +185,38 @@ MONTHLY_SCHEMA = T.StructType(
 
 
 def merge_reading_batch(
-    tables: BucketedTables,
-    lines: DataFrame,
-    batch: int,
-    derive: Callable[[DataFrame], DataFrame] | None = None,
+    tables: MonthlyFiles, lines: DataFrame, derive: Callable[[DataFrame], DataFrame] | None = None
 ) -> bool:
-    """Merge one batch of raw reading lines; returns False when the batch was already committed.
+    """Merge one batch of raw reading lines; returns False when these very lines were merged before.
 
-    The kept rows of the touched buckets and the new typed lines go through
-    the same first-line-wins rule as a full load, so the result equals a full
-    reload whatever order lines arrive in. ``derive``, if given, rebuilds the
-    monthly table's rows for the touched buckets from their merged readings.
+    The kept rows of the months that the batch touches and its typed lines go
+    through the same first-line-wins rule as a full load, so the result equals
+    a full reload whatever order lines arrive in. ``derive``, if given, makes
+    the monthly table's rows from merged readings; it may move a reading to
+    the next day, so the months after the touched ones are rebuilt too.
     """
-    if tables.committed(batch):
+    content = line_content(lines)
+    if tables.committed(content):
         return False
     typed = _typed_lines(lines).select(*READING_SCHEMA.fieldNames())
-    buckets = touched_buckets(typed, tables.buckets)
-    if not buckets:
-        tables.commit(batch, {})
-        return True
-    kept = tables.read(READINGS, buckets)
-    merged = I.dedup_observations(kept.unionByName(typed))
-    changes = {READINGS: tables.write_version(READINGS, batch, merged, buckets)}
-    if derive is not None:
-        staged = _staged_read(tables, changes[READINGS])
-        changes[MONTHLY] = tables.write_version(MONTHLY, batch, derive(staged), buckets)
-    tables.commit(batch, changes)
+    months = sorted(r[0] for r in typed.select(reading_month()).distinct().collect())
+    changes: dict[str, dict[str, str | None]] = {}
+    if months:
+        merged = I.dedup_observations(tables.read(READINGS, months).unionByName(typed))
+        changes[READINGS] = tables.write_version(READINGS, merged, reading_month(), months)
+        if derive is not None:
+            rebuilt = sorted({*months, *map(month_after, months)} - {NO_MONTH})
+            current = tables.manifest()[READINGS] | changes[READINGS]
+            needed = {*rebuilt, *(month_after(m, -1) for m in rebuilt)}
+            rows = derive(tables.read_folders(READINGS, [current.get(m) for m in needed]))
+            rows = rows.filter(F.col("score_month").isin(rebuilt))
+            changes[MONTHLY] = tables.write_version(MONTHLY, rows, F.col("score_month"), rebuilt)
+    tables.commit(content, changes)
     return True
 
 
-def _staged_read(tables: BucketedTables, entries: dict[str, str | None]) -> DataFrame:
-    paths = sorted(p for p in entries.values() if p)
-    if not paths:
-        return tables.spark.createDataFrame([], READING_SCHEMA)
-    return tables.spark.read.schema(READING_SCHEMA).parquet(*paths)
-
-
-def readings_tables(spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS) -> BucketedTables:
-    return BucketedTables(spark, path, {READINGS: READING_SCHEMA, MONTHLY: MONTHLY_SCHEMA}, buckets)
+def readings_tables(spark: SparkSession, path: str) -> MonthlyFiles:
+    return MonthlyFiles(spark, path, {READINGS: READING_SCHEMA, MONTHLY: MONTHLY_SCHEMA})
 
 
 # -- batches cut by arrival time ------------------------------------------------------
@@ -240,16 +242,17 @@ def arrival_batches(lines: DataFrame, cut_points: Sequence[dt.datetime]) -> list
 
 
 def incremental_observation_merge(
-    spark: SparkSession, lines: DataFrame, table_path: str, cut_points: Sequence[dt.datetime], buckets: int = DEFAULT_BUCKETS
+    spark: SparkSession, lines: DataFrame, table_path: str, cut_points: Sequence[dt.datetime]
 ) -> DataFrame:
-    """Merge the reading lines batch by batch in arrival order; resume after the last committed batch.
+    """Merge the reading lines batch by batch in arrival order, past the batches already merged.
 
     Batch ``i`` holds the lines that arrived after cut point ``i - 1`` and up
-    to cut point ``i``. Returns the kept readings after the last batch.
+    to cut point ``i``. A later delivery, or one cut at other points, adds what
+    is new. Returns the kept readings after the last batch.
     """
-    tables = readings_tables(spark, table_path, buckets)
-    for i, batch in enumerate(arrival_batches(lines, cut_points)):
-        merge_reading_batch(tables, batch, i)
+    tables = readings_tables(spark, table_path)
+    for batch in arrival_batches(lines, cut_points):
+        merge_reading_batch(tables, batch)
     return tables.read(READINGS).select(*READING_COLUMNS)
 
 
@@ -276,18 +279,17 @@ def _run(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int],
 
 
 def ingest_reading_stream(
-    spark: SparkSession, landing: str, table_path: str, checkpoint: str, files_per_batch: int = 1,
-    buckets: int = DEFAULT_BUCKETS,
+    spark: SparkSession, landing: str, table_path: str, checkpoint: str, files_per_batch: int = 1
 ) -> DataFrame:
     """Keep the deduplicated typed readings table from extract files landing over time.
 
-    Each micro-batch is merged under its batch id; the stream's checkpoint
-    and the table's manifests make a restart resume without loss or
-    duplication. Runs until the files present have been consumed and
-    returns the kept readings.
+    The stream's checkpoint and the table's manifests make a restart resume
+    without loss or duplication, also under a new checkpoint: lines merged
+    before change nothing. Runs until the files present have been consumed
+    and returns the kept readings.
     """
-    tables = readings_tables(spark, table_path, buckets)
-    _run(_stream(spark, landing, files_per_batch), checkpoint, lambda df, batch: merge_reading_batch(tables, df, batch))
+    tables = readings_tables(spark, table_path)
+    _run(_stream(spark, landing, files_per_batch), checkpoint, lambda df, _: merge_reading_batch(tables, df))
     return tables.read(READINGS).select(*READING_COLUMNS)
 
 
@@ -317,22 +319,21 @@ def monthly_exceedance_stream(
     thresholds: DataFrame,
     cfg: C.RiskConfig = C.DEFAULT,
     files_per_batch: int = 1,
-    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Keep the monthly exceedance table up to date from reading files landing over time.
 
     Each micro-batch merges its lines into the kept readings and rebuilds the
-    monthly rows of the buckets it touched, so a line arriving long after its
+    monthly rows of the months it touched, so a line arriving long after its
     date updates its month, and a repeated line is resolved as in a full load.
     Patients, encounters, cohort and thresholds are batch tables.
     """
-    tables = readings_tables(spark, state_path, buckets)
+    tables = readings_tables(spark, state_path)
 
     def derive(kept: DataFrame) -> DataFrame:
         return monthly_rows(kept, patients, encounters, cohort, thresholds, cfg)
 
     _run(
         _stream(spark, landing, files_per_batch), checkpoint,
-        lambda df, batch: merge_reading_batch(tables, df, batch, derive),
+        lambda df, _: merge_reading_batch(tables, df, derive),
     )
     return tables.read(MONTHLY).select(*MONTHLY_COLUMNS)

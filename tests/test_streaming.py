@@ -32,22 +32,46 @@ def test_incremental_merge_resumes_and_ignores_replays(spark, small_folder):
     cuts = [dt.datetime(2020, 1, 1), dt.datetime(2025, 6, 1)]
     path = tempfile.mkdtemp(prefix="merge-")
     batches = RD.arrival_batches(lines, cuts)
-    tables = RD.readings_tables(spark, path, buckets=8)
-    assert RD.merge_reading_batch(tables, batches[0], 0)
+    tables = RD.readings_tables(spark, path)
+    assert RD.merge_reading_batch(tables, batches[0])
     # A stop after the first batch: the rerun resumes and replays nothing twice.
-    out = RD.incremental_observation_merge(spark, lines, path, cuts, buckets=8)
-    assert not RD.merge_reading_batch(tables, batches[1], 1)
+    out = RD.incremental_observation_merge(spark, lines, path, cuts)
+    assert not RD.merge_reading_batch(tables, batches[1])
     assert rows_of_spark(out, COLUMNS) == _full(lines)
 
 
+def test_later_deliveries_and_other_cut_points_equal_a_full_reload(spark, small_folder):
+    lines = _lines(spark, small_folder)
+    path = tempfile.mkdtemp(prefix="merge-deliveries-")
+    cut = dt.datetime(2023, 1, 1)
+    # The first delivery ends before the cut point, so its open-ended batch is empty.
+    RD.incremental_observation_merge(spark, lines.filter(F.col("extracted_at") < dt.datetime(2021, 1, 1)), path, [cut])
+    second = RD.incremental_observation_merge(spark, lines.filter(F.col("line_no") % 3 != 0), path, [cut])
+    assert rows_of_spark(second, COLUMNS) != _full(lines)
+    third = RD.incremental_observation_merge(spark, lines, path, [cut, dt.datetime(2025, 1, 1)])
+    assert rows_of_spark(third, COLUMNS) == _full(lines)
+
+
+def test_a_batch_rewrites_only_the_months_it_touches(spark, small_folder):
+    lines = _lines(spark, small_folder)
+    tables = RD.readings_tables(spark, tempfile.mkdtemp(prefix="merge-months-"))
+    RD.merge_reading_batch(tables, lines)
+    before = tables.manifest()[RD.READINGS]
+    # Made-up lines: one reading sent again under a new date and line number.
+    one = lines.limit(1).withColumn("DATE", F.lit("2024-02-29T00:00:00Z")).withColumn("line_no", F.lit(10**9))
+    RD.merge_reading_batch(tables, one)
+    after = tables.manifest()[RD.READINGS]
+    assert {m for m in after if after[m] != before.get(m)} == {"2024-02"}
+
+
 def test_lower_line_arriving_later_wins(spark, small_folder):
     lines = _lines(spark, small_folder).filter(F.col("CODE") == "8480-6").limit(50)
     # Made-up copies: each line re-sent with a higher line number, arriving first.
     early = lines.withColumn("line_no", F.col("line_no") + 10_000_000)
     path = tempfile.mkdtemp(prefix="merge-late-")
-    tables = RD.readings_tables(spark, path, buckets=4)
-    RD.merge_reading_batch(tables, early, 0)
-    RD.merge_reading_batch(tables, lines, 1)
+    tables = RD.readings_tables(spark, path)
+    RD.merge_reading_batch(tables, early)
+    RD.merge_reading_batch(tables, lines)
     kept = {r["observation_id"] for r in tables.read(RD.READINGS).collect()}
     assert kept == {r["line_no"] for r in lines.collect()}
 
@@ -62,11 +86,23 @@ def test_stream_restarts_without_loss_or_duplication(spark, small_folder):
     table, checkpoint = os.path.join(base, "table"), os.path.join(base, "checkpoint")
     for i, cond in enumerate(bins[:2]):
         lines.filter(cond).coalesce(1).write.parquet(os.path.join(landing, f"arrival-{i}"))
-    RD.ingest_reading_stream(spark, os.path.join(landing, "*"), table, checkpoint, buckets=8)
+    RD.ingest_reading_stream(spark, os.path.join(landing, "*"), table, checkpoint)
     # The stream stops; more deliveries land; the restarted stream picks up only those.
     for i, cond in enumerate(bins[2:], start=2):
         lines.filter(cond).coalesce(1).write.parquet(os.path.join(landing, f"arrival-{i}"))
-    out = RD.ingest_reading_stream(spark, os.path.join(landing, "*"), table, checkpoint, buckets=8)
+    out = RD.ingest_reading_stream(spark, os.path.join(landing, "*"), table, checkpoint)
+    assert rows_of_spark(out, COLUMNS) == _full(lines)
+
+
+def test_a_new_checkpoint_loses_nothing(spark, small_folder):
+    lines = _lines(spark, small_folder)
+    base = tempfile.mkdtemp(prefix="stream-checkpoint-")
+    landing, table = os.path.join(base, "landing"), os.path.join(base, "table")
+    cut = dt.datetime(2024, 1, 1)
+    at = F.col("extracted_at")
+    for k, part in enumerate((lines.filter(at < cut), lines.filter(at.isNull() | (at >= cut)))):
+        part.write.parquet(os.path.join(landing, f"arrival-{k}"))
+        out = RD.ingest_reading_stream(spark, os.path.join(landing, "*"), table, os.path.join(base, f"checkpoint-{k}"), 50)
     assert rows_of_spark(out, COLUMNS) == _full(lines)
 
 
@@ -83,8 +119,8 @@ def test_monthly_stream_equals_batch_months(spark, small_folder):
     state, checkpoint = os.path.join(base, "state"), os.path.join(base, "checkpoint")
     # Lines arriving after the cut land only after the first run; many of them belong to months already reported.
     lines.filter(at < cut).coalesce(1).write.parquet(os.path.join(landing, "arrival-0"))
-    RD.monthly_exceedance_stream(spark, os.path.join(landing, "*"), state, checkpoint, *args, buckets=8)
+    RD.monthly_exceedance_stream(spark, os.path.join(landing, "*"), state, checkpoint, *args)
     lines.filter(at.isNull() | (at >= cut)).coalesce(1).write.parquet(os.path.join(landing, "arrival-1"))
-    out = RD.monthly_exceedance_stream(spark, os.path.join(landing, "*"), state, checkpoint, *args, buckets=8)
+    out = RD.monthly_exceedance_stream(spark, os.path.join(landing, "*"), state, checkpoint, *args)
     cols = list(RD.MONTHLY_COLUMNS)
     assert rows_of_spark(out, cols) == rows_of_spark(p.monthly_exceedance.select(*cols), cols)
