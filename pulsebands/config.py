@@ -141,8 +141,8 @@ class ExportConfig:
     """FHIR export settings.
 
     Bundle id and time are inputs, so a rerun on the same data writes the
-    same files. ``parts`` is the number of bundles; raise it to keep each
-    bundle small on large rosters.
+    same lines. ``parts`` is the number of folders the export is split into;
+    each holds Bundles of at most ``patients_per_bundle`` patients.
     """
 
     base_url: str = "https://pulsebands.example/fhir/"
@@ -151,6 +151,7 @@ class ExportConfig:
     # Date written as the risk assessment's occurrence.
     assessment_date: dt.date = dt.date(2026, 4, 6)
     parts: int = 3
+    patients_per_bundle: int = 100
     bp_panel_limit: int = 50
     observation_limit: int = 50
     medication_limit: int = 10

@@ -81,14 +81,14 @@ def drop_inverted_intervals(medications: DataFrame) -> DataFrame:
 def repair_prebirth_dates(observations: DataFrame, patients: DataFrame) -> DataFrame:
     """Move a reading dated exactly one day before birth to the birth date.
 
-    The inner join with the patients' birth dates also removes orphan
-    readings, so the readings cross the network once for both rules.
+    The join is on patient and day, so the readings of a patient who has very
+    many of them stay spread over the tasks.
     """
-    births = patients.select("patient_id", F.col("birthdate").alias("_birth"))
-    joined = observations.join(births, "patient_id", "inner")
-    day_before = F.date_add(F.col("observation_date"), 1) == F.col("_birth")
-    repaired = F.when(F.coalesce(day_before, F.lit(False)), F.col("_birth")).otherwise(F.col("observation_date"))
-    return joined.withColumn("observation_date", repaired).drop("_birth")
+    births = patients.filter(F.col("birthdate").isNotNull()).select(
+        "patient_id", F.date_sub("birthdate", 1).alias("observation_date"), F.col("birthdate").alias("_birth")
+    )
+    joined = observations.join(births, ["patient_id", "observation_date"], "left")
+    return joined.withColumn("observation_date", F.coalesce("_birth", "observation_date")).drop("_birth")
 
 
 def blank_columns_to_null(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -157,8 +157,19 @@ def first_observation_dates(observations: DataFrame) -> DataFrame:
     return observations.groupBy("patient_id").agg(F.min("observation_date").alias("observation_window_start"))
 
 
-def first_observation_date(patients: DataFrame, observations: DataFrame) -> DataFrame:
-    return patients.join(first_observation_dates(observations), "patient_id", "left")
+def first_reading_dates(typed: DataFrame, patients: DataFrame) -> DataFrame:
+    """The same from typed readings before deduplication and date repair.
+
+    Neither step changes a patient's earliest date, but for one that lies on
+    the day before birth: that one is repaired here.
+    """
+    return repair_prebirth_dates(
+        typed.groupBy("patient_id").agg(F.min("observation_date").alias("observation_date")), patients
+    ).withColumnRenamed("observation_date", "observation_window_start")
+
+
+def first_observation_date(patients: DataFrame, first_dates: DataFrame) -> DataFrame:
+    return patients.join(first_dates.select("patient_id", "observation_window_start"), "patient_id", "left")
 
 
 def plausibility_rules(observations: DataFrame) -> DataFrame:
@@ -214,14 +225,16 @@ MEDICATION_COLUMNS = (
 )
 
 
-def clean_encounters(encounters: DataFrame, patients: DataFrame) -> DataFrame:
-    kept = drop_orphans(encounters, patients)
+def clean_encounters(encounters: DataFrame, patients: DataFrame | None) -> DataFrame:
+    """Cleaned encounters; without ``patients``, orphans stay for a later join to remove."""
+    kept = encounters if patients is None else drop_orphans(encounters, patients)
     kept = blank_columns_to_null(kept, ["encounter_class", "reason_code", "reason_description"])
     return encounter_status_class(kept).select(*ENCOUNTER_COLUMNS)
 
 
-def clean_medications(medications: DataFrame, patients: DataFrame) -> DataFrame:
-    kept = drop_inverted_intervals(drop_orphans(medications, patients))
+def clean_medications(medications: DataFrame, patients: DataFrame | None) -> DataFrame:
+    """Cleaned medications; without ``patients``, orphans stay for a later join to remove."""
+    kept = drop_inverted_intervals(medications if patients is None else drop_orphans(medications, patients))
     kept = blank_columns_to_null(kept, ["reason_code", "reason_description"])
     return kept.withColumn("is_active", active_flag("stop_date")).select(*MEDICATION_COLUMNS)
 
@@ -236,10 +249,14 @@ def clean_conditions(enriched: DataFrame) -> DataFrame:
     return condition_category(enriched).select(*CONDITION_COLUMNS)
 
 
+def redated_observations(observations: DataFrame, patients: DataFrame) -> DataFrame:
+    """Readings with pre-birth dates repaired and blanks nulled; orphans stay for a later join to remove."""
+    return blank_columns_to_null(repair_prebirth_dates(observations, patients), ["units", "category"])
+
+
 def repaired_observations(observations: DataFrame, patients: DataFrame) -> DataFrame:
-    """Readings without orphans, with pre-birth dates repaired and blanks nulled."""
-    repaired = repair_prebirth_dates(observations, patients)
-    return blank_columns_to_null(repaired, ["units", "category"])
+    """The same without orphans."""
+    return drop_orphans(redated_observations(observations, patients), patients)
 
 
 def clean_observations(repaired: DataFrame) -> DataFrame:
@@ -256,8 +273,8 @@ def patient_demographics(patients: DataFrame, cfg: C.RiskConfig = C.DEFAULT) ->
     return patient_age_decile(patients, cfg).withColumn("is_synthetic", F.lit(1))
 
 
-def clean_patients(demographics: DataFrame, repaired_readings: DataFrame) -> DataFrame:
-    return first_observation_date(demographics, repaired_readings).select(*PATIENT_COLUMNS)
+def clean_patients(demographics: DataFrame, first_dates: DataFrame) -> DataFrame:
+    return first_observation_date(demographics, first_dates).select(*PATIENT_COLUMNS)
 
 
 def _stack(df: DataFrame, names: list[str]) -> DataFrame:

@@ -26,6 +26,8 @@ from pulsebands.functions import one_place, round_half_up
 from pulsebands.operators.bands import TIER_COLUMNS, data_tier_code, marker_tier
 
 EXACT = "decimal(38,10)"
+# A reading of this size or more is a typing error. It is no usable value, and leaves room in exact sums.
+LARGEST_READING = 1e12
 WORSENING, IMPROVING, STABLE = "WORSENING", "IMPROVING", "STABLE"
 UNSTABLE = "UNSTABLE"
 
@@ -68,7 +70,7 @@ def window_readings(observations: DataFrame, cfg: C.RiskConfig) -> DataFrame:
     """Usable readings of the five markers inside the window (filters reach the scan)."""
     return observations.filter(
         F.col("loinc_code").isin(*C.SCORED_MARKERS)
-        & F.col("value_numeric").isNotNull()
+        & (F.abs("value_numeric") < LARGEST_READING)
         & (F.col("value_excluded") == 0)
         & F.col("observation_date").between(F.lit(cfg.window_start), F.lit(cfg.window_end))
     ).select("observation_id", "patient_id", "encounter_id", "loinc_code", "value_numeric", "observation_date", "value_excluded")
@@ -222,7 +224,7 @@ def marker_aggregates(cmonths: DataFrame, cfg: C.RiskConfig = C.DEFAULT) -> Data
     di = F.col("data_tier") == C.DATA_INSUFFICIENT
     t = F.col("threshold_applied")
     mean_x = F.when(is_egfr, F.round(F.col("_sum_all").cast("double") / F.col("_n_all"), 4)).otherwise(F.col("_mean_x_months"))
-    di_mean_i = F.when(F.col("mean_x").isNotNull(), F.greatest(F.lit(0.0), (F.col("mean_x") - t) / t))
+    di_mean_i = F.when(F.col("mean_x").isNotNull() & t.isNotNull(), F.greatest(F.lit(0.0), (F.col("mean_x") - t) / t))
     mean_i = F.when(is_egfr, F.lit(None).cast("double")).when(di, di_mean_i).otherwise(F.col("_mean_i_months"))
     raw = F.when(
         ~is_egfr & ~di & (F.col("_n_i") >= 2), (F.col("_last_i") - F.col("_first_i")) / (F.col("_n_i") - 1)
@@ -261,10 +263,6 @@ def marker_aggregates(cmonths: DataFrame, cfg: C.RiskConfig = C.DEFAULT) -> Data
     )
 
 
-_TREND_RANK = {STABLE: 1, IMPROVING: 2, WORSENING: 3}
-
-
-
 def _trend_rank(c: Column) -> Column:
     return F.when(c == WORSENING, 3).when(c == IMPROVING, 2).when(c == STABLE, 1)
 

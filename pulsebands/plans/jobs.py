@@ -51,16 +51,21 @@ def ehr_ingest_clean(
 ) -> DataFrame:
     """Type, deduplicate and clean the five extracts and write the cleaned tables.
 
+    The deduplicated patients are written first; every other table starts from that file.
+
     Readings are sorted by code and date within each file so that Parquet
     row-group statistics let later window and code filters skip data. The
     quality report is computed from the written tables and written beside
     them. Returns the row count of each written table.
     """
     p = RiskPipeline.from_folder(spark, source, cfg, fmt)
+    write_table(p.ingested_patients, _path(out, "staging/patients"))
+    p.__dict__["ingested_patients"] = read_table(spark, _path(out, "staging/patients"))
     # The readings pass once through typing, dedup and repair; the cleaned
     # readings and every patient's first reading date both start from that file.
     write_table(p.repaired_observations, _path(out, "staging/repaired_observations"))
     p.__dict__["repaired_observations"] = read_table(spark, _path(out, "staging/repaired_observations"))
+    p.__dict__["first_reading_dates"] = CL.first_observation_dates(p.repaired_observations)
     for name, df in p.cleaned_tables().items():
         if name == "observations":
             df = df.sortWithinPartitions("loinc_code", "observation_date")
@@ -189,7 +194,7 @@ def drift_check_job(spark: SparkSession, source: str, out: str, fmt: str = "parq
     current = {"markers": two.marker_scores, "priority": two.priority_scores, "bands": two.patient_bands, "temporal": two.temporal_signals}
     write_table(G.drift_report(current, golden), _path(out, "drift_report"))
     report = read_table(spark, _path(out, "drift_report"))
-    failed = report.filter(F.col("result") != "PASS").select("layer", "metric").limit(20).collect()
+    failed = report.filter(F.col("result") != "PASS").select("layer", "metric").collect()
     if failed:
         raise DriftDetected("drift in " + ", ".join(f"{r['layer']}.{r['metric']}" for r in failed))
     return report
@@ -206,7 +211,7 @@ def fhir_export_job(
     cfg: C.RiskConfig = C.DEFAULT,
     export: C.ExportConfig = C.DEFAULT_EXPORT,
 ) -> DataFrame:
-    """Score, build every resource of every cohort patient, split into parts and write one Bundle per part.
+    """Score, build every resource of every cohort patient, split into parts and write each part as Bundles.
 
     Returns resource counts per part and type, read back from the written bundles.
     """
@@ -214,13 +219,13 @@ def fhir_export_job(
     p = scored_pipeline(spark, source, out, cfg)
     write_table(p.export_roster, _path(out, "export_roster"))
     roster = read_table(spark, _path(out, "export_roster"))
-    split = X.bundle_split(roster, export.parts)
+    places = X.bundle_places(roster, export.parts, export.patients_per_bundle)
     resources = X.fhir_resources(
         roster, p.conditions, p.observations, p.medications, p.encounters, p.thresholds, p.cohort_codes, export
     )
-    entries = X.bundle_entries(resources, split, export.base_url)
+    entries = X.bundle_entries(resources, places, export.base_url)
     bundles = _path(out, "bundles")
-    X.write_bundles(spark, entries, bundles, export.parts, export.bundle_id, export.bundle_time)
+    X.write_bundles(entries, bundles, export.bundle_id, export.bundle_time)
     return X.written_resource_counts(spark, bundles)
 
 

@@ -122,7 +122,11 @@ class RiskPipeline:
 
     @functools.cached_property
     def patients(self) -> DataFrame:
-        return CL.clean_patients(self.patient_demographics, self.repaired_observations)
+        return CL.clean_patients(self.patient_demographics, self.first_reading_dates)
+
+    @functools.cached_property
+    def first_reading_dates(self) -> DataFrame:
+        return CL.first_reading_dates(I.type_observations(self.raw("observations")), self.ingested_patients)
 
     @functools.cached_property
     def encounters(self) -> DataFrame:
@@ -146,6 +150,24 @@ class RiskPipeline:
     def medications(self) -> DataFrame:
         return CL.clean_medications(self.ingested_medications, self.ingested_patients)
 
+    # Fact tables for steps that first reduce them per patient and then join
+    # patients of their own, which removes orphans. Removing them row by row
+    # before would bring all rows of a patient into one task.
+
+    @functools.cached_property
+    def observations_with_orphans(self) -> DataFrame:
+        if "observations" in self.given:
+            return self.observations
+        return CL.clean_observations(CL.redated_observations(self.ingested_observations, self.ingested_patients))
+
+    @functools.cached_property
+    def encounters_with_orphans(self) -> DataFrame:
+        return self.encounters if "encounters" in self.given else CL.clean_encounters(self.ingested_encounters, None)
+
+    @functools.cached_property
+    def medications_with_orphans(self) -> DataFrame:
+        return self.medications if "medications" in self.given else CL.clean_medications(self.ingested_medications, None)
+
     def cleaned_tables(self) -> dict[str, DataFrame]:
         return {
             "patients": self.patients,
@@ -181,8 +203,8 @@ class RiskPipeline:
         if "observations" in self.given:
             return self.observations
         typed = S.window_candidates(I.type_observations(self.raw("observations")), self.cfg)
-        repaired = CL.repaired_observations(I.dedup_observations(typed), self.ingested_patients)
-        return CL.clean_observations(repaired)
+        redated = CL.redated_observations(I.dedup_observations(typed), self.ingested_patients)
+        return CL.clean_observations(redated)
 
     @functools.cached_property
     def scoring_window(self) -> DataFrame:
@@ -283,7 +305,8 @@ class RiskPipeline:
 
     def fhir_resources(self, export: C.ExportConfig = C.DEFAULT_EXPORT) -> DataFrame:
         return X.fhir_resources(
-            self.export_roster, self.conditions, self.observations, self.medications, self.encounters,
+            self.export_roster, self.conditions, self.observations_with_orphans, self.medications_with_orphans,
+            self.encounters_with_orphans,
             self.thresholds, self.cohort_codes, export,
         )
 

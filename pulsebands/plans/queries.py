@@ -466,28 +466,28 @@ def fhir_reference_range(spark: SparkSession, folder: str) -> DataFrame:
 
 def fhir_bp_panel(spark: SparkSession, folder: str) -> DataFrame:
     p = export_pipeline(spark, folder)
-    return X.fhir_bp_panel(p.export_roster, p.observations, p.thresholds).select(
+    return X.fhir_bp_panel(p.export_roster, p.observations_with_orphans, p.thresholds).select(
         "patient_id", "resource_id", "observation_date", "encounter_id", "systolic", "diastolic"
     )
 
 
 def fhir_observation(spark: SparkSession, folder: str) -> DataFrame:
     p = export_pipeline(spark, folder)
-    return X.fhir_observation(p.export_roster, p.observations, p.thresholds).select(
+    return X.fhir_observation(p.export_roster, p.observations_with_orphans, p.thresholds).select(
         "patient_id", "observation_id", "loinc_code", "observation_date", "value", "category", "unit"
     )
 
 
 def fhir_medication_request(spark: SparkSession, folder: str) -> DataFrame:
     p = export_pipeline(spark, folder)
-    return X.fhir_medication_request(p.export_roster, p.medications).select(
+    return X.fhir_medication_request(p.export_roster, p.medications_with_orphans).select(
         "patient_id", "medication_code", "start_date", "status", "intent"
     )
 
 
 def fhir_encounter(spark: SparkSession, folder: str) -> DataFrame:
     p = export_pipeline(spark, folder)
-    return X.fhir_encounter(p.export_roster, p.encounters).select(
+    return X.fhir_encounter(p.export_roster, p.encounters_with_orphans).select(
         "patient_id", "resource_id", "status", "class_code", "period_start", "period_end", "reason_code"
     )
 
@@ -499,14 +499,14 @@ def bundle_split(spark: SparkSession, folder: str) -> DataFrame:
 def fhir_bundle(spark: SparkSession, folder: str) -> DataFrame:
     """Bundle entries of the scored export: part, sort keys and the entry JSON."""
     p = export_pipeline(spark, folder)
-    split = X.bundle_split(p.export_roster, C.DEFAULT_EXPORT.parts)
-    return X.bundle_entries(p.fhir_resources(), split, C.DEFAULT_EXPORT.base_url)
+    places = X.bundle_places(p.export_roster, C.DEFAULT_EXPORT.parts)
+    return X.bundle_entries(p.fhir_resources(), places, C.DEFAULT_EXPORT.base_url)
 
 
 def fhir_resource_counts(spark: SparkSession, folder: str) -> DataFrame:
     p = export_pipeline(spark, folder)
-    split = X.bundle_split(p.export_roster, C.DEFAULT_EXPORT.parts)
-    return X.resource_counts(X.bundle_entries(p.fhir_resources(), split, C.DEFAULT_EXPORT.base_url))
+    places = X.bundle_places(p.export_roster, C.DEFAULT_EXPORT.parts)
+    return X.resource_counts(X.bundle_entries(p.fhir_resources(), places, C.DEFAULT_EXPORT.base_url))
 
 
 def most_coded_patients(spark: SparkSession, folder: str) -> DataFrame:
@@ -517,8 +517,8 @@ def most_coded_patients(spark: SparkSession, folder: str) -> DataFrame:
 def fhir_sample_bundle(spark: SparkSession, folder: str) -> DataFrame:
     """Entries of the unscored sample export, all in one part."""
     resources = pipeline(spark, folder).sample_resources()
-    split = resources.select("patient_id").distinct().withColumn("part", F.lit(1))
-    return X.bundle_entries(resources, split, C.DEFAULT_SAMPLE.base_url)
+    places = resources.select("patient_id", F.lit(1).alias("part"), F.lit(0).alias("bundle")).distinct()
+    return X.bundle_entries(resources, places, C.DEFAULT_SAMPLE.base_url)
 
 
 # -- whole jobs ---------------------------------------------------------------

@@ -48,22 +48,24 @@ def extract_schema(name: str) -> T.StructType:
 def _select_fields(df: DataFrame, name: str) -> DataFrame:
     schema = extract_schema(name)
     present = set(df.columns)
+    if missing := [c for c in EXTRACT_COLUMNS[name] if c not in present]:
+        raise ValueError(f"{name} lacks the columns {', '.join(missing)}")
+    if name in _WITH_LINE_NO and "line_no" not in present and len(df.inputFiles()) > 1:
+        raise ValueError(f"{name} has several files and no line_no, so the order of its lines is unknown")
     cols = []
     for field in schema.fields:
         if field.name in present:
             cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
         elif field.name == "line_no":
-            # A delivery without line numbers: number lines by file position.
+            # A single file without line numbers: number lines by position.
             cols.append(F.monotonically_increasing_id().alias("line_no"))
-        elif isinstance(field.dataType, T.StringType):
-            cols.append(F.lit("").alias(field.name))
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
     return df.select(cols)
 
 
 def read_extract(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one raw extract by name.
+    """Read one raw extract by name; a missing column is an error.
 
     Parquet extracts are projected to the named fields (only these reach the
     scan). CSV extracts are read with a header and every column as text.

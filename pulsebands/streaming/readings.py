@@ -302,8 +302,7 @@ def monthly_rows(
     cfg: C.RiskConfig = C.DEFAULT,
 ) -> DataFrame:
     """Monthly exceedance rows from kept (typed, deduplicated) readings: the batch rules, row for row."""
-    repaired = CL.repaired_observations(readings, patients)
-    cleaned = CL.clean_observations(repaired)
+    cleaned = CL.clean_observations(CL.redated_observations(readings, patients))
     flagged = S.acute_encounter_flag(S.window_readings(cleaned, cfg), encounters, cfg)
     return S.monthly_exceedance(S.cohort_months(S.month_rollup(flagged), cohort, thresholds))
 

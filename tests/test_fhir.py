@@ -26,7 +26,16 @@ def roster_of(spark, n):
     return spark.range(n).select(F.format_string("P%04d", "id").alias("patient_id"))
 
 
+def _bundle_lines(out: str, part: int) -> list[str]:
+    lines = []
+    for path in glob.glob(os.path.join(out, "bundles", f"part={part}", "*.txt")):
+        with open(path, encoding="utf-8") as file:
+            lines += file.read().splitlines()
+    return lines
+
+
 @pytest.mark.parametrize("n,sizes", [(631, [210, 210, 211]), (2, [0, 0, 2]), (3, [1, 1, 1])])
+
 def test_bundle_split_sizes(spark, n, sizes):
     split = X.bundle_split(roster_of(spark, n), 3)
     counts = {r["part"]: r["count"] for r in split.groupBy("part").count().collect()}
@@ -101,32 +110,33 @@ def test_bundles_parse_back(spark):
     seen = {}
     patients = 0
     for part in (1, 2, 3):
-        files = sorted(glob.glob(os.path.join(out, "bundles", f"part={part}", "*.txt")))
-        text = "".join(open(f).read() for f in files)
-        bundle = json.loads(text)
-        assert bundle["resourceType"] == "Bundle" and bundle["type"] == "collection"
-        assert bundle["id"] == C.DEFAULT_EXPORT.bundle_id
-        last = ("", 0)
-        for entry in bundle["entry"]:
-            res = entry["resource"]
-            assert entry["fullUrl"] == f"{C.DEFAULT_EXPORT.base_url}{res['resourceType']}/{res['id']}"
-            seen[(part, res["resourceType"])] = seen.get((part, res["resourceType"]), 0) + 1
-            if res["resourceType"] == "Patient":
-                assert res["id"] > last[0]
-                last = (res["id"], 0)
-                patients += 1
+        last = ""
+        bundles = [json.loads(line) for line in _bundle_lines(out, part)]
+        for bundle in sorted(bundles, key=lambda b: int(b["id"].rsplit("-", 1)[1])):
+            assert bundle["resourceType"] == "Bundle" and bundle["type"] == "collection"
+            assert bundle["id"].startswith(f"{C.DEFAULT_EXPORT.bundle_id}-{part}-")
+            held = 0
+            for entry in bundle["entry"]:
+                res = entry["resource"]
+                assert entry["fullUrl"] == f"{C.DEFAULT_EXPORT.base_url}{res['resourceType']}/{res['id']}"
+                seen[(part, res["resourceType"])] = seen.get((part, res["resourceType"]), 0) + 1
+                if res["resourceType"] == "Patient":
+                    assert res["id"] > last
+                    last = res["id"]
+                    held += 1
+            assert 0 < held <= C.DEFAULT_EXPORT.patients_per_bundle
+            patients += held
     assert seen == counts
     assert patients == roster_size
 
 
 def test_rerun_writes_same_bundles(spark):
-    texts = []
+    runs = []
     for _ in range(2):
         out = tempfile.mkdtemp(prefix="fhir-rerun-")
         J.fhir_export_job(spark, rules_folder(), out)
-        files = sorted(glob.glob(os.path.join(out, "bundles", "part=*", "*.txt")))
-        texts.append("".join(open(f).read() for f in files))
-    assert texts[0] == texts[1]
+        runs.append([sorted(_bundle_lines(out, part)) for part in (1, 2, 3)])
+    assert runs[0] == runs[1]
 
 
 def test_bp_pairs_match_brute_force_when_groups_exceed_the_limit(spark):

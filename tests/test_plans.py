@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from pulsebands.plans import queries
 from pulsebands.plans.queries import pipeline
 
 STAGES = ("patient_bands", "priority_scores", "temporal_signals", "monthly_exceedance", "export_roster")
@@ -50,3 +51,32 @@ def test_partition_sizing():
     assert shuffle_partitions_for(1) == 200
     conf = recommended_conf()
     assert conf["spark.sql.adaptive.enabled"] == "true" and conf["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+# Steps that reduce many rows of a patient: each must shuffle them by more than the patient, or reduce them first.
+REDUCED_PER_PATIENT = ("fhir_observation", "fhir_bp_panel", "fhir_encounter", "fhir_medication_request", "first_observation_date", "scoring_window")
+
+
+@pytest.mark.parametrize("name", REDUCED_PER_PATIENT)
+def test_no_raw_rows_are_grouped_straight_after_a_join_on_patient(spark, small_folder, name):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = getattr(queries, name)(spark, small_folder)._jdf.queryExecution().executedPlan()
+        assert not list(_grouped_after_patient_join(plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def _grouped_after_patient_join(node, grouping=None):
+    """Windows and aggregations by patient that get large tables' rows from a join by patient with no shuffle between."""
+    name, text = node.nodeName(), node.simpleString(10_000)
+    if "Exchange" in name:
+        grouping = None
+    elif name == "Window" or "Aggregate" in name and "partial_" not in text:
+        grouping = text
+    elif name == "SortMergeJoin" and grouping and re.match(r"SortMergeJoin(\(.*?\))? \[patient_id#\d+\], ", text):
+        if re.search(r"FileScan parquet [^\n]*/(observations|encounters|medications)\.parquet", node.toString()):
+            yield grouping[:200]
+    for k in range(node.children().size()):
+        yield from _grouped_after_patient_join(node.children().apply(k), grouping)

@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from compare import rows_of_spark
 from pulsebands.plans.pipeline import RiskPipeline
+from pulsebands.sources.extracts import read_extract
 
 EXTRACTS = ("patients", "encounters", "observations", "conditions", "medications")
 RULES = ("code_map", "marker_thresholds", "cohort_codes")
@@ -28,3 +30,14 @@ def test_csv_extracts_match_parquet(spark, small_folder):
         a, b = getattr(from_csv, table), getattr(from_parquet, table)
         cols = [c for c in b.columns]
         assert rows_of_spark(a, cols) == rows_of_spark(b, cols), table
+
+
+def test_missing_columns_and_unordered_files_are_errors(spark, small_folder):
+    patients = spark.read.parquet(os.path.join(small_folder, "patients.parquet"))
+    folder = tempfile.mkdtemp(prefix="strict-extracts-")
+    patients.drop("INCOME").write.parquet(os.path.join(folder, "short"))
+    with pytest.raises(ValueError, match="patients lacks the columns INCOME"):
+        read_extract(spark, os.path.join(folder, "short"), "patients")
+    patients.drop("line_no").repartition(2).write.option("header", True).csv(os.path.join(folder, "files"))
+    with pytest.raises(ValueError, match="several files and no line_no"):
+        read_extract(spark, os.path.join(folder, "files"), "patients", "csv")
