@@ -21,11 +21,14 @@ from pulsebands.operators import fhir as X
 from pulsebands.operators import ingest as I
 from pulsebands.operators import backtest as V
 from pulsebands.operators import checks as G
+from pulsebands.operators import monitoring as M
 from pulsebands.operators import reports as R
 from pulsebands.operators import scoring as S
 from pulsebands.plans import jobs as J
+from pulsebands.plans import monitoring as PM
 from pulsebands.plans.pipeline import RiskPipeline
 from pulsebands.session import materialize, run_dir
+from pulsebands.sources.extracts import read_extract
 from pulsebands.sources import read_table, write_csv_report, write_table
 from pulsebands import streaming as ST
 
@@ -521,6 +524,70 @@ def fhir_sample_bundle(spark: SparkSession, folder: str) -> DataFrame:
     return X.bundle_entries(resources, places, C.DEFAULT_SAMPLE.base_url)
 
 
+# -- monitoring -----------------------------------------------------------------
+
+
+def _conditions_by_extract(p: RiskPipeline) -> dict[str, DataFrame]:
+    """Cleaned conditions of the main extract and of the second site's problem list, which is laid out alike."""
+    raw = {name: read_extract(p.spark, p.source.path(name), "conditions", p.source.fmt) for name in ("conditions", "problem_list")}
+    return {
+        name: CL.clean_conditions(CL.enriched_conditions(I.ingest_conditions(lines), p.ingested_patients, p.code_map))
+        for name, lines in raw.items()
+    }
+
+
+def terminology_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    p = pipeline(spark, folder)
+    return M.terminology_coverage(_conditions_by_extract(p), p.raw_code_map)
+
+
+def unmapped_condition_codes(spark: SparkSession, folder: str) -> DataFrame:
+    p = pipeline(spark, folder)
+    return M.unmapped_condition_codes(_conditions_by_extract(p), p.raw_code_map)
+
+
+def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
+    p = pipeline(spark, folder)
+    return M.late_arrival_profile({"observations": (p.raw("observations"), "DATE"), "encounters": (p.raw("encounters"), "START")})
+
+
+def cleaning_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    p = pipeline(spark, folder)
+    return M.cleaning_completeness(p.patients, p.encounters, p.medications, p.conditions)
+
+
+def marker_unit_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return M.marker_unit_profile(pipeline(spark, folder).observations)
+
+
+def reading_recall_list(spark: SparkSession, folder: str) -> DataFrame:
+    p = pipeline(spark, folder)
+    return M.reading_recall_list(p.cohort, p.patient_demographics, p.observations_with_orphans, p.scoring_window, p.cfg)
+
+
+# The 6th of each month of the year up to the snapshot.
+HISTORY_SNAPSHOTS = tuple(dt.date(2025 + (4 + k) // 12, (4 + k) % 12 + 1, 6) for k in range(12))
+PREVIOUS_SNAPSHOT = dt.date(2026, 1, 6)
+
+
+def band_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    return PM.band_history(spark, folder, run_dir(spark, "band-history"), HISTORY_SNAPSHOTS)
+
+
+def band_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Changes of band from the stored bands of the previous quarter to this run."""
+    history = PM.band_history(spark, folder, run_dir(spark, "previous-bands"), [PREVIOUS_SNAPSHOT])
+    return PM.band_transitions(pipeline(spark, folder), history, PREVIOUS_SNAPSHOT)
+
+
+def guideline_change_run(spark: SparkSession, folder: str) -> DataFrame:
+    """What a systolic target of 130 for patients with cardiovascular disease would change."""
+    p = pipeline(spark, folder)
+    systolic = p.thresholds.filter(F.col("loinc_code") == C.SBP).limit(1).drop("cvd_status", "t_value")
+    targets = spark.createDataFrame([("CVD", 130.0), ("NONE", 140.0)], "cvd_status string, t_value double")
+    return PM.guideline_change(p, systolic.join(F.broadcast(targets)), run_dir(spark, "guideline-change"))
+
+
 # -- whole jobs ---------------------------------------------------------------
 # Each writes under a new run folder in the session's shared checkpoint folder.
 
