@@ -9,8 +9,8 @@ the SentencePiece library. Decoding gives back the text exactly.
 
 No piece of such a model spans from the end of a word over a space, so words are
 encoded one by one. An occurrence of a word has one of ``variants``
-segmentations, picked by a keyed hash of the text and the position; a task
-remembers those of recent words.
+segmentations, picked by a keyed hash of the text and the position; workers
+remember those of recent words.
 
 Defined cases: a null or empty text has no pieces, and decodes to an empty text;
 characters without a piece, and a literal U+2581, become byte pieces; repeated
@@ -19,6 +19,7 @@ rows get the same pieces; an empty table gives an empty result.
 
 from __future__ import annotations
 
+import functools
 import heapq
 import os
 
@@ -38,8 +39,8 @@ LITERAL_SPACE = "\udfff"
 BETWEEN_SPACES = regex.compile(r" *[^ ]+| +")
 LETTERS_APART = regex.compile(r" *(?:\p{L}+|[^\p{L} ]+)| +")
 MIXED_PIECE = regex.compile(r"\p{L}[^\p{L}]|[^\p{L}▁]\p{L}")
-# Words that a task remembers, per variant.
-REMEMBERED = 100_000
+# Words that a worker remembers, per variant, before it forgets those not seen since the last so many.
+REMEMBERED = 80_000
 # Up to this many characters a plain list is the faster agenda.
 SHORT = 64
 NONE = float("inf")
@@ -61,6 +62,7 @@ class DropoutEncoder:
         self.parts = BETWEEN_SPACES if any(map(MIXED_PIECE.search, self.ids)) else LETTERS_APART
         self.seed = seed
         self.known: list[dict[str, bytes]] = [{} for _ in range(variants if dropout else 1)]
+        self.older: list[dict[str, bytes]] = [{} for _ in self.known]
 
     def word(self, word: str, variant: int) -> bytes:
         """The ids of one word, as unsigned 32-bit numbers, lowest byte first."""
@@ -131,16 +133,19 @@ class DropoutEncoder:
             picks = picks.tolist()
         out = []
         for word, pick in zip(words, picks):
-            known = self.known[pick]
-            ids = known.get(word)
+            ids = self.known[pick].get(word)
             if ids is None:
-                if len(known) >= REMEMBERED:
-                    known.clear()
-                ids = known[word] = self.word(word, pick)
+                if len(self.known[pick]) >= REMEMBERED:
+                    self.older[pick], self.known[pick] = self.known[pick], {}
+                ids = self.known[pick][word] = self.older[pick].get(word) or self.word(word, pick)
             out.append(ids)
         return (b"".join(out),)
 
 
+# A worker keeps its encoder from task to task.
+shared_encoder = functools.lru_cache(maxsize=1)(DropoutEncoder)
+
+
 def _model(df: DataFrame, model_path: str | None):
     """The model file has a fixed size; the driver reads it and sends it along."""
     with open(model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
@@ -152,7 +157,7 @@ def encode_with_dropout(
 ) -> DataFrame:
     """``df`` with ``text`` replaced by ``ids``: piece ids as unsigned 32-bit numbers, lowest byte first."""
     model = _model(df, model_path)
-    setup = lambda: (DropoutEncoder(model.value, dropout, seed, variants),)
+    setup = lambda: (shared_encoder(model.value, dropout, seed, variants),)
     return map_rows(df, ["text"], lambda text, encoder: encoder.text(text), "ids binary", setup)
 
 
