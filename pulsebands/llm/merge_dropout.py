@@ -142,8 +142,10 @@ class DropoutEncoder:
         return (b"".join(out),)
 
 
-# A worker keeps its encoder from task to task.
-shared_encoder = functools.lru_cache(maxsize=1)(DropoutEncoder)
+@functools.lru_cache(maxsize=1)
+def shared_encoder(model: bytes, dropout: float, seed: int, variants: int) -> DropoutEncoder:
+    """The encoder that a worker keeps from task to task."""
+    return DropoutEncoder(model, dropout, seed, variants)
 
 
 def _model(df: DataFrame, model_path: str | None):
