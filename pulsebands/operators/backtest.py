@@ -159,11 +159,14 @@ def holdout_flagged_patients(cohort: DataFrame, signals: DataFrame, outcomes: Da
 
 
 def holdout_counts(
-    window_rows: DataFrame, monthly: DataFrame, markers: DataFrame, signals: DataFrame, outcomes: DataFrame
+    months: DataFrame, monthly: DataFrame, markers: DataFrame, signals: DataFrame, outcomes: DataFrame
 ) -> DataFrame:
-    """One row of volumes: each table is counted on its own, then the counts are pivoted."""
+    """One row of volumes: each table is counted on its own, then the counts are pivoted.
+
+    ``months`` are the roll-up rows of cohort patients, whose counts add up to the readings.
+    """
     parts = [
-        window_rows.agg(F.count(F.lit(1)).alias("v")).select(F.lit("n_readings").alias("k"), "v"),
+        months.agg(F.coalesce(F.sum("reading_count"), F.lit(0)).alias("v")).select(F.lit("n_readings").alias("k"), "v"),
         monthly.agg(F.count(F.lit(1)).alias("v")).select(F.lit("n_monthly_rows").alias("k"), "v"),
         markers.agg(F.count(F.lit(1)).alias("v")).select(F.lit("n_marker_rows").alias("k"), "v"),
         signals.agg(F.count(F.lit(1)).alias("v")).select(F.lit("n_patients").alias("k"), "v"),

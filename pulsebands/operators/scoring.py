@@ -97,11 +97,11 @@ def scoring_window(observations: DataFrame, encounters: DataFrame, cohort: DataF
     )
 
 
-def month_rollup(flagged_readings: DataFrame) -> DataFrame:
-    """Readings per (patient, marker, month): all, non-acute, and the exact non-acute sum."""
+def month_rollup(flagged_readings: DataFrame, *keys: Column) -> DataFrame:
+    """Readings per (patient, marker, month) and further ``keys``: all, non-acute, and the exact non-acute sum."""
     non_acute = F.col("is_acute_sbp") == 0
     return flagged_readings.groupBy(
-        "patient_id", "loinc_code", F.date_format("observation_date", "yyyy-MM").alias("score_month")
+        "patient_id", "loinc_code", F.date_format("observation_date", "yyyy-MM").alias("score_month"), *keys
     ).agg(
         F.count(F.lit(1)).alias("reading_count"),
         F.count(F.when(non_acute, F.col("value_numeric"))).alias("n_x"),
@@ -109,6 +109,12 @@ def month_rollup(flagged_readings: DataFrame) -> DataFrame:
     )
 
 
+def merged_months(months: DataFrame) -> DataFrame:
+    """A roll-up with further keys, added up to one row per (patient, marker, month)."""
+    sums = [F.sum(c).alias(c) for c in ("reading_count", "n_x")]
+    return months.groupBy("patient_id", "loinc_code", "score_month").agg(*sums, F.sum("sum_x").cast(EXACT).alias("sum_x"))
+
+
 def threshold_group(cohort: DataFrame) -> DataFrame:
     grp = F.when(F.col("cvd_status").isin("ESTABLISHED", "RECENT"), "CVD").otherwise("NONE")
     return cohort.select("patient_id", grp.alias("_grp"))

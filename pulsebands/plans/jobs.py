@@ -152,6 +152,7 @@ def holdout_backtest(spark: SparkSession, source: str, out: str, fmt: str = "par
     """
     cohort_build(spark, source, out, fmt, cfg)
     p = cleaned_pipeline(spark, source, out, cfg, with_cohort=True)
+    p.roll_up_both_windows()
     h = p.holdout
     write_table(h.marker_scores, _path(out, "holdout_marker_scores"))
     h.__dict__["marker_scores"] = read_table(spark, _path(out, "holdout_marker_scores"))
@@ -161,7 +162,7 @@ def holdout_backtest(spark: SparkSession, source: str, out: str, fmt: str = "par
     outcomes = p.outcome_events
     reports = _path(out, "reports")
     write_csv_report(
-        V.holdout_counts(h.scoring_window, h.monthly_exceedance, h.marker_scores, signals, outcomes),
+        V.holdout_counts(h.cohort_months, h.monthly_exceedance, h.marker_scores, signals, outcomes),
         _path(reports, "holdout_counts"),
     )
     write_csv_report(V.holdout_contingency(signals, outcomes), _path(reports, "holdout_contingency"), ["group_label"])

@@ -10,6 +10,7 @@ from __future__ import annotations
 import functools
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pulsebands import config as C
 from pulsebands.operators import backtest as V
@@ -19,6 +20,7 @@ from pulsebands.operators import cohort as H
 from pulsebands.operators import fhir as X
 from pulsebands.operators import ingest as I
 from pulsebands.operators import scoring as S
+from pulsebands.session import materialize
 from pulsebands.sources import ExtractSource
 
 
@@ -289,6 +291,13 @@ class RiskPipeline:
         """The same cohort scored on the window start to the holdout cutoff, with holdout trend rules."""
         return self.with_config(C.holdout_config(self.cfg))
 
+    def roll_up_both_windows(self) -> None:
+        """Roll the readings up to months once, and start both this scoring and the holdout's from that file."""
+        early = (F.col("observation_date") <= F.lit(self.holdout.cfg.window_end)).alias("early")
+        months = materialize(S.month_rollup(self.flagged_readings, early), "months")
+        for run, rows in ((self, S.merged_months(months)), (self.holdout, months.filter("early").drop("early"))):
+            run.__dict__["cohort_months"] = S.cohort_months(rows, self.cohort, self.thresholds)
+
     @functools.cached_property
     def holdout_signals(self) -> DataFrame:
         return V.holdout_signals(self.holdout.marker_scores, self.cfg)

@@ -321,8 +321,9 @@ def outcome_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def holdout_counts(spark: SparkSession, folder: str) -> DataFrame:
     p = pipeline(spark, folder)
+    p.roll_up_both_windows()
     h = p.holdout
-    return V.holdout_counts(h.scoring_window, h.monthly_exceedance, h.marker_scores, p.holdout_signals, p.outcome_events)
+    return V.holdout_counts(h.cohort_months, h.monthly_exceedance, h.marker_scores, p.holdout_signals, p.outcome_events)
 
 
 def holdout_prevalence(spark: SparkSession, folder: str) -> DataFrame:
@@ -346,6 +347,7 @@ def holdout_cohort_comparison(spark: SparkSession, folder: str) -> DataFrame:
 
 def holdout_vs_full(spark: SparkSession, folder: str) -> DataFrame:
     p = pipeline(spark, folder)
+    p.roll_up_both_windows()
     return V.holdout_vs_full(p.holdout_signals, p.temporal_signals)
 
 
@@ -369,6 +371,7 @@ def validation_summary(spark: SparkSession, folder: str) -> DataFrame:
 def golden_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Write the four snapshot tables under a new run folder; return the marker layer as written."""
     p = pipeline(spark, folder)
+    p.__dict__["marker_scores"] = materialize(p.marker_scores, "marker-scores")
     out = run_dir(spark, "golden-snapshot")
     layers = G.golden_snapshot(p.marker_scores, p.priority_scores, p.patient_bands, p.temporal_signals)
     for layer, df in layers.items():

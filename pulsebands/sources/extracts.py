@@ -31,6 +31,8 @@ EXTRACT_COLUMNS: dict[str, tuple[str, ...]] = {
 # Extracts that carry a line number, and those that carry an arrival time.
 _WITH_LINE_NO = {"patients", "encounters", "observations", "conditions"}
 _WITH_ARRIVAL = {"encounters", "observations"}
+# A delivery may lack these: the reading's type follows from its value.
+OPTIONAL_COLUMNS = {"TYPE"}
 
 RULE_TABLES = ("code_map", "marker_thresholds", "cohort_codes")
 
@@ -48,7 +50,7 @@ def extract_schema(name: str) -> T.StructType:
 def _select_fields(df: DataFrame, name: str) -> DataFrame:
     schema = extract_schema(name)
     present = set(df.columns)
-    if missing := [c for c in EXTRACT_COLUMNS[name] if c not in present]:
+    if missing := [c for c in EXTRACT_COLUMNS[name] if c not in present | OPTIONAL_COLUMNS]:
         raise ValueError(f"{name} lacks the columns {', '.join(missing)}")
     if name in _WITH_LINE_NO and "line_no" not in present and len(df.inputFiles()) > 1:
         raise ValueError(f"{name} has several files and no line_no, so the order of its lines is unknown")
