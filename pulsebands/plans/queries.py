@@ -586,9 +586,9 @@ def band_transitions(spark: SparkSession, folder: str) -> DataFrame:
 def guideline_change_run(spark: SparkSession, folder: str) -> DataFrame:
     """What a systolic target of 130 for patients with cardiovascular disease would change."""
     p = pipeline(spark, folder)
-    systolic = p.thresholds.filter(F.col("loinc_code") == C.SBP).limit(1).drop("cvd_status", "t_value")
-    targets = spark.createDataFrame([("CVD", 130.0), ("NONE", 140.0)], "cvd_status string, t_value double")
-    return PM.guideline_change(p, systolic.join(F.broadcast(targets)), run_dir(spark, "guideline-change"))
+    systolic = p.thresholds.filter(F.col("loinc_code") == C.SBP).dropDuplicates(["loinc_code"]).drop("cvd_status", "t_value")
+    targets = F.expr("inline(array(named_struct('cvd_status', 'CVD', 't_value', 130D), named_struct('cvd_status', 'NONE', 't_value', 140D)))")
+    return PM.guideline_change(p, systolic.select("*", targets), run_dir(spark, "guideline-change"))
 
 
 # -- whole jobs ---------------------------------------------------------------
