@@ -1,9 +1,12 @@
 """Licences of files, from their own statements or the nearest directory above.
 
-A file's statements are its runs of lines that speak of a licence, wherever they
-stand; a licence file (LICENSE, COPYING and the like) is one statement as a
+A file may state a licence in one sentence or in a header of many lines, so
+each place that speaks of a licence is read at several widths: its sentence, its
+run of such lines, its paragraph, and the neighbouring paragraphs that speak of a
+licence too. A licence file (LICENSE, COPYING and the like) is also read as a
 whole. Each distinct statement is compared once with licence templates, by the
-cosine of sparse TF-IDF vectors with weights from all statements. A file
+cosine of sparse TF-IDF vectors with weights from all statements; where
+statements overlap, the one closest to its template counts. A file
 without a licence of its own inherits those of the licence files in the
 nearest directory above it that has any.
 
@@ -15,6 +18,7 @@ result. Other columns are kept.
 from __future__ import annotations
 
 import re
+from bisect import bisect, insort
 from itertools import groupby
 
 from pyspark.sql import DataFrame, Window
@@ -27,18 +31,58 @@ from pulsebands.session import materialize
 SPEAKS = re.compile(r"licen[sc]e|copying permission|redistribut|copyright|public domain|permission is hereby", re.IGNORECASE)
 LICENSE_FILE = re.compile(r"(?:^|/)(?:un)?(?:licen[sc]e|copying|copyright)[^/]*$", re.IGNORECASE)
 WORD = re.compile(r"[a-z0-9]+(?:[.-][a-z0-9]+)*")
+COMMENT = re.compile(r"\s*(?:#|//|/?\*|--|;|%|<!--)")
+# Where a sentence ends or a line starts anew.
+SENTENCE_END = re.compile(r"(?<=[.;!?])\s+(?=[A-Z])|\n\W*(?=[A-Z])")
 MIN_COSINE = 0.6
+STATEMENTS = "is_license_file boolean, statements array<struct<start:bigint,end:bigint,statement:string>>"
+
+
+def places(text: str) -> set[tuple[int, int]]:
+    """Start and end of all parts of the text, narrow and wide, that speak of a licence."""
+    if not SPEAKS.search(text):
+        return set()
+    lines, at = [], 0
+    for line in text.split("\n"):
+        kind = (1 + bool(COMMENT.match(line))) if WORD.search(line.lower()) else 0
+        lines.append((at, at + len(line), bool(SPEAKS.search(line)), kind))
+        at += len(line) + 1
+
+    def joined(parts: list[tuple], by: int) -> list[tuple]:
+        groups = [list(g) for _, g in groupby(parts, lambda part: part[by])]
+        return [(g[0][0], g[-1][1], any(part[2] for part in g), g[0][3]) for g in groups]
+
+    # Comments and other lines are paragraphs of their own, and so is what empty lines part.
+    paragraphs = [p for p in joined(lines, 3) if p[3]]
+    found = {p[:2] for parts in (joined(lines, 2), paragraphs, joined(paragraphs, 2)) for p in parts if p[2]}
+    for start, end, speaks, _ in paragraphs:
+        if speaks:
+            ends = [(m.start(), m.end()) for m in SENTENCE_END.finditer(text, start, end)]
+            sentences = zip([start, *[b for _, b in ends]], [*[a for a, _ in ends], end])
+            found.update((a, b) for a, b in sentences if SPEAKS.search(text, a, b))
+    return found
+
+
+def statements(path: str | None, text: str | None) -> tuple[bool, list[dict]]:
+    """Whether this is a licence file, and its statements: places, and words with single spaces."""
+    text = text or ""
+    is_license_file = bool(LICENSE_FILE.search(path or ""))
+    found = places(text) | ({(0, len(text))} if is_license_file else set())
+    rows = [{"start": a, "end": b, "statement": " ".join(WORD.findall(text[a:b].lower()))} for a, b in sorted(found)]
+    return is_license_file, [row for row in rows if row["statement"]]
 
 
-def statements(path: str | None, text: str | None) -> tuple[bool, list[str]]:
-    """Whether this is a licence file, and its statements as lists of words with single spaces."""
-    is_license_file = bool(LICENSE_FILE.search(path or ""))
-    if is_license_file:
-        found = [text or ""]
-    else:
-        lines = (text or "").split("\n")
-        found = [" ".join(run) for speaks, run in groupby(lines, lambda line: bool(SPEAKS.search(line))) if speaks]
-    return is_license_file, list(dict.fromkeys(w for s in found if (w := " ".join(WORD.findall(s.lower())))))
+def closest(matches: list[dict]) -> tuple[list[str], float]:
+    """The licences of a file, and the best cosine; of matches that overlap, the one with the higher cosine counts."""
+    taken: list[tuple[int, int]] = []
+    licenses = set()
+    for m in sorted(matches, key=lambda m: (-m["cosine"], m["start"], -m["end"])):
+        k = bisect(taken, (m["start"], m["end"]))
+        if (k and taken[k - 1][1] > m["start"]) or (k < len(taken) and taken[k][0] < m["end"]):
+            continue
+        insort(taken, (m["start"], m["end"]))
+        licenses.add(m["license"])
+    return sorted(licenses), max(m["cosine"] for m in matches)
 
 
 def _terms(rows: DataFrame, key: str, text: str) -> DataFrame:
@@ -104,21 +148,21 @@ def scan_licenses(files: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame
     held = files.select("path", "path", "text", F.struct(F.lit(0), *[F.col(f"`{c}`") for c in others]).alias("file")).toDF(
         "path", "name", "text", "file"
     )
-    made = "is_license_file boolean, statements array<string>"
     directory = F.regexp_replace(F.coalesce("path", F.lit("")), r"/?[^/]*$", "")
     rows = materialize(
-        map_rows(held, ["name", "text"], statements, made)
+        map_rows(held, ["name", "text"], statements, STATEMENTS)
         .withColumn("directory", directory)
         .withColumn("row", F.monotonically_increasing_id()),
         "license-statements",
     )
-    said = rows.select("row", F.explode("statements").alias("statement")).withColumn("statement_id", F.sha2("statement", 256))
+    said = rows.select("row", F.inline("statements")).withColumn("statement_id", F.sha2("statement", 256))
     distinct = materialize(said.select("statement_id", "statement").distinct(), "distinct-statements")
     known = materialize(match_templates(distinct, min_cosine), "known-statements")
-    own = (
-        said.select("row", "statement_id").join(known, "statement_id").groupBy("row")
-        .agg(F.sort_array(F.collect_set("license")).alias("licenses"), F.max("cosine").alias("cosine"))
+    matches = (
+        said.select("row", "start", "end", "statement_id").join(known, "statement_id").groupBy("row")
+        .agg(F.collect_list(F.struct("start", "end", "license", "cosine")).alias("matches"))
     )
+    own = map_rows(matches, ["matches"], closest, "licenses array<string>, cosine double")
     own = materialize(own, "own-licenses")
 
     license_files = rows.where("is_license_file").select("row", "directory").join(own, "row")
