@@ -7,6 +7,8 @@ one holds the article. An ``article`` or ``main`` element around it is taken
 whole; otherwise its siblings stay too where they score well or are plain
 paragraphs and headings. Menus, page headers, footers, sidebars, notices,
 adverts, forms and reader comments are left out before, by element, role and name.
+On a page without ``article`` or ``main``, a form or an element with such a name stays if
+it holds most of the text, as it is then a wrapper around the article.
 
 Defined cases: a null or empty page and a page without text give an empty text;
 markup that is left open or cut off ends with the page; repeated rows get a
@@ -44,10 +46,10 @@ ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td",
 SCOPE = frozenset("ul ol dl table html body article section div".split())
 
 LEFT_OUT = frozenset(
-    "head nav footer aside form script style noscript template iframe button select textarea title svg canvas object "
+    "head nav footer aside script style noscript template iframe button select textarea title svg canvas object "
     "video audio menu dialog fieldset".split()
 )
-LEFT_OUT_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert form menu menubar toolbar".split())
+LEFT_OUT_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert menu menubar toolbar".split())
 COMMENT_NAMES = frozenset("comment comments commentlist respond disqus replies".split())
 # Words in class and id of other page parts that are not the article.
 LEFT_OUT_NAMES = frozenset(
@@ -106,7 +108,7 @@ class Page:
             self.open.append(len(self.tags))
             self.parents.append(self.open[-2])
             self.tags.append(tag)
-            self.left_out.append(ALWAYS if tag in LEFT_OUT else apart(tag, attributes) if attributes else 0)
+            self.left_out.append(ALWAYS if tag in LEFT_OUT else max(BY_NAME * (tag == "form"), apart(tag, attributes)))
 
     def _end(self, tag: str) -> None:
         self.block += tag not in INLINE
@@ -119,7 +121,7 @@ class Page:
                 return
 
     def _settle(self) -> None:
-        """Drop the texts of parts that are left out; a part left out for its name stays if the article is in it."""
+        """Drop the texts of parts that are left out; a form or a part left out for its name stays if the article is in it."""
         gone, whole, out = ([False] * len(self.tags) for _ in range(3))
         for k in range(1, len(self.tags)):
             up = self.parents[k]
@@ -129,19 +131,42 @@ class Page:
         for k in range(len(self.tags) - 1, 0, -1):
             whole[k] &= not gone[k]
             whole[self.parents[k]] |= whole[k]
+        self.texts = [t for t in self.texts if not gone[t[0]]]
+        if BY_NAME in self.left_out and not whole[0]:
+            held = self._held()
+            whole = [2 * points > held[0] for points in held]
         for k in range(1, len(self.tags)):
             out[k] = out[self.parents[k]] or gone[k] or self.left_out[k] == BY_NAME and not whole[k]
         self.texts = [t for t in self.texts if not out[t[0]]]
 
+    def _held(self) -> list[float]:
+        """Points of the paragraphs in each element, without the text of links."""
+        in_link = [tag == "a" for tag in self.tags]
+        for k in range(1, len(self.tags)):
+            in_link[k] |= in_link[self.parents[k]]
+        held = [0.0] * len(self.tags)
+        for element, text in joined_blocks([t for t in self.texts if not in_link[t[0]]]):
+            held[element] += paragraph_points(text)
+        for k in range(len(self.tags) - 1, 0, -1):
+            held[self.parents[k]] += held[k]
+        return held
+
     def _around(self, element: int) -> Iterator[int]:
         while element := self.parents[element]:
             yield element
 
     def blocks(self, start: int = 0, end: int | None = None) -> list[tuple[int, str]]:
         """The element and text of each block that has text, white space turned into single spaces."""
-        chosen = [t for t in self.texts if start <= t[0] < (end or len(self.tags))]
-        joined = ((rows[0][0], " ".join("".join(r[2] for r in rows).split())) for _, g in groupby(chosen, lambda t: t[1]) if (rows := list(g)))
-        return [(element, text) for element, text in joined if text]
+        return joined_blocks([t for t in self.texts if start <= t[0] < (end or len(self.tags))])
+
+
+def joined_blocks(texts: list[tuple[int, int, str]]) -> list[tuple[int, str]]:
+    joined = ((rows[0][0], " ".join("".join(r[2] for r in rows).split())) for _, g in groupby(texts, lambda t: t[1]) if (rows := list(g)))
+    return [(element, text) for element, text in joined if text]
+
+
+def paragraph_points(text: str) -> float:
+    return 1 + text.count(",") + min(len(text) / 100, 3)
 
 
 def apart(tag: str, attributes: str) -> int:
@@ -157,6 +182,8 @@ def apart(tag: str, attributes: str) -> int:
                 return ALWAYS
             if tag not in WHOLE and not LEFT_OUT_NAMES.isdisjoint(words):
                 found = BY_NAME
+        elif name == "role" and value == "form":
+            found = BY_NAME
         elif (
             name == "role" and value in LEFT_OUT_ROLES
             or name == "hidden"
@@ -173,7 +200,7 @@ def scores(page: Page) -> list[float]:
     for element, text in page.blocks():
         while page.tags[element] in INLINE:
             element = page.parents[element]
-        share = 1 + text.count(",") + min(len(text) / 100, 3)
+        share = paragraph_points(text)
         holder = page.parents[element] if page.tags[element] in PARAGRAPHS | HEADINGS else element
         while share >= 0.05:
             points[holder] += share
@@ -201,7 +228,7 @@ def main_text(html: str | None) -> tuple[str]:
     around = best
     while around and page.tags[around] not in WHOLE:
         around = page.parents[around]
-    if around:
+    if around or not best:
         chosen = [around]
     else:
         chosen = [
@@ -210,7 +237,7 @@ def main_text(html: str | None) -> tuple[str]:
             if k == best
             or page.parents[k] == page.parents[best]
             and (found[k] >= 0.2 * found[best] or page.tags[k] == "p" or page.tags[k] in HEADINGS)
-        ] or [best]
+        ]
     return (" ".join(text for k in chosen for _, text in page.blocks(k, page.ends[k])),)
 
 

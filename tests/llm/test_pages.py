@@ -38,6 +38,18 @@ def test_the_best_container_wins_over_other_parts():
     assert main_text(page) == (f"Title {TEXT.strip()} short one two",)
 
 
+@pytest.mark.parametrize("tag", ["div class='site has-sidebar'", "form action='/'", "div role=form"])
+def test_a_wrapper_around_the_article_stays(tag):
+    menu = "<ul class=menu>" + "<li><a href=x>entry</a>" * 40 + "</ul>"
+    page = f"<body><{tag}>{menu}<div><p>{TEXT}</p><p>{TEXT}</p></div><div class=sidebar><p>{TEXT}</p></div></{tag.split()[0]}>"
+    assert main_text(page) == (f"{TEXT.strip()} {TEXT.strip()}",)
+
+
+def test_an_article_at_the_top_level_stays_whole():
+    page = f"<p>{TEXT}</p>loose<blockquote>quoted</blockquote><pre>code</pre><ul><li>one<li>two</ul><p>{TEXT}</p>"
+    assert main_text(page) == (f"{TEXT.strip()} loose quoted code one two {TEXT.strip()}",)
+
+
 def test_deeply_nested_and_long_pages():
     assert main_text("<div>" * 20_000 + "x") == ("x",)
     assert len(main_text("<p>" + "word " * 200_000)[0]) == 999_999
