@@ -2,7 +2,8 @@
 
 Repetitive text compresses far better than prose, random characters far worse.
 Each document is compressed whole, and again in fixed chunks, so that a bad
-passage inside a long text shows. Both ratios must lie within limits that
+passage inside a long text shows; the last chunk ends with the text and may overlap
+the one before. Both ratios must lie within limits that
 depend on the length, because a longer text of the same kind compresses better.
 
 Defined cases: a null or empty text has no words and fails; repeated rows
@@ -68,9 +69,11 @@ def repeated_words(words: list[bytes], width: int = 3) -> int:
 
 
 def compression(data: bytes, compressor: zstandard.ZstdCompressor) -> tuple[float, int, int]:
-    """Ratio of the whole text, number of whole chunks, and how many of these are outside the band."""
+    """Ratio of the whole text, number of chunks, and how many of these are outside the band."""
     ratio = len(data) / len(compressor.compress(data))
-    starts = range(0, len(data) - CHUNK_BYTES + 1, CHUNK_BYTES)
+    starts = [*range(0, len(data) - CHUNK_BYTES + 1, CHUNK_BYTES)]
+    if starts and len(data) % CHUNK_BYTES:
+        starts.append(len(data) - CHUNK_BYTES)
     low, high = CHUNK_BAND
     view = memoryview(data)
     bad = sum(
