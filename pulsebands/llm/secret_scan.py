@@ -2,7 +2,8 @@
 
 A byte-pair vocabulary is learned from ordinary text, so words and identifiers
 need few tokens for their length, and random strings need many. A string
-with a digit and a letter that has few characters per token is reported as
+with a letter that has few characters per token, alone or among words joined to it by
+separators as in a path, is reported as
 ``random``, unless it is a known digest or identifier (a hex digest named as
 such, a UUID, a number with a unit or separators).
 
@@ -34,16 +35,17 @@ HEX = re.compile(r"[0-9a-f]+")
 LONG_HEX = re.compile(r"[0-9a-f]{24,}")
 MIN_ASSIGNED, MIN_ACCESS = 6, 20
 
-# A candidate: a run of these characters with a digit and a letter, of this length.
-DIGIT = re.compile(r"[0-9]")
-RUN_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-")
-RUN = re.compile(r"[A-Za-z0-9+/_=-]+")
+# A candidate: a run of these characters of this length, or neighbouring parts of one.
 MIN_RANDOM = 20
+RUN = re.compile(rf"[A-Za-z0-9+/_=-]{{{MIN_RANDOM},}}")
+UUID = r"[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}"
+PART = re.compile(rf"(?<![A-Za-z0-9]){UUID}(?![A-Za-z0-9])|[A-Za-z0-9+]+", re.IGNORECASE)
+LETTER = re.compile(r"[A-Za-z]")
 # Random base64 has 1.3 to 1.6 characters per token, identifiers and prose 2.3 and more.
 MAX_CHARS_PER_TOKEN = 1.7
 
 KNOWN = re.compile(
-    r"[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}"  # UUID
+    rf"{UUID}"
     r"|[0-9A-F]{32}|[0-9A-F]{40}|[0-9A-F]{64}|[0-9A-F]{128}"  # digests in capitals
     r"|sha(1|256|384|512)-[A-Za-z0-9+/]+=*"  # integrity attributes
     r"|[0-9_/+=-]+[A-Za-z]{0,3}",  # dates, telephone and serial numbers, sizes
@@ -64,29 +66,39 @@ def pattern_spans(text: str) -> list[tuple[int, int, str]]:
     return found
 
 
-def candidates(text: str) -> list[tuple[int, int]]:
-    """Long runs of letters and digits with at least one digit, found from their digits."""
-    found, at = [], 0
-    while match := DIGIT.search(text, at):
-        start = match.start()
-        while start > at and text[start - 1] in RUN_CHARS:
-            start -= 1
-        at = RUN.match(text, start).end()
-        if at - start >= MIN_RANDOM:
-            found.append((start, at))
-    return found
+def is_random(string: str, words: tiktoken.Encoding) -> bool:
+    return not KNOWN.fullmatch(string) and len(string) <= MAX_CHARS_PER_TOKEN * len(words.encode_ordinary(string))
+
+
+def random_parts(run: str, words: tiktoken.Encoding) -> list[tuple[int, int]]:
+    """Start and end of each stretch of random parts between separators that is long enough."""
+    found, start, end = [], 0, 0
+    for part in PART.finditer(run):
+        if is_random(part[0], words):
+            start, end = (start if end else part.start()), part.end()
+        else:
+            found.append((start, end))
+            end = 0
+    return [(a, b) for a, b in [*found, (start, end)] if b - a >= MIN_RANDOM and is_random(run[a:b], words)]
 
 
 def find_secrets(text: str | None, words: tiktoken.Encoding) -> tuple[list[dict]]:
     text = text or ""
     spans = pattern_spans(text)
     taken = [(a, b) for a, b, _ in spans]
-    for start, end in candidates(text):
-        string = text[start:end]
-        if KNOWN.fullmatch(string) or not re.search("[A-Za-z]", string) or any(a < end and start < b for a, b in taken):
+
+    def is_free(start: int, end: int) -> bool:
+        return not any(a < end and start < b for a, b in taken)
+
+    for run in RUN.finditer(text):
+        start, end = run.span()
+        if KNOWN.fullmatch(run[0]) or not LETTER.search(run[0]):
             continue
-        if len(string) <= MAX_CHARS_PER_TOKEN * len(words.encode_ordinary(string)):
+        if is_free(start, end) and is_random(run[0], words):
             spans.append((start, end, "random"))
+            continue
+        parts = [(start + a, start + b) for a, b in random_parts(run[0], words)]
+        spans += [(a, b, "random") for a, b in parts if is_free(a, b) and LETTER.search(text, a, b)]
     spans.sort(key=lambda s: (s[0], KINDS.index(s[2])))
     return ([{"kind": kind, "start": start, "end": end} for start, end, kind in spans],)
 
