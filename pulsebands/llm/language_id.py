@@ -10,7 +10,7 @@ For each page the probability of every language is the product of
 
 Counts of pages by host, domain, suffix and declared language are expected counts
 under the text model, summed by grouped aggregation over all pages. The trigram
-model is fitted to a bounded sample of labelled texts.
+model is fitted to a bounded number of different texts of each language.
 
 Defined cases: a null or empty page has no text evidence and is judged by the
 rest; a page without a readable address has the prior of all pages; repeated
@@ -23,15 +23,17 @@ from __future__ import annotations
 import re
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsebands.llm.main_text import main_text
 from pulsebands.llm.row_batches import map_rows
 from pulsebands.session import materialize
 
-# Bound of the sample of labelled texts that the trigram model is fitted to.
-LABELLED_TEXTS = 4000
+# The trigram model is fitted to at most this many different labelled texts of each language.
+TEXTS_PER_LANGUAGE = 1000
+# Parts that a language's texts are first ranked in, so that no task ranks all of them.
+PARTS = 64
 SLOTS = 1 << 14
 # Trigrams of a text repeat each other's evidence, so no text counts for more than this many.
 FULL_EVIDENCE = 60
@@ -49,15 +51,19 @@ def slots(text: str) -> np.ndarray:
     return (mixed >> np.uint64(64 - 14)).astype(np.int64)
 
 
-def fit_trigrams(labelled: DataFrame, limit: int = LABELLED_TEXTS) -> tuple[list[str], np.ndarray]:
-    """Languages, and the log-probability of each slot in each, from at most ``limit`` rows of text and lang.
+def fit_trigrams(labelled: DataFrame, limit: int = TEXTS_PER_LANGUAGE) -> tuple[list[str], np.ndarray]:
+    """Languages, and the log-probability of each slot in each, from rows of text and lang.
 
-    The rows are those with the smallest hash of their text, so the sample
-    is the same in every run.
+    Copies of a text count once. Of each language the ``limit`` texts with the smallest
+    hash are taken, so the sample is the same in every run.
     """
     known = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("text", F.lower("lang").alias("lang"))
-    chosen = known.select(F.xxhash64("text", "lang").alias("h")).orderBy("h").limit(limit)
-    rows = known.join(F.broadcast(chosen.distinct()), F.xxhash64("text", "lang") == F.col("h"), "left_semi")
+    known = known.withColumn("h", F.xxhash64("text"))
+    chosen = known.select("lang", "h").distinct().withColumn("part", F.pmod("h", F.lit(PARTS)))
+    for keys in (("lang", "part"), ("lang",)):
+        chosen = chosen.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy("h"))).where(F.col("rank") <= limit)
+    rows = known.join(F.broadcast(chosen.select("lang", "h")), ["lang", "h"], "left_semi")
+    rows = rows.groupBy("lang", "h").agg(F.any_value("text").alias("text"))
     counted = map_rows(rows, ["text"], lambda text: (np.bincount(slots(text), minlength=SLOTS).tolist(),), "counts array<bigint>")
     by_slot = counted.select("lang", F.posexplode("counts")).where("col > 0").groupBy("lang", "pos").agg(F.sum("col").alias("n"))
     table = by_slot.toPandas()  # at most a row for each language and slot

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from made_up_text import prose
 
-from pulsebands.llm.language_id import identify_languages
+from pulsebands.llm.language_id import fit_trigrams, identify_languages
 from pulsebands.llm.main_text import extract_main_text, main_text
 
 TEXT = "Lorem ipsum, dolor sit amet, consectetur adipiscing elit, sed do. " * 4
@@ -83,6 +83,15 @@ def test_languages_from_text_and_from_other_evidence(spark):
         identify_languages(table, labels.where("false"))
 
 
+def test_rare_languages_and_copies_in_the_labelled_texts(spark):
+    rows = [(prose(k, 9), "en") for k in range(200)] + [(LANGUAGES["de"], "de")]
+    labelled = spark.createDataFrame(rows, "text string, lang string")
+    languages, weights = fit_trigrams(labelled, 5)
+    assert languages == ["de", "en"]
+    copied = labelled.unionAll(labelled).unionAll(labelled)
+    assert (fit_trigrams(copied, 5)[1] == weights).all()
+
+
 def test_extraction_keeps_other_columns(spark):
     table = spark.createDataFrame([(1, None, "old"), (2, f"<p>{prose(1, 5)}", None)], "page_id int, html string, text string")
     assert {r.page_id: r.text for r in extract_main_text(table).collect()} == {1: "", 2: prose(1, 5)}
