@@ -2,15 +2,14 @@
 
 A byte-pair model joins neighbouring pieces, best score first, from an agenda of
 candidate merges. Here each candidate that comes up is skipped with
-probability ``dropout``, decided by a keyed hash of the word, the place and the
-joined piece, so a text has many segmentations: one per seed, the same on
-every machine and in every repeated task. With dropout 0 the result is that of
-the SentencePiece library. Decoding gives back the text exactly.
+probability ``dropout``, decided by a keyed hash of the text, the word's position in it,
+the place in the word and the joined piece. So every occurrence of a word is segmented
+anew, and the same on every machine and in every repeated task. With dropout 0 the
+result is that of the SentencePiece library. Decoding gives back the text exactly.
 
 No piece of such a model spans from the end of a word over a space, so words are
-encoded one by one. An occurrence of a word has one of ``variants``
-segmentations, picked by a keyed hash of the text and the position; workers
-remember those of recent words.
+encoded one by one. Workers remember which candidates come up in a word after given
+skips, and the pieces if no more are skipped; the decisions are made for each occurrence.
 
 Defined cases: a null or empty text has no pieces, and decodes to an empty text;
 characters without a piece, and a literal U+2581, become byte pieces; repeated
@@ -39,17 +38,37 @@ LITERAL_SPACE = "\udfff"
 BETWEEN_SPACES = regex.compile(r" *[^ ]+| +")
 LETTERS_APART = regex.compile(r" *(?:\p{L}+|[^\p{L} ]+)| +")
 MIXED_PIECE = regex.compile(r"\p{L}[^\p{L}]|[^\p{L}▁]\p{L}")
-# Words that a worker remembers, per variant, before it forgets those not seen since the last so many.
-REMEMBERED = 80_000
-# Up to this many characters a plain list is the faster agenda.
+# Segmentations that a worker remembers before it forgets those of words not seen since the last so many.
+REMEMBERED = 250_000
+# Up to this many characters a plain list is the faster agenda, and segmentations are remembered.
 SHORT = 64
+MASK = (1 << 64) - 1
+STEP, MIX = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
 NONE = float("inf")
 
 
+class Segmentation:
+    """A word after some skips: its ids if no more are skipped, and the candidates that come up until then."""
+
+    __slots__ = ("word", "skips", "first", "ids", "candidates", "after")
+
+    def __init__(self, word: str, skips: tuple[int, ...], ids: bytes, candidates: bytes):
+        self.word, self.skips, self.ids, self.candidates = word, skips, ids, candidates
+        self.first = skips[-1] + 1 if skips else 0
+        self.after: dict[int, Segmentation] | None = None
+
+
+def mixed(numbers):
+    """A hash of 64-bit numbers, for arrays and single ones."""
+    for _ in range(2):
+        numbers = (numbers ^ (numbers >> 32)) * MIX & MASK
+    return numbers ^ (numbers >> 32)
+
+
 class DropoutEncoder:
     """Encodes texts with the pieces of a model file's content."""
 
-    def __init__(self, model: bytes, dropout: float, seed: int, variants: int):
+    def __init__(self, model: bytes, dropout: float, seed: int):
         pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
         ids = range(pieces.get_piece_size())
         ordinary = [k for k in ids if not (pieces.is_control(k) or pieces.is_unknown(k) or pieces.is_byte(k) or pieces.is_unused(k))]
@@ -57,32 +76,46 @@ class DropoutEncoder:
         self.costs = {piece: -pieces.get_score(k) for piece, k in self.ids.items()}
         self.packed = {piece: k.to_bytes(4, "little") for piece, k in self.ids.items()}
         self.bytes = [pieces.piece_to_id(f"<0x{b:02X}>").to_bytes(4, "little") for b in range(256)]
-        # The keyed hash of a candidate, tabulated: whether it is skipped.
-        self.table = [xxhash.xxh64_intdigest(k.to_bytes(2, "little"), seed) < dropout * 2**64 for k in range(1 << 16)]
+        # Candidates with a hash below this are skipped.
+        self.limit = min(int(dropout * 2**64), MASK)
         self.parts = BETWEEN_SPACES if any(map(MIXED_PIECE.search, self.ids)) else LETTERS_APART
         self.seed = seed
-        self.known: list[dict[str, bytes]] = [{} for _ in range(variants if dropout else 1)]
-        self.older: list[dict[str, bytes]] = [{} for _ in self.known]
-
-    def word(self, word: str, variant: int) -> bytes:
-        """The ids of one word, as unsigned 32-bit numbers, lowest byte first."""
-        symbols = list(word.replace(SPACE, LITERAL_SPACE).replace(" ", SPACE))
-        key = xxhash.xxh32_intdigest(word, variant)
-        pieces = self._merged(symbols, key) if len(symbols) <= SHORT else self._merged_long(symbols, key)
+        self.known: dict[str, Segmentation] = {}
+        self.older: dict[str, Segmentation] = {}
+        self.remembered = 0
+
+    def _ids(self, pieces: list[str]) -> bytes:
+        """Unsigned 32-bit numbers, lowest byte first."""
         return b"".join([self.packed.get(piece) or self._as_bytes(piece) for piece in pieces])
 
+    def _segmentation(self, word: str, skips: tuple[int, ...] = ()) -> Segmentation:
+        pieces, candidates = self._merged(characters(word), skips)
+        self.remembered += 1
+        return Segmentation(word, skips, self._ids(pieces), np.array(candidates[skips[-1] + 1 if skips else 0 :], "<u8").tobytes())
+
+    def _first(self, word: str) -> Segmentation:
+        """The segmentation of a word without skips."""
+        if self.remembered >= REMEMBERED:
+            self.older, self.known, self.remembered = self.known, {}, 0
+        found = self.known[word] = self.older.get(word) or self._segmentation(word)
+        return found
+
     def _as_bytes(self, character: str) -> bytes:
         return b"".join([self.bytes[b] for b in character.replace(LITERAL_SPACE, SPACE).encode()])
 
-    def _merged(self, symbols: list[str], key: int) -> list[str]:
-        """Pieces of a word of usual length: the agenda has a place for each pair of neighbours."""
-        cost, table = self.costs.get, self.table
+    def _merged(self, symbols: list[str], skips: tuple[int, ...]) -> tuple[list[str], list[int]]:
+        """Pieces of a word of usual length if the candidates with these numbers are skipped, and all candidates.
+
+        The agenda has a place for each pair of neighbours.
+        """
+        cost, candidates = self.costs.get, []
         starts = list(range(len(symbols)))
         agenda = [cost(a + b, NONE) for a, b in zip(symbols, symbols[1:])]
         while agenda and (best := min(agenda)) < NONE:
             k = agenda.index(best)
             joined = symbols[k] + symbols[k + 1]
-            if table[(key + starts[k] * 40503 + self.ids[joined] * 30011) & 0xFFFF]:
+            candidates.append(starts[k] << 32 | self.ids[joined])
+            if len(candidates) - 1 in skips:
                 agenda[k] = NONE
                 continue
             symbols[k] = joined
@@ -91,10 +124,10 @@ class DropoutEncoder:
                 agenda[k] = cost(joined + symbols[k + 1], NONE)
             if k:
                 agenda[k - 1] = cost(symbols[k - 1] + joined, NONE)
-        return symbols
+        return symbols, candidates
 
     def _merged_long(self, symbols: list[str], key: int) -> list[str]:
-        """The same for long words, with the agenda in a heap."""
+        """Pieces of the occurrence of a long word that has this key, with the agenda in a heap."""
         n = len(symbols)
         before, after = list(range(-1, n - 1)), list(range(1, n + 1))
         agenda: list[tuple] = []
@@ -110,7 +143,7 @@ class DropoutEncoder:
             right = after[left]
             if right >= n or [len(symbols[left]), len(symbols[right])] != sizes:
                 continue
-            if self.table[(key + left * 40503 + piece_id * 30011) & 0xFFFF]:
+            if mixed(key ^ (left << 32 | piece_id) * STEP & MASK) < self.limit:
                 continue
             symbols[left], symbols[right] = symbols[left] + symbols[right], ""
             after[left] = following = after[right]
@@ -125,27 +158,61 @@ class DropoutEncoder:
         if not text:
             return (b"",)
         words = self.parts.findall(" " + text)
-        picks = [0] * len(words)
-        if len(self.known) > 1:
-            key = xxhash.xxh64_intdigest(text, self.seed)
-            places = np.arange(len(words), dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) ^ np.uint64(key)
-            picks = ((places * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(40)) % np.uint64(len(self.known))
-            picks = picks.tolist()
-        out = []
-        for word, pick in zip(words, picks):
-            ids = self.known[pick].get(word)
-            if ids is None:
-                if len(self.known[pick]) >= REMEMBERED:
-                    self.older[pick], self.known[pick] = self.known[pick], {}
-                ids = self.known[pick][word] = self.older[pick].get(word) or self.word(word, pick)
-            out.append(ids)
+        out: list[bytes] = [b""] * len(words)
+        keys = self.keys(text, len(words))
+        known, short, found = self.known, [], []
+        for k, word in enumerate(words):
+            if len(word) > SHORT:
+                out[k] = self._ids(self._merged_long(characters(word), int(keys[k])))
+                continue
+            segmentation = known.get(word)
+            if segmentation is None:
+                segmentation = self._first(word)
+                known = self.known
+            out[k] = segmentation.ids
+            short.append(k)
+            found.append(segmentation)
+        places = np.array(short, np.int64)
+        while self.limit and found:
+            which, numbers = self._skipped(found, keys[places])
+            places = places[which]
+            after = []
+            for k, number, place in zip(which.tolist(), numbers.tolist(), places.tolist()):
+                before = found[k]
+                if before.after is None:
+                    before.after = {}
+                segmentation = before.after.get(number)
+                if segmentation is None:
+                    segmentation = before.after[number] = self._segmentation(before.word, (*before.skips, before.first + number))
+                out[place] = segmentation.ids
+                after.append(segmentation)
+            found = after
         return (b"".join(out),)
 
+    def keys(self, text: str, n: int) -> np.ndarray:
+        """The key of each of the n words of a text."""
+        return mixed(np.arange(n, dtype=np.uint64) * np.uint64(STEP) ^ np.uint64(xxhash.xxh64_intdigest(text, self.seed)))
+
+    def _skipped(self, found: list[Segmentation], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which occurrences skip one of their candidates, and the number of the first that each skips."""
+        packed = [segmentation.candidates for segmentation in found]
+        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 8
+        candidates = np.frombuffer(b"".join(packed), "<u8")
+        hashes = mixed(np.repeat(keys, sizes) ^ candidates * np.uint64(STEP))
+        skipped = np.flatnonzero(hashes < np.uint64(self.limit))
+        owners = np.repeat(np.arange(len(packed)), sizes)[skipped]
+        first = np.flatnonzero(np.diff(owners, prepend=-1))
+        return owners[first], skipped[first] - (np.cumsum(sizes) - sizes)[owners[first]]
+
+
+def characters(word: str) -> list[str]:
+    return list(word.replace(SPACE, LITERAL_SPACE).replace(" ", SPACE))
+
 
 @functools.lru_cache(maxsize=1)
-def shared_encoder(model: bytes, dropout: float, seed: int, variants: int) -> DropoutEncoder:
+def shared_encoder(model: bytes, dropout: float, seed: int) -> DropoutEncoder:
     """The encoder that a worker keeps from task to task."""
-    return DropoutEncoder(model, dropout, seed, variants)
+    return DropoutEncoder(model, dropout, seed)
 
 
 def _model(df: DataFrame, model_path: str | None):
@@ -154,12 +221,10 @@ def _model(df: DataFrame, model_path: str | None):
         return df.sparkSession.sparkContext.broadcast(file.read())
 
 
-def encode_with_dropout(
-    df: DataFrame, dropout: float = 0.1, seed: int = 0, variants: int = 4, model_path: str | None = None
-) -> DataFrame:
+def encode_with_dropout(df: DataFrame, dropout: float = 0.1, seed: int = 0, model_path: str | None = None) -> DataFrame:
     """``df`` with ``text`` replaced by ``ids``: piece ids as unsigned 32-bit numbers, lowest byte first."""
     model = _model(df, model_path)
-    setup = lambda: (shared_encoder(model.value, dropout, seed, variants),)
+    setup = lambda: (shared_encoder(model.value, dropout, seed),)
     return map_rows(df, ["text"], lambda text, encoder: encoder.text(text), "ids binary", setup)
 
 

@@ -10,7 +10,7 @@ import sentencepiece
 from made_up_text import documents_with_copies, prose
 from tokenizers import Tokenizer
 
-from pulsebands.llm.merge_dropout import DropoutEncoder, decode_ids, piece_bytes
+from pulsebands.llm.merge_dropout import DropoutEncoder, characters, decode_ids, piece_bytes
 from pulsebands.llm.packing import pack, packed_sequences, token_pieces
 from pulsebands.llm.pattern_packing import pack_lengths
 
@@ -66,7 +66,7 @@ TEXTS = ["", " ", "a  b", " a ", "a\n b\r\n", "Größe ſ ﬁ Ⅷ x² y².", "
 
 def test_without_dropout_pieces_are_those_of_the_library(model):
     library = sentencepiece.SentencePieceProcessor(model_proto=model)
-    encoder = DropoutEncoder(model, 0, 0, 4)
+    encoder = DropoutEncoder(model, 0, 0)
     for text in TEXTS:
         assert np.frombuffer(encoder.text(text)[0], "<u4").tolist() == library.encode(text)
 
@@ -75,7 +75,7 @@ def test_dropout_varies_by_seed_repeats_and_is_lossless(model):
     (content,) = piece_bytes(model)
     found = {}
     for seed in range(4):
-        encoders = DropoutEncoder(model, 0.2, seed, 4), DropoutEncoder(model, 0.2, seed, 4)
+        encoders = DropoutEncoder(model, 0.2, seed), DropoutEncoder(model, 0.2, seed)
         for text in [*TEXTS, "▁ literal ▁x"]:
             ids = encoders[0].text(text)[0]
             assert ids == encoders[1].text(text)[0]
@@ -85,7 +85,23 @@ def test_dropout_varies_by_seed_repeats_and_is_lossless(model):
 
 
 def test_both_agendas_merge_alike(model):
-    encoder = DropoutEncoder(model, 0.2, 1, 1)
-    for k, text in enumerate(TEXTS):
-        symbols = list(text.replace(" ", "▁"))
-        assert encoder._merged(symbols[:], k) == encoder._merged_long(symbols[:], k)
+    encoder = DropoutEncoder(model, 0.2, 1)
+    for text in TEXTS * 2:  # the second time from what is remembered
+        words = encoder.parts.findall(" " + text) if text else []
+        keys = encoder.keys(text, len(words)).tolist()
+        expected = [encoder._ids(encoder._merged_long(characters(word), key)) for word, key in zip(words, keys)]
+        assert encoder.text(text) == (b"".join(expected),)
+
+
+def test_each_occurrence_of_a_word_is_segmented_anew(model):
+    encoder = DropoutEncoder(model, 0.1, 0)
+    (content,) = piece_bytes(model)
+    found = set()
+    for k in range(300):
+        ids = np.frombuffer(encoder.text(f"{k}" + " international" * 20)[0], "<u4").tolist()
+        pieces = b"|".join(content[i] for i in ids).replace(b"| ", b"\n ").decode().split("\n")[-20:]
+        found.update(pieces)
+    assert len(found) > 20
+    unskipped = encoder.known[" international"]
+    skipping, _ = encoder._skipped([unskipped] * 20_000, encoder.keys("x", 20_000))
+    assert abs(len(skipping) / 20_000 - (1 - 0.9 ** (len(unskipped.candidates) // 8))) < 0.02
