@@ -13,6 +13,7 @@ from pulsebands.llm.main_text import extract_main_text
 from pulsebands.llm.merge_dropout import decode, encode_with_dropout
 from pulsebands.llm.packing import pack, token_pieces
 from pulsebands.llm.secret_scan import KINDS, joined, scan_secrets
+from pulsebands.llm.sharding import shard_groups
 from pulsebands.llm.simhash import near_duplicates
 from pulsebands.session import run_dir
 
@@ -89,3 +90,24 @@ def piece_encoding(spark: SparkSession, folder: str) -> DataFrame:
         "piece_ids",
         (F.xxhash64("text") == F.col("before")).alias("lossless"),
     )
+
+
+def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard of each document when equal texts stay together and 16 shards are about equally large."""
+    text = F.coalesce("text", F.lit(""))
+    sizes = _table(spark, folder, "documents").select(
+        "doc_id",
+        (F.octet_length(text) + 1).cast("bigint").alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.xxhash64(text).alias("text_hash"),
+    )
+    placed = shard_groups(sizes, "text_hash", "size", shards=16)
+    return placed.select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
