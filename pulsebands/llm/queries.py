@@ -15,6 +15,7 @@ from pulsebands.llm.packing import pack, token_pieces
 from pulsebands.llm.secret_scan import KINDS, joined, scan_secrets
 from pulsebands.llm.sharding import shard_groups
 from pulsebands.llm.simhash import near_duplicates
+from pulsebands.llm.token_alignment import align_tokens, with_link_scores
 from pulsebands.session import run_dir
 
 
@@ -111,3 +112,14 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-pair vocabulary and a piece model meet in each document."""
+    groups = F.col("groups")
+    aligned = align_tokens(_table(spark, folder, "documents").select("doc_id", "text")).select(
+        "doc_id", "n_a", "n_b", "links", F.when(groups == "", "").otherwise(F.sha2(groups, 256)).alias("groups_sha256")
+    )
+    return with_link_scores(aligned).select(
+        "doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum", "groups_sha256"
+    )
