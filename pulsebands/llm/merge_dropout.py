@@ -8,8 +8,8 @@ anew, and the same on every machine and in every repeated task. With dropout 0 t
 result is that of the SentencePiece library. Decoding gives back the text exactly.
 
 No piece of such a model spans from the end of a word over a space, so words are
-encoded one by one. Workers remember which candidates come up in a word after given
-skips, and the pieces if no more are skipped; the decisions are made for each occurrence.
+merged one by one: all words of one length in some texts at a time, each step taking the
+best candidate of every word. Nothing is remembered between texts.
 
 Defined cases: a null or empty text has no pieces, and decodes to an empty text;
 characters without a piece, and a literal U+2581, become byte pieces; repeated
@@ -28,7 +28,7 @@ import sentencepiece
 import xxhash
 from pyspark.sql import DataFrame
 
-from pulsebands.llm.row_batches import map_rows
+from pulsebands.llm.row_batches import map_rows, map_slices
 
 SPACE = "▁"
 # Stands for a literal U+2581; no text and no piece contains it.
@@ -38,24 +38,14 @@ LITERAL_SPACE = "\udfff"
 BETWEEN_SPACES = regex.compile(r" *[^ ]+| +")
 LETTERS_APART = regex.compile(r" *(?:\p{L}+|[^\p{L} ]+)| +")
 MIXED_PIECE = regex.compile(r"\p{L}[^\p{L}]|[^\p{L}▁]\p{L}")
-# Segmentations that a worker remembers before it forgets those of words not seen since the last so many.
-REMEMBERED = 250_000
-# Up to this many characters a plain list is the faster agenda, and segmentations are remembered.
+# Longer words are merged one at a time, with their agenda in a heap.
 SHORT = 64
+# Words merged at a time, and characters of texts encoded at a time (one longer text is encoded by itself).
+TOGETHER = 4_000
+BLOCK_CHARS = 1_000_000
 MASK = (1 << 64) - 1
 STEP, MIX = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
-NONE = float("inf")
-
-
-class Segmentation:
-    """A word after some skips: its ids if no more are skipped, and the candidates that come up until then."""
-
-    __slots__ = ("word", "skips", "first", "ids", "candidates", "after")
-
-    def __init__(self, word: str, skips: tuple[int, ...], ids: bytes, candidates: bytes):
-        self.word, self.skips, self.ids, self.candidates = word, skips, ids, candidates
-        self.first = skips[-1] + 1 if skips else 0
-        self.after: dict[int, Segmentation] | None = None
+NONE = np.iinfo(np.int32).max
 
 
 def mixed(numbers):
@@ -65,69 +55,111 @@ def mixed(numbers):
     return numbers ^ (numbers >> 32)
 
 
+class JoinedPieces:
+    """Which piece two neighbouring symbols make together, for arrays of symbols.
+
+    A table with open addressing: a pair is at its hash or at one of the next places.
+    """
+
+    BITS = 21
+
+    def __init__(self, pairs: dict[tuple[int, int], int], none: int):
+        self.keys = np.full(1 << self.BITS, -1, np.int64)
+        self.pieces = np.full(1 << self.BITS, none, np.int32)
+        if 2 * len(pairs) > len(self.keys):
+            raise ValueError("the model has too many pieces")
+        keys = np.array([left << 32 | right for left, right in pairs], np.int64)
+        for key, piece, place in zip(keys.tolist(), pairs.values(), self._places(keys).tolist()):
+            while self.keys[place] >= 0:
+                place = (place + 1) % len(self.keys)
+            self.keys[place], self.pieces[place] = key, piece
+
+    def _places(self, keys: np.ndarray) -> np.ndarray:
+        return (keys.view(np.uint64) * np.uint64(STEP) >> np.uint64(64 - self.BITS)).view(np.int64)
+
+    def find(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The joined pieces, or ``none``."""
+        keys = left.astype(np.int64) << 32 | right
+        places = self._places(keys)
+        held = self.keys[places]
+        wrong = np.nonzero((held != keys) & (held >= 0))
+        while len(wrong[0]):
+            places[wrong] = (places[wrong] + 1) % len(self.keys)
+            held = self.keys[places[wrong]]
+            still = (held != keys[wrong]) & (held >= 0)
+            wrong = tuple(axis[still] for axis in wrong)
+        return self.pieces[places]
+
+
 class DropoutEncoder:
-    """Encodes texts with the pieces of a model file's content."""
+    """Encodes texts with the pieces of a model file's content.
+
+    Symbols are the ids of pieces. A character that is no piece has the number of pieces and its
+    code point added, and ends as byte pieces if nothing takes it in.
+    """
 
     def __init__(self, model: bytes, dropout: float, seed: int):
         pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
-        ids = range(pieces.get_piece_size())
-        ordinary = [k for k in ids if not (pieces.is_control(k) or pieces.is_unknown(k) or pieces.is_byte(k) or pieces.is_unused(k))]
+        self.n = pieces.get_piece_size()
+        ordinary = [
+            k for k in range(self.n) if not (pieces.is_control(k) or pieces.is_unknown(k) or pieces.is_byte(k) or pieces.is_unused(k))
+        ]
         self.ids = {pieces.id_to_piece(k): k for k in ordinary}
         self.costs = {piece: -pieces.get_score(k) for piece, k in self.ids.items()}
-        self.packed = {piece: k.to_bytes(4, "little") for piece, k in self.ids.items()}
-        self.bytes = [pieces.piece_to_id(f"<0x{b:02X}>").to_bytes(4, "little") for b in range(256)]
+        self.bytes = np.array([pieces.piece_to_id(f"<0x{b:02X}>") for b in range(256)], np.int32)
+        # Order of the pieces in an agenda; pieces of equal score are equal.
+        self.order = np.full(self.n + 1, NONE, np.int32)
+        self.order[list(self.ids.values())] = np.unique(list(self.costs.values()), return_inverse=True)[1]
+        self.symbols = np.arange(self.n, self.n + 0x110000, dtype=np.int32)
+        for piece, k in self.ids.items():
+            if len(piece) == 1:
+                self.symbols[ord(piece)] = k
+        self.symbols[ord(" ")], self.symbols[ord(SPACE)] = self.symbols[ord(SPACE)], self.n + ord(SPACE)
+        # A space in a text is the mark in a piece.
+        symbol = {c: int(self.symbols[ord(" " if c == SPACE else c)]) for c in set("".join(self.ids))} | self.ids
+        halves = ((piece[:k], piece[k:], whole) for piece, whole in self.ids.items() for k in range(1, len(piece)))
+        self.joined = JoinedPieces({(symbol[a], symbol[b]): whole for a, b, whole in halves if a in symbol and b in symbol}, self.n)
         # Candidates with a hash below this are skipped.
         self.limit = min(int(dropout * 2**64), MASK)
         self.parts = BETWEEN_SPACES if any(map(MIXED_PIECE.search, self.ids)) else LETTERS_APART
         self.seed = seed
-        self.known: dict[str, Segmentation] = {}
-        self.older: dict[str, Segmentation] = {}
-        self.remembered = 0
-
-    def _ids(self, pieces: list[str]) -> bytes:
-        """Unsigned 32-bit numbers, lowest byte first."""
-        return b"".join([self.packed.get(piece) or self._as_bytes(piece) for piece in pieces])
-
-    def _segmentation(self, word: str, skips: tuple[int, ...] = ()) -> Segmentation:
-        pieces, candidates = self._merged(characters(word), skips)
-        self.remembered += 1
-        return Segmentation(word, skips, self._ids(pieces), np.array(candidates[skips[-1] + 1 if skips else 0 :], "<u8").tobytes())
-
-    def _first(self, word: str) -> Segmentation:
-        """The segmentation of a word without skips."""
-        if self.remembered >= REMEMBERED:
-            self.older, self.known, self.remembered = self.known, {}, 0
-        found = self.known[word] = self.older.get(word) or self._segmentation(word)
-        return found
-
-    def _as_bytes(self, character: str) -> bytes:
-        return b"".join([self.bytes[b] for b in character.replace(LITERAL_SPACE, SPACE).encode()])
-
-    def _merged(self, symbols: list[str], skips: tuple[int, ...]) -> tuple[list[str], list[int]]:
-        """Pieces of a word of usual length if the candidates with these numbers are skipped, and all candidates.
-
-        The agenda has a place for each pair of neighbours.
-        """
-        cost, candidates = self.costs.get, []
-        starts = list(range(len(symbols)))
-        agenda = [cost(a + b, NONE) for a, b in zip(symbols, symbols[1:])]
-        while agenda and (best := min(agenda)) < NONE:
-            k = agenda.index(best)
-            joined = symbols[k] + symbols[k + 1]
-            candidates.append(starts[k] << 32 | self.ids[joined])
-            if len(candidates) - 1 in skips:
-                agenda[k] = NONE
-                continue
-            symbols[k] = joined
-            del symbols[k + 1], starts[k + 1], agenda[k]
-            if k < len(agenda):
-                agenda[k] = cost(joined + symbols[k + 1], NONE)
-            if k:
-                agenda[k - 1] = cost(symbols[k - 1] + joined, NONE)
-        return symbols, candidates
-
-    def _merged_long(self, symbols: list[str], key: int) -> list[str]:
-        """Pieces of the occurrence of a long word that has this key, with the agenda in a heap."""
+
+    def _merged(self, symbols: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """The symbols that words of one length (a row each) are merged to, with -1 behind them."""
+        n, length = symbols.shape
+        merged, rows, columns = np.empty_like(symbols), np.arange(n), np.arange(length)
+        # For each word: symbols, where they start, the piece that each makes with the next one, and its order in the agenda.
+        state = np.empty((n, 4, length), np.int32)
+        state[:, 0], state[:, 1], state[:, 2] = symbols, columns, self.n
+        state[:, 2, :-1] = self.joined.find(symbols[:, :-1], symbols[:, 1:])
+        state[:, 3] = self.order[state[:, 2]]
+        while len(rows):
+            best = state[:, 3].argmin(axis=1)
+            going = state[np.arange(len(rows)), 3, best] < NONE
+            if not going.all():
+                merged[rows[~going]] = state[~going, 0]
+                state, rows, keys, best = state[going], rows[going], keys[going], best[going]
+            here = np.arange(len(rows))
+            joined = state[here, 2, best]
+            candidates = state[here, 1, best].astype(np.uint64) << np.uint64(32) | joined.astype(np.uint64)
+            skipped = mixed(keys ^ candidates * np.uint64(STEP)) < np.uint64(self.limit)
+            state[here[skipped], 3, best[skipped]] = NONE
+            here, best, joined = here[~skipped], best[~skipped], joined[~skipped]
+            # The joined piece takes the place of its first symbol, and what is behind it moves up.
+            before = state[here]
+            after = before.copy()
+            np.copyto(after[:, :, :-1], before[:, :, 1:], where=(columns[:-1] > best[:, None])[:, None])
+            after[:, :, -1] = -1, 0, self.n, NONE
+            each = np.arange(len(here))
+            after[each, 0, best] = joined
+            for changed in (best, np.maximum(best - 1, 0)):
+                found = self.joined.find(after[each, 0, changed], after[each, 0, changed + 1])
+                after[each, 2, changed], after[each, 3, changed] = found, self.order[found]
+            state[here] = after
+        return merged
+
+    def _merged_long(self, symbols: list[str], key: int) -> list[int]:
+        """Symbols of the occurrence of a long word that has this key, with the agenda in a heap."""
         n = len(symbols)
         before, after = list(range(-1, n - 1)), list(range(1, n + 1))
         agenda: list[tuple] = []
@@ -152,58 +184,46 @@ class DropoutEncoder:
                 offer(left, following)
             if before[left] >= 0:
                 offer(before[left], left)
-        return [s for s in symbols if s]
-
-    def text(self, text: str | None) -> tuple[bytes]:
-        if not text:
-            return (b"",)
-        words = self.parts.findall(" " + text)
-        out: list[bytes] = [b""] * len(words)
-        keys = self.keys(text, len(words))
-        known, short, found = self.known, [], []
-        for k, word in enumerate(words):
-            if len(word) > SHORT:
-                out[k] = self._ids(self._merged_long(characters(word), int(keys[k])))
+        return [self.ids[s] if s in self.ids else self.n + ord(s.replace(LITERAL_SPACE, SPACE)) for s in symbols if s]
+
+    def texts(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each text, as unsigned 32-bit numbers, lowest byte first."""
+        words = [self.parts.findall(" " + text) if text else [] for text in texts]
+        keys = np.concatenate([np.zeros(0, np.uint64), *(self.keys(text, len(w)) for text, w in zip(texts, words) if text)])
+        ends = np.cumsum([0, *(sum(map(len, w)) for w in words)])
+        words = [word for w in words for word in w]
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        starts = np.cumsum(sizes) - sizes
+        found = self.symbols[np.frombuffer("".join(words).encode("utf-32-le"), "<u4")]
+        for size in np.unique(sizes).tolist():
+            same = np.flatnonzero(sizes == size)
+            if size > SHORT:
+                for k in same.tolist():
+                    merged = self._merged_long(characters(words[k]), int(keys[k]))
+                    found[starts[k] : starts[k] + size] = -1
+                    found[starts[k] : starts[k] + len(merged)] = merged
                 continue
-            segmentation = known.get(word)
-            if segmentation is None:
-                segmentation = self._first(word)
-                known = self.known
-            out[k] = segmentation.ids
-            short.append(k)
-            found.append(segmentation)
-        places = np.array(short, np.int64)
-        while self.limit and found:
-            which, numbers = self._skipped(found, keys[places])
-            places = places[which]
-            after = []
-            for k, number, place in zip(which.tolist(), numbers.tolist(), places.tolist()):
-                before = found[k]
-                if before.after is None:
-                    before.after = {}
-                segmentation = before.after.get(number)
-                if segmentation is None:
-                    segmentation = before.after[number] = self._segmentation(before.word, (*before.skips, before.first + number))
-                out[place] = segmentation.ids
-                after.append(segmentation)
-            found = after
-        return (b"".join(out),)
+            for some in np.split(same, range(TOGETHER, len(same), TOGETHER)):
+                places = starts[some][:, None] + np.arange(size)
+                found[places] = self._merged(found[places], keys[some])
+        return self._ids(found, ends)
+
+    def _ids(self, symbols: np.ndarray, ends: np.ndarray) -> list[bytes]:
+        """Ids of the texts that end at the given places, with byte pieces for characters that are left."""
+        left = symbols >= self.n
+        characters_left = (symbols[left] - self.n).astype("<u4")
+        sizes = (symbols >= 0).astype(np.int64)
+        sizes[left] += np.searchsorted([0x80, 0x800, 0x10000], characters_left, side="right")
+        ids = np.repeat(symbols, sizes)
+        encoded = characters_left.tobytes().decode("utf-32-le").encode()
+        ids[np.repeat(left, sizes)] = self.bytes[np.frombuffer(encoded, np.uint8)]
+        ends = np.r_[0, np.cumsum(sizes)][ends].tolist()
+        return [ids[a:b].astype("<u4").tobytes() for a, b in zip(ends, ends[1:])]
 
     def keys(self, text: str, n: int) -> np.ndarray:
         """The key of each of the n words of a text."""
         return mixed(np.arange(n, dtype=np.uint64) * np.uint64(STEP) ^ np.uint64(xxhash.xxh64_intdigest(text, self.seed)))
 
-    def _skipped(self, found: list[Segmentation], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which occurrences skip one of their candidates, and the number of the first that each skips."""
-        packed = [segmentation.candidates for segmentation in found]
-        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 8
-        candidates = np.frombuffer(b"".join(packed), "<u8")
-        hashes = mixed(np.repeat(keys, sizes) ^ candidates * np.uint64(STEP))
-        skipped = np.flatnonzero(hashes < np.uint64(self.limit))
-        owners = np.repeat(np.arange(len(packed)), sizes)[skipped]
-        first = np.flatnonzero(np.diff(owners, prepend=-1))
-        return owners[first], skipped[first] - (np.cumsum(sizes) - sizes)[owners[first]]
-
 
 def characters(word: str) -> list[str]:
     return list(word.replace(SPACE, LITERAL_SPACE).replace(" ", SPACE))
@@ -225,7 +245,19 @@ def encode_with_dropout(df: DataFrame, dropout: float = 0.1, seed: int = 0, mode
     """``df`` with ``text`` replaced by ``ids``: piece ids as unsigned 32-bit numbers, lowest byte first."""
     model = _model(df, model_path)
     setup = lambda: (shared_encoder(model.value, dropout, seed),)
-    return map_rows(df, ["text"], lambda text, encoder: encoder.text(text), "ids binary", setup)
+    return map_slices(df, ["text"], encoded_texts, "ids binary", setup)
+
+
+def encoded_texts(columns: list[list], encoder: DropoutEncoder) -> tuple[list[bytes]]:
+    ids: list[bytes] = []
+    block, chars = [], 0
+    for text in columns[0]:
+        if chars + len(text or "") > BLOCK_CHARS:
+            ids += encoder.texts(block)
+            block, chars = [], 0
+        block.append(text)
+        chars += len(text or "")
+    return (ids + encoder.texts(block),)
 
 
 def piece_bytes(model: bytes) -> tuple[list[bytes]]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,6 +27,17 @@ def map_rows(
     row's inputs and then what ``setup`` returned, which runs once in each
     task. Other columns are passed on, unless a new one has their name.
     """
+    return map_slices(df, inputs, lambda columns, *extra: zip(*(function(*row, *extra) for row in zip(*columns))), made, setup)
+
+
+def map_slices(
+    df: DataFrame,
+    inputs: list[str],
+    function: Callable[..., Iterable],
+    made: str,
+    setup: Callable[[], tuple] = tuple,
+) -> DataFrame:
+    """Like ``map_rows``, for a ``function`` that takes a list of columns of some rows and returns the new columns."""
     new = T.StructType.fromDDL(made)
     passed = [f for f in df.schema.fields if f.name not in inputs and f.name not in new.names]
 
@@ -36,8 +47,8 @@ def map_rows(
         for batch in batches:
             for start in range(0, batch.num_rows, SLICE_ROWS):
                 columns = batch.slice(start, SLICE_ROWS).columns
-                rows = [function(*row, *extra) for row in zip(*(c.to_pylist() for c in columns[len(passed) :]))]
-                arrays = columns[: len(passed)] + [pa.array(values, field.type) for values, field in zip(zip(*rows), types)]
+                made_here = function([c.to_pylist() for c in columns[len(passed) :]], *extra)
+                arrays = columns[: len(passed)] + [pa.array(values, field.type) for values, field in zip(made_here, types)]
                 yield pa.RecordBatch.from_arrays(arrays, sent.names)
 
     # Columns are sent under numbers, as some names cannot be; they get theirs back afterwards.

@@ -10,7 +10,7 @@ import sentencepiece
 from made_up_text import documents_with_copies, prose
 from tokenizers import Tokenizer
 
-from pulsebands.llm.merge_dropout import DropoutEncoder, characters, decode_ids, piece_bytes
+from pulsebands.llm.merge_dropout import DropoutEncoder, characters, decode_ids, encoded_texts, piece_bytes
 from pulsebands.llm.packing import pack, packed_sequences, token_pieces
 from pulsebands.llm.pattern_packing import pack_lengths
 
@@ -68,7 +68,7 @@ def test_without_dropout_pieces_are_those_of_the_library(model):
     library = sentencepiece.SentencePieceProcessor(model_proto=model)
     encoder = DropoutEncoder(model, 0, 0)
     for text in TEXTS:
-        assert np.frombuffer(encoder.text(text)[0], "<u4").tolist() == library.encode(text)
+        assert np.frombuffer(encoder.texts([text])[0], "<u4").tolist() == library.encode(text)
 
 
 def test_dropout_varies_by_seed_repeats_and_is_lossless(model):
@@ -77,8 +77,8 @@ def test_dropout_varies_by_seed_repeats_and_is_lossless(model):
     for seed in range(4):
         encoders = DropoutEncoder(model, 0.2, seed), DropoutEncoder(model, 0.2, seed)
         for text in [*TEXTS, "▁ literal ▁x"]:
-            ids = encoders[0].text(text)[0]
-            assert ids == encoders[1].text(text)[0]
+            ids = encoders[0].texts([text])[0]
+            assert ids == encoders[1].texts([text])[0]
             assert decode_ids(ids, content) == (text,)
             found.setdefault(text, set()).add(ids)
     assert len(found[prose(7, 400)]) == 4
@@ -86,11 +86,11 @@ def test_dropout_varies_by_seed_repeats_and_is_lossless(model):
 
 def test_both_agendas_merge_alike(model):
     encoder = DropoutEncoder(model, 0.2, 1)
-    for text in TEXTS * 2:  # the second time from what is remembered
+    for text in TEXTS:
         words = encoder.parts.findall(" " + text) if text else []
         keys = encoder.keys(text, len(words)).tolist()
-        expected = [encoder._ids(encoder._merged_long(characters(word), key)) for word, key in zip(words, keys)]
-        assert encoder.text(text) == (b"".join(expected),)
+        symbols = np.array([s for word, key in zip(words, keys) for s in encoder._merged_long(characters(word), key)], np.int32)
+        assert encoder.texts([None, text]) == [b"", *encoder._ids(symbols, np.array([0, len(symbols)]))]
 
 
 def test_each_occurrence_of_a_word_is_segmented_anew(model):
@@ -98,10 +98,17 @@ def test_each_occurrence_of_a_word_is_segmented_anew(model):
     (content,) = piece_bytes(model)
     found = set()
     for k in range(300):
-        ids = np.frombuffer(encoder.text(f"{k}" + " international" * 20)[0], "<u4").tolist()
+        ids = np.frombuffer(encoder.texts([f"{k}" + " international" * 20])[0], "<u4").tolist()
         pieces = b"|".join(content[i] for i in ids).replace(b"| ", b"\n ").decode().split("\n")[-20:]
         found.update(pieces)
     assert len(found) > 20
-    unskipped = encoder.known[" international"]
-    skipping, _ = encoder._skipped([unskipped] * 20_000, encoder.keys("x", 20_000))
-    assert abs(len(skipping) / 20_000 - (1 - 0.9 ** (len(unskipped.candidates) // 8))) < 0.02
+    # The space and the letter are the only candidate, which one occurrence in ten skips.
+    pieces = len(encoder.texts([" a" * 20_000])[0]) / 4
+    assert abs(pieces / 20_000 - 1.1) < 0.01
+
+
+def test_texts_together_are_encoded_like_each_alone(model):
+    encoder = DropoutEncoder(model, 0.2, 3)
+    texts = [None, *TEXTS, "▁", "\U0001f600é " * 40_000, *TEXTS]
+    (together,) = encoded_texts([texts], encoder)
+    assert together == [encoder.texts([text])[0] for text in texts]
