@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +27,7 @@ from pulsebands.session import materialize
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
-INDEX_COLUMNS = "digest STRING, keep_id BIGINT, keep_row BIGINT, batch STRING"
+INDEX_COLUMNS = "digest STRING, keep_id BIGINT, batch STRING"
 
 
 def text_digest(text) -> F.Column:
@@ -39,19 +40,32 @@ class DigestIndex:
 
     ``path`` must be a folder that the whole cluster shares. ``buckets`` is
     fixed when the index is made; choose it for the size the index will
-    reach (a bucket of some 100 MB sorts in memory).
+    reach (a bucket of some 100 MB sorts in memory). Opening the index with another
+    number is an error, as texts would be looked for in the wrong buckets.
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = 32):
         self.spark = spark
         self.buckets = buckets
         self.table = "digest_index_" + hashlib.sha256(path.encode()).hexdigest()[:16]
+        self._check_buckets(f"{path.rstrip('/')}/_buckets")
         location = path.replace("'", "\\'")
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.table} ({INDEX_COLUMNS}) USING parquet "
             f"CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS LOCATION '{location}'"
         )
 
+    def _check_buckets(self, path: str) -> None:
+        """Compare the number of buckets with the one stored beside the index, or store it."""
+        try:
+            stored = self.spark.read.schema("buckets int").parquet(path).first()
+        except AnalysisException:
+            stored = None
+        if stored is None:
+            self.spark.range(1).select(F.lit(self.buckets).alias("buckets")).write.mode("overwrite").parquet(path)
+        elif stored.buckets != self.buckets:
+            raise ValueError(f"the index has {stored.buckets} buckets, not {self.buckets}")
+
     def rows(self) -> DataFrame:
         return self.spark.table(self.table)
 
@@ -84,14 +98,15 @@ class DigestIndex:
         )
         fresh = groups.join(self.rows().hint("merge"), "digest", "left_anti")
         (
-            fresh.select("digest", "keep_id", "keep_row", F.lit(batch).alias("batch"))
+            fresh.select("digest", "keep_id", F.lit(batch).alias("batch"))
             .repartition(self.buckets, "digest")
             .write.format("parquet").mode("append")
             .bucketBy(self.buckets, "digest").sortBy("digest").saveAsTable(self.table)
         )
+        # Row numbers hold for this run only, so the row that stays is always the one found in it.
         own_row = F.when(F.col("batch") == batch, F.col("keep_row"))
         kept = materialize(
-            groups.select("digest", "group_size")
+            groups.select("digest", "group_size", "keep_row")
             .join(self.rows().hint("merge"), "digest")
             .select("digest", "group_size", "keep_id", own_row.alias("keep_row")),
             "digest-keepers",

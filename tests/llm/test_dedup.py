@@ -7,6 +7,7 @@ import random
 import re
 from collections import defaultdict
 
+import pytest
 from made_up_text import documents_with_copies
 
 from pulsebands.llm.exact_dedup import DigestIndex
@@ -40,6 +41,16 @@ def test_later_batches_lose_known_texts_and_a_repeated_batch_changes_nothing(spa
     assert DigestIndex(spark, path, 2).rows().count() == 3
 
 
+def test_repeated_batch_keeps_the_same_texts_in_other_partitions(spark):
+    rows = spark.createDataFrame([(None if k % 3 else k, f"text {k % 7}") for k in range(20)], "doc_id bigint, text string")
+    path = run_dir(spark, "index")
+    for parts in (1, 5, 2):
+        found = DigestIndex(spark, path, 2).add(rows.repartition(parts), "only").where("kept").collect()
+        assert len({r.text_sha256 for r in found}) == len(found) == 7
+    with pytest.raises(ValueError):
+        DigestIndex(spark, path, 4)
+
+
 def _without_repeated_lines(rows):
     def key(line):
         return line.strip(" \t\n\x0b\f\r").translate(LOWER)
