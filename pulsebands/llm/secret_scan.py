@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 import re
+from bisect import bisect_right
 
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
@@ -66,6 +67,18 @@ def pattern_spans(text: str) -> list[tuple[int, int, str]]:
     return found
 
 
+def covered(spans: list[tuple[int, int, str]]) -> tuple[list[int], list[int]]:
+    """Starts and ends of the stretches that the spans cover, in order."""
+    starts, ends = [], []
+    for start, end, _ in sorted(spans):
+        if ends and start < ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
+    return starts, ends
+
+
 def is_random(string: str, words: tiktoken.Encoding) -> bool:
     return not KNOWN.fullmatch(string) and len(string) <= MAX_CHARS_PER_TOKEN * len(words.encode_ordinary(string))
 
@@ -85,10 +98,11 @@ def random_parts(run: str, words: tiktoken.Encoding) -> list[tuple[int, int]]:
 def find_secrets(text: str | None, words: tiktoken.Encoding) -> tuple[list[dict]]:
     text = text or ""
     spans = pattern_spans(text)
-    taken = [(a, b) for a, b, _ in spans]
+    starts, ends = covered(spans)
 
     def is_free(start: int, end: int) -> bool:
-        return not any(a < end and start < b for a, b in taken)
+        following = bisect_right(ends, start)
+        return following == len(ends) or starts[following] >= end
 
     for run in RUN.finditer(text):
         start, end = run.span()
