@@ -7,8 +7,9 @@ one holds the article. An ``article`` or ``main`` element around it is taken
 whole; otherwise its siblings stay too where they score well or are plain
 paragraphs and headings. Menus, page headers, footers, sidebars, notices,
 adverts, forms and reader comments are left out before, by element, role and name.
-On a page without ``article`` or ``main``, a form or an element with such a name stays if
-it holds most of the text, as it is then a wrapper around the article.
+A name counts if all its words are known, as in "site-footer" but not in "has-sidebar".
+A form or an element with such a name stays if it holds most of the text of the ``article`` or
+``main`` around it, or of a page without these, as it is then a wrapper around the article.
 
 Defined cases: a null or empty page and a page without text give an empty text;
 markup that is left open or cut off ends with the page; repeated rows get a
@@ -50,6 +51,8 @@ LEFT_OUT = frozenset(
     "video audio menu dialog fieldset".split()
 )
 LEFT_OUT_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert menu menubar toolbar".split())
+# What may be in a head; anything else ends it, with or without an end tag.
+IN_HEAD = frozenset("title meta link script style base noscript template object bgsound".split())
 COMMENT_NAMES = frozenset("comment comments commentlist respond disqus replies".split())
 # Words in class and id of other page parts that are not the article.
 LEFT_OUT_NAMES = frozenset(
@@ -58,6 +61,14 @@ LEFT_OUT_NAMES = frozenset(
     "breadcrumb breadcrumbs footer masthead related recommended recommendations share sharing social newsletter subscribe "
     "subscription signup login search pagination pager toolbar skip".split()
 )
+# Words that say where or what kind of box such a part is.
+PLACE_NAMES = frozenset(
+    "site page main top bottom left right header head area box container wrapper wrap block bar list item items links link text title "
+    "section inner outer primary secondary global slot unit content post posts entry user reader form body thread id js "
+    "fixed sticky mobile desktop".split()
+)
+KNOWN_NAMES = COMMENT_NAMES | LEFT_OUT_NAMES | PLACE_NAMES
+WORDS = re.compile(r"[a-z]+")
 WHOLE = ("article", "main")
 BY_NAME, ALWAYS = 1, 2
 PARAGRAPHS = frozenset("p pre blockquote li td th dd dt figcaption".split())
@@ -93,9 +104,13 @@ class Page:
 
     def _text(self, text: str) -> None:
         if text:
+            if self.tags[self.open[-1]] == "head" and not text.isspace():
+                self.open.pop()
             self.texts.append((self.open[-1], self.block, unescape(text)))
 
     def _start(self, tag: str, attributes: str) -> None:
+        if tag not in IN_HEAD and self.tags[self.open[-1]] == "head":
+            self.open.pop()
         closed = ENDS.get(tag) or (() if tag in INLINE or tag in VOID else ("p",))
         for k in range(len(self.open) - 1, 0, -1):
             if (name := self.tags[self.open[k]]) in closed:
@@ -132,9 +147,14 @@ class Page:
             whole[k] &= not gone[k]
             whole[self.parents[k]] |= whole[k]
         self.texts = [t for t in self.texts if not gone[t[0]]]
-        if BY_NAME in self.left_out and not whole[0]:
-            held = self._held()
-            whole = [2 * points > held[0] for points in held]
+        if BY_NAME in self.left_out:
+            held, scope = self._held(), [0] * len(self.tags)
+            for k in range(1, len(self.tags)):
+                up = self.parents[k]
+                scope[k] = up if self.tags[up] in WHOLE else scope[up]
+                # Beside an article, nothing else can hold the text of the page.
+                if scope[k] or not whole[0]:
+                    whole[k] |= 2 * held[k] > held[scope[k]]
         for k in range(1, len(self.tags)):
             out[k] = out[self.parents[k]] or gone[k] or self.left_out[k] == BY_NAME and not whole[k]
         self.texts = [t for t in self.texts if not out[t[0]]]
@@ -177,11 +197,15 @@ def apart(tag: str, attributes: str) -> int:
     for name, *values in ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(values).lower()
         if name in ("class", "id"):
-            words = re.split(r"[^a-z]+", value)
-            if not COMMENT_NAMES.isdisjoint(words):
-                return ALWAYS
-            if tag not in WHOLE and not LEFT_OUT_NAMES.isdisjoint(words):
-                found = BY_NAME
+            for words in map(WORDS.findall, value.split()):
+                if COMMENT_NAMES.isdisjoint(words) and LEFT_OUT_NAMES.isdisjoint(words):
+                    continue
+                if not KNOWN_NAMES.issuperset(words):
+                    continue
+                if not COMMENT_NAMES.isdisjoint(words):
+                    return ALWAYS
+                if tag not in WHOLE:
+                    found = BY_NAME
         elif name == "role" and value == "form":
             found = BY_NAME
         elif (

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from made_up_text import prose
 
@@ -50,6 +52,53 @@ def test_an_article_at_the_top_level_stays_whole():
     assert main_text(page) == (f"{TEXT.strip()} loose quoted code one two {TEXT.strip()}",)
 
 
+CLUTTER = (
+    "<div class='site-footer'><p>f</p></div>",
+    "<div id=cookie-banner><p>We use cookies</p></div>",
+    "<div class='ad-slot'>Buy now</div>",
+    "<ul class='nav-menu'><li><a href=x>entry</a></ul>",
+    f"<div id=comments class=comments-area><ol class=comment-list><li><p>{TEXT}{TEXT}{TEXT}</p></ol></div>",
+)
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<html><head><title>t</title><meta charset=utf-8><body><p>{TEXT}</p>{{}}",
+        f"<html><head><title>t</title><p>{TEXT}</p>{{}}",
+        f"<main><div class='content has-sidebar'><p>{TEXT}</p></div>{{}}</main>",
+        f"<article><div class='elementor-widget'><p>{TEXT}</p></div>{{}}</article>",
+        f"<article><div class='widget'><p>{TEXT}</p></div>{{}}</article>",
+        f"<article class='post comments-open'><p>{TEXT}</p>{{}}</article>",
+        f"<div class='post no-comments'><p>{TEXT}</p>{{}}</div>",
+    ],
+)
+def test_names_that_only_mention_a_page_part(page):
+    assert main_text(page.format("")) == (TEXT.strip(),)
+    assert main_text(page.format("".join(CLUTTER))) == (TEXT.strip(),)
+
+
+def test_an_article_spread_over_several_boxes_stays_whole():
+    boxes = "".join(f"<div class='elementor-widget'><p>{k} {TEXT}</p></div>" for k in range(4))
+    assert main_text(f"<body><div>{boxes}</div>{CLUTTER[0]}") == (" ".join(f"{k} {TEXT.strip()}" for k in range(4)),)
+
+
+@pytest.mark.parametrize("seed", range(60))
+def test_made_up_articles_come_back_exactly(seed):
+    rng = random.Random(seed)
+    blocks, markup = [], []
+    for k in range(rng.randrange(3, 9)):
+        text = " ".join(prose(seed * 10 + k, rng.randrange(30, 90)).split())
+        tag = rng.choice(("p", "p", "p", "blockquote", "h2"))
+        blocks.append(text)
+        words = text.replace(" ", rng.choice((" ", "\n  ", " <b></b>")), 3)
+        markup.append(f"<{tag}>{words}" + f"</{tag}>" * (tag != "p" or rng.random() < 0.5))
+    clutter = [rng.choice(CLUTTER) for _ in range(3)]
+    wrapper = rng.choice(("article", "main", "div", "div class=post"))
+    page = f"{clutter[0]}<{wrapper}>{''.join(markup)}</{wrapper.split()[0]}>{clutter[1]}{clutter[2]}"
+    assert main_text(rng.choice(("", "<!doctype html><html><head><title>t</title></head><body>")) + page) == (" ".join(blocks),)
+
+
 def test_deeply_nested_and_long_pages():
     assert main_text("<div>" * 20_000 + "x") == ("x",)
     assert len(main_text("<p>" + "word " * 200_000)[0]) == 999_999

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from pulsebands.llm.compression_rules import quality_rules
 from pulsebands.llm.exact_dedup import DigestIndex
+from pulsebands.llm.language_id import identify_languages
+from pulsebands.llm.license_scan import scan_licenses
 from pulsebands.llm.line_dedup import drop_repeated_lines
+from pulsebands.llm.main_text import extract_main_text
 from pulsebands.llm.merge_dropout import decode, encode_with_dropout
 from pulsebands.llm.packing import pack, token_pieces
 from pulsebands.llm.secret_scan import redact_secrets, scan_secrets
@@ -15,6 +19,12 @@ from pulsebands.llm.simhash import near_duplicates
 from pulsebands.session import run_dir
 
 ONE_ROW_EACH = {
+    "main text": lambda docs: extract_main_text(docs.withColumn("html", F.col("text"))),
+    "languages": lambda docs: identify_languages(
+        docs.withColumn("html", F.col("text")).withColumn("url", F.col("source")),
+        docs.sparkSession.createDataFrame([("one text", "en"), ("ein Text", "de")], "text string, lang string"),
+    ),
+    "licences": lambda docs: scan_licenses(docs.withColumn("path", F.col("source"))),
     "quality_rules": quality_rules,
     "exact": lambda docs: DigestIndex(docs.sparkSession, run_dir(docs.sparkSession, "index"), 2).add(docs, "first"),
     "lines": drop_repeated_lines,
