@@ -160,3 +160,19 @@ def guideline_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     return joined.groupBy(
         F.col("b.cvd_status").alias("cvd_status"), F.col("b.final_band").alias("band_before"), F.col("a.final_band").alias("band_after")
     ).agg(F.count(F.lit(1)).alias("n"), more.alias("newly_breached"))
+
+
+def exceedance_changes(reported: DataFrame, final: DataFrame) -> DataFrame:
+    """Patients per month and marker whose monthly exceedance was added, removed or changed since it was reported."""
+    keys = ["score_month", "loinc_code", "patient_id"]
+    before = reported.select(*keys, F.col("mean_i_month").alias("before"), F.lit(True).alias("was_reported"))
+    after = final.select(*keys, F.col("mean_i_month").alias("after"), F.lit(True).alias("is_final"))
+    both = before.join(after, keys, "full")
+    was, now = F.col("was_reported").isNotNull(), F.col("is_final").isNotNull()
+    return both.groupBy("score_month", "loinc_code").agg(
+        F.count_if(was).alias("reported_count"),
+        F.count_if(now).alias("final_count"),
+        F.count_if(was & now & (F.abs(F.col("after") - F.col("before")) > 0.00001)).alias("changed"),
+        F.count_if(~was).alias("added"),
+        F.count_if(~now).alias("removed"),
+    )

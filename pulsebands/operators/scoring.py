@@ -26,8 +26,8 @@ from pulsebands.functions import one_place, round_half_up
 from pulsebands.operators.bands import TIER_COLUMNS, data_tier_code, marker_tier
 
 EXACT = "decimal(38,10)"
-# A reading of this size or more is a typing error. It is no usable value, and leaves room in exact sums.
-LARGEST_READING = 1e12
+# Readings below this size are summed exactly, whatever their order; larger ones do not fit and are summed as doubles.
+EXACT_BELOW = 1e12
 WORSENING, IMPROVING, STABLE = "WORSENING", "IMPROVING", "STABLE"
 UNSTABLE = "UNSTABLE"
 
@@ -43,9 +43,13 @@ def _marker_name(code: Column) -> Column:
     return expr
 
 
-def acute_encounter_flag(readings: DataFrame, encounters: DataFrame, cfg: C.RiskConfig) -> DataFrame:
+def acute_encounter_flag(
+    readings: DataFrame, encounters: DataFrame, cfg: C.RiskConfig, if_also: Column | None = None, encounter_fields: tuple[str, ...] = ()
+) -> DataFrame:
     """Add ``is_acute_sbp``: SBP readings whose encounter class is acute (exact text).
 
+    A further condition may compare the reading with ``encounter_fields`` of the encounter.
+
     Rows that cannot match (other markers, no encounter) join on their own id
     with a different tag, so they never match and never pile up in the
     partition of a NULL or constant key.
@@ -59,18 +63,19 @@ def acute_encounter_flag(readings: DataFrame, encounters: DataFrame, cfg: C.Risk
     )
     acute = (
         encounters.filter(F.col("encounter_class").isin(*cfg.acute_classes))
-        .select(F.col("encounter_id").alias("_jk"), F.lit(0).alias("_jt"), F.lit(1).alias("_acute"))
+        .select(F.col("encounter_id").alias("_jk"), F.lit(0).alias("_jt"), F.lit(1).alias("_acute"), *encounter_fields)
         .dropDuplicates(["_jk"])
     )
     joined = left.join(acute, ["_jk", "_jt"], "left")
-    return joined.withColumn("is_acute_sbp", F.coalesce(F.col("_acute"), F.lit(0))).drop("_jk", "_jt", "_acute")
+    acute_sbp = F.col("_acute") if if_also is None else F.when(if_also, F.col("_acute"))
+    return joined.withColumn("is_acute_sbp", F.coalesce(acute_sbp, F.lit(0))).drop("_jk", "_jt", "_acute", *encounter_fields)
 
 
 def window_readings(observations: DataFrame, cfg: C.RiskConfig) -> DataFrame:
     """Usable readings of the five markers inside the window (filters reach the scan)."""
     return observations.filter(
         F.col("loinc_code").isin(*C.SCORED_MARKERS)
-        & (F.abs("value_numeric") < LARGEST_READING)
+        & F.col("value_numeric").isNotNull()
         & (F.col("value_excluded") == 0)
         & F.col("observation_date").between(F.lit(cfg.window_start), F.lit(cfg.window_end))
     ).select("observation_id", "patient_id", "encounter_id", "loinc_code", "value_numeric", "observation_date", "value_excluded")
@@ -98,20 +103,28 @@ def scoring_window(observations: DataFrame, encounters: DataFrame, cohort: DataF
 
 
 def month_rollup(flagged_readings: DataFrame, *keys: Column) -> DataFrame:
-    """Readings per (patient, marker, month) and further ``keys``: all, non-acute, and the exact non-acute sum."""
+    """Readings per (patient, marker, month) and further ``keys``: all, non-acute, and the non-acute sum in two parts."""
     non_acute = F.col("is_acute_sbp") == 0
+    is_large = F.abs("value_numeric") >= EXACT_BELOW
     return flagged_readings.groupBy(
         "patient_id", "loinc_code", F.date_format("observation_date", "yyyy-MM").alias("score_month"), *keys
     ).agg(
         F.count(F.lit(1)).alias("reading_count"),
         F.count(F.when(non_acute, F.col("value_numeric"))).alias("n_x"),
-        F.sum(F.when(non_acute, F.col("value_numeric").cast(EXACT))).alias("sum_x"),
+        F.sum(F.when(non_acute & ~is_large, F.col("value_numeric").cast(EXACT))).alias("sum_x"),
+        F.sum(F.when(non_acute & is_large, F.col("value_numeric"))).alias("sum_large_x"),
     )
 
 
+def _whole_sum(exact: str | Column, large: str | Column) -> Column:
+    """Both parts of a sum as a double; NULL only if both are."""
+    exact, large = (F.col(c) if isinstance(c, str) else c for c in (exact, large))
+    return F.when(large.isNull(), exact.cast("double")).otherwise(F.coalesce(exact.cast("double"), F.lit(0.0)) + large)
+
+
 def merged_months(months: DataFrame) -> DataFrame:
     """A roll-up with further keys, added up to one row per (patient, marker, month)."""
-    sums = [F.sum(c).alias(c) for c in ("reading_count", "n_x")]
+    sums = [F.sum(c).alias(c) for c in ("reading_count", "n_x", "sum_large_x")]
     return months.groupBy("patient_id", "loinc_code", "score_month").agg(*sums, F.sum("sum_x").cast(EXACT).alias("sum_x"))
 
 
@@ -168,7 +181,7 @@ def cohort_months(months: DataFrame, cohort: DataFrame, thresholds: DataFrame) -
     t = expanded_thresholds(thresholds).select("_grp", "loinc_code", "t_value")
     by_patient = months.repartition("patient_id")
     joined = by_patient.join(cohort_fields(cohort), "patient_id", "inner").join(t, ["_grp", "loinc_code"], "left").drop("_grp")
-    mean_x = F.when(F.col("n_x") > 0, F.col("sum_x").cast("double") / F.col("n_x"))
+    mean_x = F.when(F.col("n_x") > 0, _whole_sum("sum_x", "sum_large_x") / F.col("n_x"))
     exceed = (F.col("mean_x_month") - F.col("t_value")) / F.col("t_value")
     return joined.withColumn("mean_x_month", mean_x).withColumn(
         "mean_i_month", F.when(F.col("mean_x_month").isNotNull() & F.col("t_value").isNotNull(), F.greatest(F.lit(0.0), exceed))
@@ -220,7 +233,7 @@ def marker_aggregates(cmonths: DataFrame, cfg: C.RiskConfig = C.DEFAULT) -> Data
         F.count("mean_i_month").alias("_n_i"),
         F.min_by("mean_i_month", scored_month).alias("_first_i"),
         F.max_by("mean_i_month", scored_month).alias("_last_i"),
-        F.sum("sum_x").alias("_sum_all"),
+        _whole_sum(F.sum("sum_x"), F.sum("sum_large_x")).alias("_sum_all"),
         F.sum("n_x").alias("_n_all"),
     )
     code = F.col("loinc_code")
@@ -229,7 +242,7 @@ def marker_aggregates(cmonths: DataFrame, cfg: C.RiskConfig = C.DEFAULT) -> Data
     agg = agg.withColumn("data_tier", tier)
     di = F.col("data_tier") == C.DATA_INSUFFICIENT
     t = F.col("threshold_applied")
-    mean_x = F.when(is_egfr, F.round(F.col("_sum_all").cast("double") / F.col("_n_all"), 4)).otherwise(F.col("_mean_x_months"))
+    mean_x = F.when(is_egfr, F.round(F.col("_sum_all") / F.col("_n_all"), 4)).otherwise(F.col("_mean_x_months"))
     di_mean_i = F.when(F.col("mean_x").isNotNull() & t.isNotNull(), F.greatest(F.lit(0.0), (F.col("mean_x") - t) / t))
     mean_i = F.when(is_egfr, F.lit(None).cast("double")).when(di, di_mean_i).otherwise(F.col("_mean_i_months"))
     raw = F.when(

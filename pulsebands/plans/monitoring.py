@@ -1,4 +1,4 @@
-"""Monitoring jobs: bands at past snapshots, and bands under other guideline thresholds."""
+"""Monitoring jobs: bands at past snapshots, bands under other guideline thresholds, and months restated by late lines."""
 
 from __future__ import annotations
 
@@ -7,12 +7,14 @@ import datetime as dt
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pulsebands import config as C
 from pulsebands.functions.parsing import iso_date
+from pulsebands.operators import clean as CL
+from pulsebands.operators import ingest as I
 from pulsebands.operators import monitoring as M
 from pulsebands.operators import scoring as S
 from pulsebands.plans.pipeline import RiskPipeline
@@ -87,3 +89,33 @@ def guideline_change(p: RiskPipeline, replacements: DataFrame, out: str) -> Data
         bands = run.patient_bands.select("patient_id", "cvd_status", "final_band").join(breaches, "patient_id", "left")
         write_table(bands, os.path.join(out, name))
     return M.guideline_changes(*(read_table(p.spark, os.path.join(out, name)) for name in ("before", "after")))
+
+
+def known_when_reported(arrival: str, day: str) -> Column:
+    """Whether a line arrived before the end (UTC) of the month after ``day``, when the month of that day is first reported."""
+    end = F.add_months(F.trunc(day, "MM"), 2)
+    return F.coalesce(M.utc_day(arrival) < end, F.lit(True))
+
+
+def reported_exceedance(p: RiskPipeline) -> DataFrame:
+    """Monthly exceedance as first reported: every month from the lines that had arrived by the end of the next.
+
+    Each line is held against the end that applies to its own month, so all months come from one
+    pass over the readings. The repair of dates before birth can move a line to another
+    month, and repeats are removed among the lines then known.
+    """
+    lines = S.window_candidates(I.type_observations(p.raw("observations")), p.cfg)
+    repaired = CL.repair_prebirth_dates(lines.withColumn("given_date", F.col("observation_date")), p.ingested_patients)
+    known = repaired.filter(known_when_reported("extracted_at", "observation_date"))
+    known = I.dedup_observations(known.withColumn("observation_date", F.col("given_date")).drop("given_date"))
+    readings = S.window_readings(CL.clean_observations(CL.redated_observations(known, p.ingested_patients)), p.cfg)
+    encounters = CL.drop_orphans(p.ingested_encounters, p.ingested_patients)
+    flagged = S.acute_encounter_flag(
+        readings, encounters, p.cfg, known_when_reported("extracted_at", "observation_date"), ("extracted_at",)
+    )
+    return S.monthly_exceedance(S.cohort_months(S.month_rollup(flagged), p.cohort, p.thresholds))
+
+
+def exceedance_restatement(p: RiskPipeline) -> DataFrame:
+    """How often lines that arrived late changed monthly values already reported."""
+    return M.exceedance_changes(reported_exceedance(p), p.monthly_exceedance)

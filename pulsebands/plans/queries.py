@@ -24,6 +24,8 @@ from pulsebands.operators import checks as G
 from pulsebands.operators import monitoring as M
 from pulsebands.operators import reports as R
 from pulsebands.operators import scoring as S
+from pulsebands.operators import timeline as TL
+from pulsebands.plans import audit as AU
 from pulsebands.plans import jobs as J
 from pulsebands.plans import monitoring as PM
 from pulsebands.plans.pipeline import RiskPipeline
@@ -591,6 +593,20 @@ def guideline_change_run(spark: SparkSession, folder: str) -> DataFrame:
     return PM.guideline_change(p, systolic.select("*", targets), run_dir(spark, "guideline-change"))
 
 
+def exceedance_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """Reported monthly values against those over all lines."""
+    return PM.exceedance_restatement(pipeline(spark, folder))
+
+
+def care_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    return TL.care_episodes(pipeline(spark, folder).encounters)
+
+
+def last_reading_before_event(spark: SparkSession, folder: str) -> DataFrame:
+    p = pipeline(spark, folder)
+    return TL.last_reading_before_event(p.encounters, p.observations)
+
+
 # -- whole jobs ---------------------------------------------------------------
 # Each writes under a new run folder in the session's shared checkpoint folder.
 
@@ -623,6 +639,20 @@ def reporting_export_job(spark: SparkSession, folder: str) -> DataFrame:
     return J.reporting_export_job(spark, folder, run_dir(spark, "reporting-export"))
 
 
+def load_reconciliation_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the extracts, then account for every line and compare with what the load kept."""
+    out = run_dir(spark, "load-reconciliation")
+    loaded = J.ehr_ingest_clean(spark, folder, f"{out}/loaded")
+    return AU.load_reconciliation(spark, folder, f"{out}/audit", loaded)
+
+
+def fhir_bundle_check_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Export all cohort patients, then check the written bundles."""
+    out = run_dir(spark, "bundle-check")
+    J.fhir_export_job(spark, folder, out)
+    return AU.bundle_check(spark, f"{out}/bundles", f"{out}/check")
+
+
 # -- readings arriving over time ----------------------------------------------
 
 # Arrival cut points of the incremental merge: five batches over the extract's span.

@@ -9,12 +9,12 @@ from __future__ import annotations
 import pytest
 
 from compare import compare, duck
-from pulsebands.operators import backtest_sql, clean_sql, fhir_sql, reports_sql, scoring_sql
+from pulsebands.operators import backtest_sql, clean_sql, fhir_sql, reports_sql, scoring_sql, timeline_sql
 from pulsebands.plans import jobs_sql
 from pulsebands.streaming import streaming_sql
 from pulsebands.plans import queries as Q
 
-SQL_MODULES = (clean_sql, scoring_sql, backtest_sql, reports_sql, fhir_sql, jobs_sql, streaming_sql)
+SQL_MODULES = (clean_sql, scoring_sql, backtest_sql, reports_sql, fhir_sql, jobs_sql, streaming_sql, timeline_sql)
 # Whole jobs rerun every stage and write files; they run once, on the small scale.
 JOBS = ("ehr_ingest_clean", "cohort_build", "risk_scoring_run", "holdout_backtest", "drift_check_job",
         "fhir_export_job", "reporting_export_job")

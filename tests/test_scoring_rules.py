@@ -181,3 +181,12 @@ def test_partitioning_does_not_change_scores(spark, rules):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert before == after
+
+
+def test_readings_of_any_size_count(spark):
+    readings = [("p", C.SBP, 1e13, month(0)), ("p", C.SBP, 140, month(0)), ("p", C.SBP, 150, month(1)), ("q", C.EGFR, -4e300, month(2))]
+    p = scored(spark, rules_folder(), readings, [("p", "NONE"), ("q", "NONE")])
+    assert p.scoring_window.count() == 4
+    means = {r.score_month: r.mean_x_month for r in p.monthly_exceedance.collect()}
+    assert means == {"2025-05": (1e13 + 140) / 2, "2025-06": 150.0}
+    assert one(p.marker_scores, patient_id="q")["mean_x"] == -4e300
