@@ -1,17 +1,17 @@
 """Incremental and streaming upkeep of the typed readings and the monthly exceedance table."""
 
 from pulsebands.streaming.readings import (
-    MonthlyFiles,
+    add_reading_lines,
     incremental_observation_merge,
     ingest_reading_stream,
-    merge_reading_batch,
+    kept_readings,
     monthly_exceedance_stream,
 )
 
 __all__ = [
-    "MonthlyFiles",
+    "add_reading_lines",
     "incremental_observation_merge",
     "ingest_reading_stream",
-    "merge_reading_batch",
+    "kept_readings",
     "monthly_exceedance_stream",
 ]

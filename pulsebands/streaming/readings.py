@@ -1,27 +1,19 @@
 """Readings that arrive over time: batch merges and Structured Streaming.
 
-Late lines are never dropped: a reading may arrive hundreds of days after its
-date, and a repeated line with a lower line number may arrive after the one
-already kept. So the kept table cannot be append-only. It is held by reading
-month, copy-on-write: a batch rewrites only the months its lines fall in,
-into a new folder, and then commits a small manifest (month -> folder).
-Readers see only committed manifests, so a stop at any point leaves the last
-committed state intact. With a table format that supports MERGE, the same
-steps are one MERGE per batch.
-
-Merging lines that the table already has changes nothing. A batch is therefore
-skipped only if a batch with exactly the same lines was committed before,
-whatever its position among the cut points or its number in a stream.
-
-All rows of a dedup key share their date, so each month can be merged from its
-own rows.
+Typed lines are appended to a Parquet table partitioned by reading month, and the
+first-line-wins rule is applied on reading. So a late line, or a repeated line with a lower
+number that arrives after the one it replaces, gives the result of a full reload. Lines
+that the table already holds are not added again: repeating a batch, resuming
+after a stop or starting a stream with a new checkpoint changes nothing.
+
+All lines of a dedup key share their date, so a month can be read by itself. The monthly
+exceedance table replaces the partitions of the months that a batch touches.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import os
-import uuid
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -47,18 +39,6 @@ MONTHLY_COLUMNS = ("patient_id", "loinc_code", "score_month", "mean_x_month", "m
 MONTH = "_month"
 NO_MONTH = "none"
 
-MANIFEST_SCHEMA = T.StructType(
-    [
-        T.StructField("table", T.StringType()),
-        T.StructField("month", T.StringType()),
-        T.StructField("folder", T.StringType()),
-        T.StructField("content", T.StringType()),
-        T.StructField("commit", T.LongType()),
-        T.StructField("attempt", T.StringType()),
-    ]
-)
-
-
 def reading_month() -> F.Column:
     return F.coalesce(F.date_format("observation_date", "yyyy-MM"), F.lit(NO_MONTH))
 
@@ -71,89 +51,6 @@ def month_after(month: str, step: int = 1) -> str:
     return f"{year:04d}-{index + 1:02d}"
 
 
-class MonthlyFiles:
-    """Named tables kept by month, copy-on-write, with one manifest per committed batch.
-
-    Under ``path``: ``data/<table>/<attempt>/_month=<m>/`` hold rows;
-    ``commits/commit=<n>/attempt=<id>/`` holds the manifest after the n-th batch,
-    one row per (table, month) naming the folder that holds it (or none when
-    empty). A manifest is written after its data, by Spark's job commit, so a
-    batch counts as committed only once both are complete. Only manifests (a
-    row per month) pass through the driver.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schemas: dict[str, T.StructType]):
-        self.spark = spark
-        self.path = path
-        self.schemas = schemas
-
-    # -- manifests ------------------------------------------------------------
-
-    def _manifests(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(MANIFEST_SCHEMA).json(os.path.join(self.path, "commits"))
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return self.spark.createDataFrame([], MANIFEST_SCHEMA)
-
-    def committed(self, content: str) -> bool:
-        return not self._manifests().filter(F.col("content") == content).isEmpty()
-
-    def last_commit(self) -> int:
-        return self._manifests().agg(F.coalesce(F.max("commit"), F.lit(-1))).first()[0]
-
-    def manifest(self) -> dict[str, dict[str, str | None]]:
-        """The folder of each month of each table after the last commit."""
-        out: dict[str, dict[str, str | None]] = {name: {} for name in self.schemas}
-        for r in self._manifests().filter((F.col("commit") == self.last_commit()) & F.col("month").isNotNull()).collect():
-            out[r["table"]][r["month"]] = r["folder"]
-        return out
-
-    def commit(self, content: str, changes: dict[str, dict[str, str | None]]) -> None:
-        manifest = self.manifest()
-        for name, entries in changes.items():
-            manifest[name].update(entries)
-        rows = [(name, month, folder, content) for name, entries in manifest.items() for month, folder in entries.items()]
-        # A row without month keeps even an empty manifest visible as committed.
-        rows.append(("", None, None, content))
-        folder = os.path.join(self.path, "commits", f"commit={self.last_commit() + 1}", f"attempt={uuid.uuid4().hex[:12]}")
-        self.spark.createDataFrame(rows, "table string, month string, folder string, content string").write.json(folder)
-
-    # -- rows -----------------------------------------------------------------
-
-    def read_folders(self, name: str, folders: Iterable[str | None]) -> DataFrame:
-        schema, paths = self.schemas[name], sorted(p for p in folders if p)
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def read(self, name: str, months: Iterable[str] | None = None) -> DataFrame:
-        """The committed rows of one table, optionally only those of some months."""
-        entries = self.manifest()[name]
-        return self.read_folders(name, [entries.get(m) for m in (entries if months is None else months)])
-
-    def write_version(self, name: str, rows: DataFrame, month: F.Column, months: Iterable[str]) -> dict[str, str | None]:
-        """Write the new rows of the given months to a fresh folder; return month -> folder (None if empty)."""
-        folder = os.path.join(self.path, "data", name, uuid.uuid4().hex[:12])
-        # Rebalancing gives each month few files, and splits a month too large for one task.
-        rows.withColumn(MONTH, month).hint("rebalance", MONTH).write.partitionBy(MONTH).parquet(folder)
-        written = T.StructType([*self.schemas[name].fields, T.StructField(MONTH, T.StringType())])
-        present = {r[0] for r in self.spark.read.schema(written).parquet(folder).select(MONTH).distinct().collect()}
-        return {m: (os.path.join(folder, f"{MONTH}={m}") if m in present else None) for m in months}
-
-
-def line_content(lines: DataFrame) -> str:
-    """What identifies a batch: its number of lines and an order-free checksum over all their fields."""
-    digest = F.xxhash64(*[F.col(f"`{c}`") for c in sorted(lines.columns)]).cast("decimal(20,0)")
-    n, total = lines.agg(F.count(F.lit(1)), F.coalesce(F.sum(digest), F.lit(0))).first()
-    return f"{n}:{total}"
-
-
-def _typed_lines(lines: DataFrame) -> DataFrame:
-    return I.type_observations(lines)
-
-
 READING_SCHEMA = T.StructType(
     [
         T.StructField("observation_id", T.LongType()),
@@ -184,39 +81,58 @@ MONTHLY_SCHEMA = T.StructType(
 )
 
 
-def merge_reading_batch(
-    tables: MonthlyFiles, lines: DataFrame, derive: Callable[[DataFrame], DataFrame] | None = None
-) -> bool:
-    """Merge one batch of raw reading lines; returns False when these very lines were merged before.
+def _read_months(spark: SparkSession, path: str, schema: T.StructType, months: Iterable[str] | None) -> DataFrame:
+    """Rows of a table partitioned by month, of all or some months; a table not yet written is empty."""
+    try:
+        rows = spark.read.schema(T.StructType([*schema.fields, T.StructField(MONTH, T.StringType())])).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+    return (rows if months is None else rows.filter(F.col(MONTH).isin(*months))).drop(MONTH)
 
-    The kept rows of the months that the batch touches and its typed lines go
-    through the same first-line-wins rule as a full load, so the result equals
-    a full reload whatever order lines arrive in. ``derive``, if given, makes
-    the monthly table's rows from merged readings; it may move a reading to
-    the next day, so the months after the touched ones are rebuilt too.
-    """
-    content = line_content(lines)
-    if tables.committed(content):
-        return False
-    typed = _typed_lines(lines).select(*READING_SCHEMA.fieldNames())
+
+def stored_lines(spark: SparkSession, path: str, months: Iterable[str] | None = None) -> DataFrame:
+    return _read_months(spark, os.path.join(path, READINGS), READING_SCHEMA, months)
+
+
+def kept_readings(spark: SparkSession, path: str, months: Iterable[str] | None = None) -> DataFrame:
+    """The typed readings as a full load of all lines so far would keep them."""
+    return I.dedup_observations(stored_lines(spark, path, months))
+
+
+def add_reading_lines(spark: SparkSession, path: str, lines: DataFrame) -> list[str]:
+    """Append the raw reading lines that the table doesn't hold yet; return the months of all given lines."""
+    typed = I.type_observations(lines).select(*READING_SCHEMA.fieldNames())
     months = sorted(r[0] for r in typed.select(reading_month()).distinct().collect())
-    changes: dict[str, dict[str, str | None]] = {}
-    if months:
-        merged = I.dedup_observations(tables.read(READINGS, months).unionByName(typed))
-        changes[READINGS] = tables.write_version(READINGS, merged, reading_month(), months)
-        if derive is not None:
-            rebuilt = sorted({*months, *map(month_after, months)} - {NO_MONTH})
-            current = tables.manifest()[READINGS] | changes[READINGS]
-            needed = {*rebuilt, *(month_after(m, -1) for m in rebuilt)}
-            rows = derive(tables.read_folders(READINGS, [current.get(m) for m in needed]))
-            rows = rows.filter(F.col("score_month").isin(rebuilt))
-            changes[MONTHLY] = tables.write_version(MONTHLY, rows, F.col("score_month"), rebuilt)
-    tables.commit(content, changes)
-    return True
+    line = F.struct(*READING_SCHEMA.fieldNames())
+    held = stored_lines(spark, path, months).select(F.col("observation_id").alias("held_id"), line.alias("held"))
+    is_held = (F.col("observation_id") == F.col("held_id")) & line.eqNullSafe(F.col("held"))
+    # Rebalancing gives each month few files, and splits a month too large for one task.
+    fresh = typed.join(held, is_held, "left_anti").withColumn(MONTH, reading_month()).hint("rebalance", MONTH)
+    fresh.write.mode("append").partitionBy(MONTH).parquet(os.path.join(path, READINGS))
+    return months
+
 
+def monthly_table(spark: SparkSession, path: str) -> DataFrame:
+    return _read_months(spark, os.path.join(path, MONTHLY), MONTHLY_SCHEMA, None).filter(F.col("patient_id").isNotNull())
 
-def readings_tables(spark: SparkSession, path: str) -> MonthlyFiles:
-    return MonthlyFiles(spark, path, {READINGS: READING_SCHEMA, MONTHLY: MONTHLY_SCHEMA})
+
+def rebuild_months(spark: SparkSession, path: str, months: Iterable[str], derive: Callable[[DataFrame], DataFrame]) -> None:
+    """Replace the monthly rows of the months that hold, or follow on, the given reading months.
+
+    ``derive`` makes monthly rows from kept readings. It may move a reading to the
+    next day, so the month after each is rebuilt too, from its own readings and those of the month before.
+    """
+    rebuilt = sorted({*months, *map(month_after, months)} - {NO_MONTH})
+    if not rebuilt:
+        return
+    readings = kept_readings(spark, path, {*rebuilt, *(month_after(m, -1) for m in rebuilt)})
+    rows = derive(readings).filter(F.col("score_month").isin(rebuilt)).withColumn(MONTH, F.col("score_month"))
+    # A row without patient for each month replaces the partition of a month that has no rows any more.
+    markers = spark.createDataFrame([(month,) for month in rebuilt], f"{MONTH} string")
+    rows = rows.unionByName(markers, allowMissingColumns=True).hint("rebalance", MONTH)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(os.path.join(path, MONTHLY))
 
 
 # -- batches cut by arrival time ------------------------------------------------------
@@ -244,16 +160,15 @@ def arrival_batches(lines: DataFrame, cut_points: Sequence[dt.datetime]) -> list
 def incremental_observation_merge(
     spark: SparkSession, lines: DataFrame, table_path: str, cut_points: Sequence[dt.datetime]
 ) -> DataFrame:
-    """Merge the reading lines batch by batch in arrival order, past the batches already merged.
+    """Add the reading lines batch by batch in arrival order.
 
     Batch ``i`` holds the lines that arrived after cut point ``i - 1`` and up
     to cut point ``i``. A later delivery, or one cut at other points, adds what
     is new. Returns the kept readings after the last batch.
     """
-    tables = readings_tables(spark, table_path)
     for batch in arrival_batches(lines, cut_points):
-        merge_reading_batch(tables, batch)
-    return tables.read(READINGS).select(*READING_COLUMNS)
+        add_reading_lines(spark, table_path, batch)
+    return kept_readings(spark, table_path).select(*READING_COLUMNS)
 
 
 # -- Structured Streaming -------------------------------------------------------------
@@ -283,14 +198,13 @@ def ingest_reading_stream(
 ) -> DataFrame:
     """Keep the deduplicated typed readings table from extract files landing over time.
 
-    The stream's checkpoint and the table's manifests make a restart resume
-    without loss or duplication, also under a new checkpoint: lines merged
-    before change nothing. Runs until the files present have been consumed
+    The stream resumes from its checkpoint after a stop. Lines that the table
+    holds already change nothing, so neither a repeated batch nor a new checkpoint
+    adds any twice. Runs until the files present have been consumed
     and returns the kept readings.
     """
-    tables = readings_tables(spark, table_path)
-    _run(_stream(spark, landing, files_per_batch), checkpoint, lambda df, _: merge_reading_batch(tables, df))
-    return tables.read(READINGS).select(*READING_COLUMNS)
+    _run(_stream(spark, landing, files_per_batch), checkpoint, lambda df, _: add_reading_lines(spark, table_path, df))
+    return kept_readings(spark, table_path).select(*READING_COLUMNS)
 
 
 def monthly_rows(
@@ -321,18 +235,17 @@ def monthly_exceedance_stream(
 ) -> DataFrame:
     """Keep the monthly exceedance table up to date from reading files landing over time.
 
-    Each micro-batch merges its lines into the kept readings and rebuilds the
+    Each micro-batch adds its lines to the readings table and rebuilds the
     monthly rows of the months it touched, so a line arriving long after its
     date updates its month, and a repeated line is resolved as in a full load.
     Patients, encounters, cohort and thresholds are batch tables.
     """
-    tables = readings_tables(spark, state_path)
 
     def derive(kept: DataFrame) -> DataFrame:
         return monthly_rows(kept, patients, encounters, cohort, thresholds, cfg)
 
-    _run(
-        _stream(spark, landing, files_per_batch), checkpoint,
-        lambda df, _: merge_reading_batch(tables, df, derive),
-    )
-    return tables.read(MONTHLY).select(*MONTHLY_COLUMNS)
+    def update(lines: DataFrame, _: int) -> None:
+        rebuild_months(spark, state_path, add_reading_lines(spark, state_path, lines), derive)
+
+    _run(_stream(spark, landing, files_per_batch), checkpoint, update)
+    return monthly_table(spark, state_path).select(*MONTHLY_COLUMNS)

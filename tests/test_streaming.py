@@ -32,11 +32,11 @@ def test_incremental_merge_resumes_and_ignores_replays(spark, small_folder):
     cuts = [dt.datetime(2020, 1, 1), dt.datetime(2025, 6, 1)]
     path = tempfile.mkdtemp(prefix="merge-")
     batches = RD.arrival_batches(lines, cuts)
-    tables = RD.readings_tables(spark, path)
-    assert RD.merge_reading_batch(tables, batches[0])
+    RD.add_reading_lines(spark, path, batches[0])
     # A stop after the first batch: the rerun resumes and replays nothing twice.
     out = RD.incremental_observation_merge(spark, lines, path, cuts)
-    assert not RD.merge_reading_batch(tables, batches[1])
+    RD.add_reading_lines(spark, path, batches[1])
+    assert RD.stored_lines(spark, path).count() == lines.count()
     assert rows_of_spark(out, COLUMNS) == _full(lines)
 
 
@@ -52,16 +52,32 @@ def test_later_deliveries_and_other_cut_points_equal_a_full_reload(spark, small_
     assert rows_of_spark(third, COLUMNS) == _full(lines)
 
 
-def test_a_batch_rewrites_only_the_months_it_touches(spark, small_folder):
+def test_a_batch_writes_only_to_the_months_it_touches(spark, small_folder):
     lines = _lines(spark, small_folder)
-    tables = RD.readings_tables(spark, tempfile.mkdtemp(prefix="merge-months-"))
-    RD.merge_reading_batch(tables, lines)
-    before = tables.manifest()[RD.READINGS]
+    path = tempfile.mkdtemp(prefix="merge-months-")
+    RD.add_reading_lines(spark, path, lines)
+    before = set(RD.stored_lines(spark, path).inputFiles())
     # Made-up lines: one reading sent again under a new date and line number.
     one = lines.limit(1).withColumn("DATE", F.lit("2024-02-29T00:00:00Z")).withColumn("line_no", F.lit(10**9))
-    RD.merge_reading_batch(tables, one)
-    after = tables.manifest()[RD.READINGS]
-    assert {m for m in after if after[m] != before.get(m)} == {"2024-02"}
+    assert RD.add_reading_lines(spark, path, one) == ["2024-02"]
+    after = set(RD.stored_lines(spark, path).inputFiles())
+    assert before < after and all("_month=2024-02" in file for file in after - before)
+
+
+def test_a_month_that_loses_its_only_value_loses_its_rows(spark, small_folder):
+    from pulsebands.plans.pipeline import RiskPipeline
+
+    p = RiskPipeline.from_folder(spark, small_folder)
+    args = (p.ingested_patients, p.encounters, p.cohort, p.thresholds)
+    patient = p.cohort.select("patient_id").first()[0]
+    path = tempfile.mkdtemp(prefix="merge-vanishing-")
+    # Made-up lines of one reading; the second arrives later, comes first in the file and has no number.
+    line = _lines(spark, small_folder).filter("CODE = '4548-4' AND ENCOUNTER != ''").limit(1).withColumn("PATIENT", F.lit(patient))
+    line = line.withColumn("DATE", F.lit("2025-09-03")).withColumn("VALUE", F.lit("8.1")).withColumn("line_no", F.lit(9))
+    for later, rows in ((line, 1), (line.withColumn("VALUE", F.lit("<5")).withColumn("line_no", F.lit(8)), 0)):
+        months = RD.add_reading_lines(spark, path, later)
+        RD.rebuild_months(spark, path, months, lambda kept: RD.monthly_rows(kept, *args))
+        assert RD.monthly_table(spark, path).count() == rows
 
 
 def test_lower_line_arriving_later_wins(spark, small_folder):
@@ -69,10 +85,9 @@ def test_lower_line_arriving_later_wins(spark, small_folder):
     # Made-up copies: each line re-sent with a higher line number, arriving first.
     early = lines.withColumn("line_no", F.col("line_no") + 10_000_000)
     path = tempfile.mkdtemp(prefix="merge-late-")
-    tables = RD.readings_tables(spark, path)
-    RD.merge_reading_batch(tables, early)
-    RD.merge_reading_batch(tables, lines)
-    kept = {r["observation_id"] for r in tables.read(RD.READINGS).collect()}
+    RD.add_reading_lines(spark, path, early)
+    RD.add_reading_lines(spark, path, lines)
+    kept = {r["observation_id"] for r in RD.kept_readings(spark, path).collect()}
     assert kept == {r["line_no"] for r in lines.collect()}
 
 
