@@ -24,7 +24,7 @@ from itertools import groupby
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulsebands.llm.license_texts import TEMPLATES
+from pulsebands.llm.license_texts import TEMPLATES, TITLES
 from pulsebands.llm.row_batches import map_rows
 from pulsebands.session import materialize
 
@@ -34,8 +34,10 @@ WORD = re.compile(r"[a-z0-9]+(?:[.-][a-z0-9]+)*")
 COMMENT = re.compile(r"\s*(?:#|//|/?\*|--|;|%|<!--)")
 # Where a sentence ends or a line starts anew.
 SENTENCE_END = re.compile(r"(?<=[.;!?])\s+(?=[A-Z])|\n\W*(?=[A-Z])")
-MIN_COSINE = 0.6
-STATEMENTS = "is_license_file boolean, statements array<struct<start:bigint,end:bigint,statement:string>>"
+MIN_COSINE, MIN_TITLE_COSINE = 0.6, 0.85
+STATEMENTS = "is_license_file boolean, statements array<struct<start:bigint,end:bigint,title:boolean,statement:string>>"
+LONGEST_TITLE = max(len(WORD.findall(text.lower())) for _, text in TITLES) + 3
+PARAGRAPH = re.compile(r"\S(?:.|\n(?!\s*\n))*")
 
 
 def places(text: str) -> set[tuple[int, int]]:
@@ -63,19 +65,33 @@ def places(text: str) -> set[tuple[int, int]]:
     return found
 
 
+def title_places(text: str) -> set[tuple[int, int]]:
+    """Paragraphs of no more words than the title of a licence has, each alone and with the next one."""
+    found = [(m.start(), m.end(), len(WORD.findall(m[0].lower()))) for m in PARAGRAPH.finditer(text)]
+    short = {(a, b) for a, b, n in found if 0 < n <= LONGEST_TITLE}
+    return short | {(a[0], b[1]) for a, b in zip(found, found[1:]) if 0 < a[2] + b[2] <= LONGEST_TITLE}
+
+
 def statements(path: str | None, text: str | None) -> tuple[bool, list[dict]]:
     """Whether this is a licence file, and its statements: places, and words with single spaces."""
     text = text or ""
     is_license_file = bool(LICENSE_FILE.search(path or ""))
-    found = places(text) | ({(0, len(text))} if is_license_file else set())
-    rows = [{"start": a, "end": b, "statement": " ".join(WORD.findall(text[a:b].lower()))} for a, b in sorted(found)]
+    found = {(*place, False) for place in places(text)}
+    if is_license_file:
+        found |= {(0, len(text), False)} | {(*place, True) for place in title_places(text)}
+    rows = [
+        {"start": a, "end": b, "title": is_title, "statement": " ".join(WORD.findall(text[a:b].lower()))} for a, b, is_title in sorted(found)
+    ]
     return is_license_file, [row for row in rows if row["statement"]]
 
 
 def closest(matches: list[dict]) -> tuple[list[str], float]:
     """The licences of a file, and the best cosine; of matches that overlap, the one with the higher cosine counts."""
+    licenses = {m["license"] for m in matches if m["title"]}
+    first_title = min((m["start"] for m in matches if m["title"]), default=None)
+    if first_title is not None:
+        matches = [m for m in matches if m["title"] or m["end"] <= first_title]
     taken: list[tuple[int, int]] = []
-    licenses = set()
     for m in sorted(matches, key=lambda m: (-m["cosine"], m["start"], -m["end"])):
         k = bisect(taken, (m["start"], m["end"]))
         if (k and taken[k - 1][1] > m["start"]) or (k < len(taken) and taken[k][0] < m["end"]):
@@ -90,9 +106,12 @@ def _terms(rows: DataFrame, key: str, text: str) -> DataFrame:
 
 
 def match_templates(texts: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
-    """For each distinct ``statement`` that resembles a template: statement_id, license and cosine."""
+    """For each distinct ``statement`` that resembles a template: statement_id, title, license and cosine.
+
+    Statements that are titles are compared with the titles of licences, others with the rest.
+    """
     spark = texts.sparkSession
-    words = [(k, name, " ".join(WORD.findall(text.lower()))) for k, (name, text) in enumerate(TEMPLATES)]
+    words = [(k, name, " ".join(WORD.findall(text.lower()))) for k, (name, text) in enumerate(TEMPLATES + TITLES)]
     templates = spark.createDataFrame(words, "template int, license string, text string")
     terms = materialize(_terms(texts, "statement_id", "statement"), "statement-terms")
     template_terms = _terms(templates, "template", "text")
@@ -116,13 +135,15 @@ def match_templates(texts: DataFrame, min_cosine: float = MIN_COSINE) -> DataFra
     products = own.join(F.broadcast(template_terms), "term").groupBy("statement_id", "template").agg(
         F.sum(F.col("w") * F.col("tw")).alias("product")
     )
-    best = products.groupBy("statement_id").agg(F.max(F.struct("product", -F.col("template"))).alias("best"))
+    best = products.groupBy("statement_id", (F.col("template") >= len(TEMPLATES)).alias("title")).agg(
+        F.max(F.struct("product", -F.col("template"))).alias("best")
+    )
     return (
         best.join(lengths, "statement_id")
-        .select("statement_id", (-F.col("best.col2")).alias("template"), (F.col("best.product") / F.col("length")).alias("cosine"))
-        .where(F.col("cosine") >= min_cosine)
+        .select("statement_id", "title", (-F.col("best.col2")).alias("template"), (F.col("best.product") / F.col("length")).alias("cosine"))
+        .where(F.col("cosine") >= F.when(F.col("title"), MIN_TITLE_COSINE).otherwise(min_cosine))
         .join(F.broadcast(templates.select("template", "license")), "template")
-        .select("statement_id", "license", "cosine")
+        .select("statement_id", "title", "license", "cosine")
     )
 
 
@@ -159,8 +180,8 @@ def scan_licenses(files: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame
     distinct = materialize(said.select("statement_id", "statement").distinct(), "distinct-statements")
     known = materialize(match_templates(distinct, min_cosine), "known-statements")
     matches = (
-        said.select("row", "start", "end", "statement_id").join(known, "statement_id").groupBy("row")
-        .agg(F.collect_list(F.struct("start", "end", "license", "cosine")).alias("matches"))
+        said.select("row", "start", "end", "title", "statement_id").join(known, ["statement_id", "title"]).groupBy("row")
+        .agg(F.collect_list(F.struct("start", "end", "title", "license", "cosine")).alias("matches"))
     )
     own = map_rows(matches, ["matches"], closest, "licenses array<string>, cosine double")
     own = materialize(own, "own-licenses")
