@@ -9,6 +9,7 @@ date, plausibility, condition category.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import itertools
 
 from pyspark.sql import Column, DataFrame
@@ -283,73 +284,74 @@ def _stack(df: DataFrame, names: list[str]) -> DataFrame:
     return df.selectExpr(f"stack({len(names)}, {body}) as (check_name, result)")
 
 
+def _count_if(cond: Column) -> Column:
+    return F.count_if(F.coalesce(cond, F.lit(False)))
+
+
+def _fact_checks(fact: DataFrame, ids: DataFrame, orphans: str, checks: dict[str, Column], known: DataFrame | None) -> DataFrame:
+    """One row with the rows of ``fact`` that meet each condition, and those whose patient is not in ``ids``.
+
+    Rows are counted per patient before any join, so a patient with a large part of all rows stays spread over the tasks.
+    """
+    per_patient = fact.groupBy("patient_id").agg(
+        F.count(F.lit(1)).alias("_n"), *[_count_if(cond).alias(name) for name, cond in checks.items()]
+    )
+    if known is not None:
+        per_patient = per_patient.join(known.select("patient_id"), "patient_id", "left_semi")
+    joined = per_patient.join(ids.select("patient_id", F.lit(True).alias("_known")), "patient_id", "left")
+    counts = {orphans: F.when(F.col("_known").isNull(), F.col("_n"))} | {name: F.col(name) for name in checks}
+    return joined.agg(*[F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias(name) for name, n in counts.items()])
+
+
 def quality_report(
     patients: DataFrame,
     conditions: DataFrame,
     encounters: DataFrame,
     observations: DataFrame,
     medications: DataFrame,
+    known: DataFrame | None = None,
 ) -> DataFrame:
-    """Data-quality counts over the cleaned tables: one aggregate pass per table.
+    """Data-quality counts over the cleaned tables: one pass per table.
 
-    Orphan checks compare per-patient row counts (pre-aggregated) with the
-    patient list, so no fact table is joined row by row.
+    With ``known``, the fact tables may still hold orphans: rows of
+    patients not in ``known`` are left out here, after counting them per patient.
     """
-    ids = patients.select("patient_id")
-
-    def orphans(df: DataFrame, name: str) -> DataFrame:
-        per_patient = df.groupBy("patient_id").agg(F.count(F.lit(1)).alias("_n"))
-        return per_patient.join(ids, "patient_id", "left_anti").agg(
-            F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias(name)
-        )
-
-    def cnt(cond: Column) -> Column:
-        return F.count_if(F.coalesce(cond, F.lit(False))).cast("bigint")
-
     pat = patients.agg(
-        cnt(F.col("birthdate").isNull()).alias("patients_missing_birthdate"),
-        cnt(F.col("deprivation_decile").isNull()).alias("patients_missing_decile"),
-    )
-    cond = conditions.agg(
-        cnt(F.col("is_active").isNull()).alias("conditions_null_is_active"),
-        cnt(F.col("icd10_code").isNotNull()).alias("conditions_with_icd10"),
-        cnt(F.col("icd10_code").isNull()).alias("conditions_without_icd10"),
-        cnt(F.col("complication_category") == "clinical_active").alias("conditions_clinical_active"),
-        cnt(F.col("complication_category") == "excluded_admin").alias("conditions_excluded_admin"),
-        cnt(F.col("complication_category") == "excluded_field_error").alias("conditions_excluded_field_error"),
-        cnt(F.col("snomed_description").endswith("  ")).alias("conditions_trailing_double_space"),
-        cnt(F.col("snomed_description_corrected") != F.col("snomed_description")).alias("conditions_display_corrected"),
-        cnt(F.col("is_active") == 1).alias("conditions_active"),
-        cnt(F.col("is_active") == 0).alias("conditions_resolved"),
-        cnt(F.col("complication_category").isNull()).alias("conditions_null_category"),
-    )
-    enc = encounters.agg(
-        cnt(F.col("fhir_status") == "in-progress").alias("encounters_in_progress"),
-    )
-    obs = observations.agg(
-        cnt(F.col("value_excluded").isNull()).alias("observations_null_value_excluded"),
-        cnt(F.col("observation_status") == "unknown").alias("observations_status_unknown"),
-        cnt((F.col("loinc_code") == C.LDL) & (F.col("value_numeric") < 0)).alias("observations_negative_ldl"),
-        cnt((F.col("loinc_code") == C.LDL) & (F.col("value_excluded") == 1)).alias("observations_excluded_ldl"),
-        cnt((F.col("loinc_code") == C.HBA1C) & (F.col("value_excluded") == 1)).alias("observations_excluded_hba1c"),
-        cnt((F.col("loinc_code") == C.SBP) & (F.col("value_excluded") == 1)).alias("observations_excluded_sbp"),
-        cnt(F.col("value_excluded") == 1).alias("observations_excluded_total"),
-    )
-    med = medications.agg(
-        cnt(F.col("stop_date") < F.col("start_date")).alias("medications_stop_before_start"),
-        cnt(F.col("is_active").isNull()).alias("medications_null_is_active"),
+        _count_if(F.col("birthdate").isNull()).cast("bigint").alias("patients_missing_birthdate"),
+        _count_if(F.col("deprivation_decile").isNull()).cast("bigint").alias("patients_missing_decile"),
     )
+    condition_checks = {
+        "conditions_null_is_active": F.col("is_active").isNull(),
+        "conditions_with_icd10": F.col("icd10_code").isNotNull(),
+        "conditions_without_icd10": F.col("icd10_code").isNull(),
+        "conditions_clinical_active": F.col("complication_category") == "clinical_active",
+        "conditions_excluded_admin": F.col("complication_category") == "excluded_admin",
+        "conditions_excluded_field_error": F.col("complication_category") == "excluded_field_error",
+        "conditions_trailing_double_space": F.col("snomed_description").endswith("  "),
+        "conditions_display_corrected": F.col("snomed_description_corrected") != F.col("snomed_description"),
+        "conditions_active": F.col("is_active") == 1,
+        "conditions_resolved": F.col("is_active") == 0,
+        "conditions_null_category": F.col("complication_category").isNull(),
+    }
+    excluded = F.col("value_excluded") == 1
+    observation_checks = {
+        "observations_null_value_excluded": F.col("value_excluded").isNull(),
+        "observations_status_unknown": F.col("observation_status") == "unknown",
+        "observations_negative_ldl": (F.col("loinc_code") == C.LDL) & (F.col("value_numeric") < 0),
+        "observations_excluded_ldl": (F.col("loinc_code") == C.LDL) & excluded,
+        "observations_excluded_hba1c": (F.col("loinc_code") == C.HBA1C) & excluded,
+        "observations_excluded_sbp": (F.col("loinc_code") == C.SBP) & excluded,
+        "observations_excluded_total": excluded,
+    }
+    medication_checks = {
+        "medications_stop_before_start": F.col("stop_date") < F.col("start_date"),
+        "medications_null_is_active": F.col("is_active").isNull(),
+    }
     parts = [
-        _stack(orphans(conditions, "conditions_orphans"), ["conditions_orphans"]),
-        _stack(orphans(encounters, "encounters_orphans"), ["encounters_orphans"]),
-        _stack(orphans(observations, "observations_orphans"), ["observations_orphans"]),
-        _stack(pat, pat.columns),
-        _stack(cond, cond.columns),
-        _stack(enc, enc.columns),
-        _stack(obs, obs.columns),
-        _stack(med, med.columns),
+        pat,
+        _fact_checks(conditions, patients, "conditions_orphans", condition_checks, known),
+        _fact_checks(encounters, patients, "encounters_orphans", {"encounters_in_progress": F.col("fhir_status") == "in-progress"}, known),
+        _fact_checks(observations, patients, "observations_orphans", observation_checks, known),
+        _fact_checks(medications, patients, "medications_orphans", medication_checks, known).drop("medications_orphans"),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return functools.reduce(DataFrame.unionByName, [_stack(part, part.columns) for part in parts])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -176,3 +178,49 @@ def exceedance_changes(reported: DataFrame, final: DataFrame) -> DataFrame:
         F.count_if(~was).alias("added"),
         F.count_if(~now).alias("removed"),
     )
+
+
+def acute_after(encounters: DataFrame, days: DataFrame, cfg: C.RiskConfig = C.DEFAULT) -> DataFrame:
+    """The first acute encounter of each patient in the year after each of ``days`` (snapshot_date, a few rows)."""
+    acute = encounters.filter(F.col("encounter_class").isin(*cfg.acute_classes) & F.col("encounter_date").isNotNull())
+    in_time = (F.col("encounter_date") > F.col("snapshot_date")) & (F.col("encounter_date") <= F.add_months("snapshot_date", 12))
+    per_day = acute.groupBy("patient_id", "encounter_date").agg(F.count(F.lit(1)).alias("n"))
+    followed = per_day.join(F.broadcast(days), in_time)
+    return followed.groupBy("patient_id", "snapshot_date").agg(F.min("encounter_date").alias("event_date"))
+
+
+def band_outcome_rates(outcomes: DataFrame) -> DataFrame:
+    """Share of patients with an event per snapshot and band, and its ratio to the share of all patients of the snapshot."""
+    bands = outcomes.groupBy("snapshot_date", "final_band").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("event_date").isNotNull()).alias("events")
+    )
+    whole = Window.partitionBy("snapshot_date")  # a row for each band
+    rate = F.col("events") / F.col("n")
+    overall = F.sum("events").over(whole) / F.sum("n").over(whole)
+    return bands.select(
+        F.col("snapshot_date").alias("cutoff_date"), "final_band", "n", "events",
+        (100 * F.col("events") / F.col("n")).alias("event_rate_pct"), F.try_divide(rate, overall).alias("lift"),
+    )
+
+
+def follow_up(banded: DataFrame, patients: DataFrame, events: DataFrame, day: dt.date) -> DataFrame:
+    """Days from ``day`` to each living patient's first event, death or the end of the year, and whether it was an event."""
+    deaths = patients.select("patient_id", "deathdate")
+    alive = banded.join(deaths, "patient_id", "left").filter(F.coalesce(F.col("deathdate") > F.lit(day), F.lit(True)))
+    last = F.least("deathdate", F.add_months(F.lit(day), 12))
+    is_event = F.coalesce(F.col("event_date") <= last, F.lit(False))
+    return alive.join(events.select("patient_id", "event_date"), "patient_id", "left").select(
+        "final_band", F.datediff(F.when(is_event, F.col("event_date")).otherwise(last), F.lit(day)).alias("day"), is_event.alias("is_event")
+    )
+
+
+def survival_curve(followed: DataFrame) -> DataFrame:
+    """Share of each band still without an event after every day that has one.
+
+    Patients are counted per band and day first, so the running steps see one row a day at most.
+    """
+    days = followed.groupBy("final_band", "day").agg(F.count(F.lit(1)).alias("n"), F.count_if("is_event").alias("events"))
+    band = Window.partitionBy("final_band")
+    days = days.withColumn("at_risk", F.sum("n").over(band.orderBy(F.desc("day")))).filter("events > 0")
+    survival = F.product(1 - F.col("events") / F.col("at_risk")).over(band.orderBy("day"))
+    return days.select("final_band", "day", "at_risk", "events", survival.alias("survival"))

@@ -1,6 +1,6 @@
-"""A patient's records in order of time: episodes of care, and what was known before an event.
+"""A patient's records in order of time: episodes of care, what was known before an event, and readings on and off a drug.
 
-Both steps first reduce the rows to one per patient and day. So the sort by
+All steps first reduce the rows to one per patient and day. So the sort by
 patient meets at most as many rows as a patient has days, however many
 encounters or readings one patient holds.
 """
@@ -82,3 +82,36 @@ def last_reading_before_event(encounters: DataFrame, observations: DataFrame, cf
         "reading.value_numeric",
         F.datediff("encounter_date", "reading.observation_date").alias("days_before"),
     )
+
+
+def readings_under_medication(medications: DataFrame, observations: DataFrame, patients: DataFrame) -> DataFrame:
+    """Marker readings taken on a drug and the same patients' other readings, per drug and marker.
+
+    Patients are on a drug from the start to the stop of a prescription, both
+    included, and without end if it has no stop. Only patients who ever got the drug count for it. Each day of
+    readings meets each drug of its patient once, so copied and overlapping
+    prescriptions count no reading twice. Both inputs may hold patients not in ``patients``; they are left out.
+    """
+    periods = (
+        medications.filter(F.col("medication_code").isNotNull() & F.col("start_date").isNotNull())
+        .groupBy("patient_id", "medication_code", "start_date")
+        .agg(F.max(F.coalesce("stop_date", F.lit("9999-12-31").cast("date"))).alias("stop_date"))
+        .groupBy("patient_id", "medication_code")
+        .agg(F.collect_list(F.struct("start_date", "stop_date")).alias("periods"))
+        .join(patients.select("patient_id"), "patient_id", "left_semi")
+    )
+    usable = F.col("value_numeric").isNotNull() & (F.col("value_excluded") == 0) & F.col("observation_date").isNotNull()
+    days = (
+        observations.filter(usable & F.col("loinc_code").isin(*C.SCORED_MARKERS))
+        .groupBy("patient_id", "loinc_code", "observation_date")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("value_numeric").alias("total"))
+    )
+    on = F.exists("periods", lambda p: F.col("observation_date").between(p["start_date"], p["stop_date"]))
+    sides = {"on": F.col("_on"), "off": ~F.col("_on")}
+    sums = [F.sum(F.when(side, F.col(c))).alias(f"{c}_{name}") for name, side in sides.items() for c in ("n", "total")]
+    per_patient = days.join(periods, "patient_id").withColumn("_on", on).groupBy("patient_id", "medication_code", "loinc_code").agg(*sums)
+    totals = per_patient.groupBy("medication_code", "loinc_code").agg(
+        F.count(F.lit(1)).alias("patient_count"), *[F.sum(f"{c}_{name}").alias(f"{c}_{name}") for name in sides for c in ("n", "total")]
+    )
+    results = [(F.coalesce(f"n_{s}", F.lit(0)).alias(f"n_{s}"), (F.col(f"total_{s}") / F.col(f"n_{s}")).alias(f"mean_{s}")) for s in sides]
+    return totals.select("medication_code", "loinc_code", "patient_count", *[column for pair in results for column in pair])

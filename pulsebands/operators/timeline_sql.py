@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for episodes of care and the readings before events."""
+"""Reference SQL (DuckDB dialect) for episodes of care, the readings before events and those on a drug."""
 
 from __future__ import annotations
 
@@ -37,3 +37,20 @@ FROM events e LEFT JOIN cl_observations o
 QUALIFY row_number() OVER (PARTITION BY e.encounter_id, e.loinc_code
                            ORDER BY o.observation_date DESC NULLS LAST, o.observation_id DESC) = 1
 """
+
+READINGS_UNDER_MEDICATION_SQL = WITH_CLEANED + """,
+readings AS (
+  SELECT observation_id, patient_id, loinc_code, observation_date AS day, value_numeric AS v FROM cl_observations
+  WHERE loinc_code IN ('8480-6', '4548-4', '18262-6', '39156-5', '33914-3')
+    AND value_numeric IS NOT NULL AND value_excluded = 0 AND observation_date IS NOT NULL),
+prescribed AS (SELECT * FROM cl_medications WHERE medication_code IS NOT NULL AND start_date IS NOT NULL),
+sides AS (
+  SELECT d.medication_code, r.*, EXISTS (
+           SELECT 1 FROM prescribed m WHERE m.patient_id = r.patient_id AND m.medication_code = d.medication_code
+             AND m.start_date <= r.day AND (m.stop_date IS NULL OR m.stop_date >= r.day)) AS is_on
+  FROM readings r JOIN (SELECT DISTINCT patient_id, medication_code FROM prescribed) d USING (patient_id))
+SELECT medication_code, loinc_code, count(DISTINCT patient_id) AS patient_count,
+       count(*) FILTER (is_on) AS n_on, avg(v) FILTER (is_on) AS mean_on,
+       count(*) FILTER (NOT is_on) AS n_off, avg(v) FILTER (NOT is_on) AS mean_off
+FROM sides GROUP BY ALL
+"""

@@ -25,14 +25,18 @@ HISTORY_COLUMNS = ("patient_id", "cvd_status", "final_band", "band_driver_marker
 
 
 class KnownOn(ExtractSource):
-    """The extracts as they were known at the end of a day (UTC)."""
+    """The extracts as they were known at the end of a day (UTC).
 
-    def __init__(self, spark: SparkSession, root: str, day: dt.date, fmt: str = "parquet"):
+    ``readings`` may hold the reading lines that matter, so that runs for several days share one read of the extract.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, day: dt.date, fmt: str = "parquet", readings: DataFrame | None = None):
         super().__init__(spark, root, fmt)
         self.day = day
+        self.readings = readings
 
     def extract(self, name: str) -> DataFrame:
-        lines = super().extract(name)
+        lines = self.readings if name == "observations" and self.readings is not None else super().extract(name)
         if name in ("encounters", "observations"):
             return lines.filter(F.col("extracted_at").isNull() | (M.utc_day("extracted_at") <= F.lit(self.day)))
         if name == "conditions":
@@ -48,6 +52,16 @@ def snapshot_config(day: dt.date, cfg: C.RiskConfig = C.DEFAULT) -> C.RiskConfig
     return dataclasses.replace(cfg, snapshot_date=day, window_start=start, window_end=day)
 
 
+def scored_lines(spark: SparkSession, source: str, snapshots: Sequence[dt.date], fmt: str, cfg: C.RiskConfig) -> DataFrame:
+    """The reading lines that can be scored on any of the days, as delivered, written once."""
+    windows = [snapshot_config(day, cfg) for day in snapshots]
+    # A date the day before birth moves forward by one day.
+    start = min(w.window_start for w in windows) - dt.timedelta(days=1)
+    dated = iso_date("DATE").between(F.lit(start), F.lit(max(w.window_end for w in windows)))
+    lines = ExtractSource(spark, source, fmt).extract("observations")
+    return materialize(lines.filter(F.col("CODE").isin(*C.SCORED_MARKERS) & dated), "scored-lines")
+
+
 def band_history(
     spark: SparkSession, source: str, out: str, snapshots: Sequence[dt.date], fmt: str = "parquet", cfg: C.RiskConfig = C.DEFAULT
 ) -> DataFrame:
@@ -56,13 +70,37 @@ def band_history(
     Each snapshot is a folder of the table, so running one again replaces its
     rows and leaves the others.
     """
+    readings = scored_lines(spark, source, snapshots, fmt, cfg) if len(snapshots) > 1 else None
     for day in snapshots:
-        p = RiskPipeline(KnownOn(spark, source, day, fmt), snapshot_config(day, cfg))
+        p = RiskPipeline(KnownOn(spark, source, day, fmt, readings), snapshot_config(day, cfg))
         write_table(p.patient_bands.select(*HISTORY_COLUMNS), os.path.join(out, f"snapshot_date={day.isoformat()}"))
     bands = "patient_id string, cvd_status string, final_band int, band_driver_marker string, data_sufficiency_display string, status string"
     return spark.read.schema(T.StructType.fromDDL(f"{bands}, snapshot_date date")).parquet(out).select("snapshot_date", *HISTORY_COLUMNS)
 
 
+def band_outcomes(
+    spark: SparkSession, source: str, out: str, cutoffs: Sequence[dt.date], fmt: str = "parquet", cfg: C.RiskConfig = C.DEFAULT
+) -> DataFrame:
+    """Band patients on each cutoff from what was known then, and compare the bands by the acute encounters of the next year.
+
+    Every banded patient's first acute encounter, whenever its line arrived, is written under ``out/outcomes``.
+    """
+    banded = band_history(spark, source, os.path.join(out, "bands"), cutoffs, fmt, cfg).select("snapshot_date", "patient_id", "final_band")
+    encounters = RiskPipeline.from_folder(spark, source, cfg, fmt).encounters_with_orphans
+    days = spark.createDataFrame([(day,) for day in cutoffs], "snapshot_date date")
+    events = M.acute_after(encounters, days, cfg)
+    write_table(banded.join(events, ["patient_id", "snapshot_date"], "left"), os.path.join(out, "outcomes"))
+    return M.band_outcome_rates(read_table(spark, os.path.join(out, "outcomes")))
+
+
+def band_survival(spark: SparkSession, source: str, day: dt.date, fmt: str = "parquet", cfg: C.RiskConfig = C.DEFAULT) -> DataFrame:
+    """How long patients stay free of acute encounters in the year after ``day``, per band known on that day."""
+    banded = RiskPipeline(KnownOn(spark, source, day, fmt), snapshot_config(day, cfg)).patient_bands.select("patient_id", "final_band")
+    p = RiskPipeline.from_folder(spark, source, cfg, fmt)
+    events = M.acute_after(p.encounters_with_orphans, spark.createDataFrame([(day,)], "snapshot_date date"), cfg)
+    return M.survival_curve(M.follow_up(banded, p.patient_demographics, events, day))
+
+
 def band_transitions(p: RiskPipeline, history: DataFrame, previous: dt.date) -> DataFrame:
     """Changes from a stored snapshot to the run ``p``."""
     return M.band_transitions(history.filter(F.col("snapshot_date") == F.lit(previous)), p.patient_bands)

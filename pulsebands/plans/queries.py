@@ -151,7 +151,10 @@ def condition_category(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     p = pipeline(spark, folder)
-    return CL.quality_report(p.patients, p.conditions, p.encounters, p.observations, p.medications)
+    return CL.quality_report(
+        p.patient_demographics, p.conditions, p.encounters_with_orphans, p.observations_with_orphans, p.medications_with_orphans,
+        known=p.ingested_patients,
+    )
 
 
 # -- cohort -------------------------------------------------------------------
@@ -607,6 +610,25 @@ def last_reading_before_event(spark: SparkSession, folder: str) -> DataFrame:
     return TL.last_reading_before_event(p.encounters, p.observations)
 
 
+def readings_under_medication(spark: SparkSession, folder: str) -> DataFrame:
+    p = pipeline(spark, folder)
+    return TL.readings_under_medication(p.medications_with_orphans, p.observations_with_orphans, p.ingested_patients)
+
+
+# Days on which patients are banded to follow them for a year.
+BACKTEST_CUTOFFS = (dt.date(2024, 10, 6), dt.date(2025, 1, 6), dt.date(2025, 4, 6))
+
+
+def band_outcome_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Acute encounters per band in the year after each of three past days."""
+    return PM.band_outcomes(spark, folder, run_dir(spark, "band-outcomes"), BACKTEST_CUTOFFS)
+
+
+def time_to_acute_event(spark: SparkSession, folder: str) -> DataFrame:
+    """Survival per band over the year up to the snapshot."""
+    return PM.band_survival(spark, folder, BACKTEST_CUTOFFS[-1])
+
+
 # -- whole jobs ---------------------------------------------------------------
 # Each writes under a new run folder in the session's shared checkpoint folder.
 

@@ -112,3 +112,62 @@ def test_unchanged_thresholds_move_nobody(spark, small_folder):
     rows = same.collect()
     assert sum(r["n"] for r in rows) == p.patient_bands.count()
     assert all(r["band_before"] == r["band_after"] and r["newly_breached"] == 0 for r in rows)
+
+
+def test_bands_by_the_events_of_the_next_year(spark):
+    start, later = dt.date(2024, 2, 29), dt.date(2025, 1, 1)
+    encounters = [
+        ("a", "inpatient", start),  # on the day itself
+        ("a", "emergency", dt.date(2025, 2, 28)),  # the last day
+        ("b", "emergency", dt.date(2025, 3, 1)),
+        ("c", "Inpatient", dt.date(2024, 6, 1)),
+        ("d", "inpatient", dt.date(2024, 6, 2)),
+        ("d", "inpatient", dt.date(2024, 6, 1)),
+        ("d", "inpatient", None),
+    ]
+    encounters = spark.createDataFrame(encounters, "patient_id string, encounter_class string, encounter_date date")
+    events = M.acute_after(encounters, spark.createDataFrame([(start,), (later,)], "snapshot_date date"))
+    assert _rows(events, "patient_id", "snapshot_date", "event_date") == [
+        ("a", start, dt.date(2025, 2, 28)), ("a", later, dt.date(2025, 2, 28)), ("b", later, dt.date(2025, 3, 1)), ("d", start, dt.date(2024, 6, 1))
+    ]
+    banded = spark.createDataFrame([(start, p, b) for p, b in (("a", 3), ("b", 3), ("c", None), ("d", 4))] + [(dt.date(2023, 1, 1), "a", 1)],
+                                   "snapshot_date date, patient_id string, final_band int")
+    rates = M.band_outcome_rates(banded.join(events, ["patient_id", "snapshot_date"], "left"))
+    assert _rows(rates.filter(F.col("cutoff_date") == F.lit(start)), "final_band", "n", "events", "event_rate_pct", "lift") == [
+        (3, 2, 1, 50.0, 1.0), (4, 1, 1, 100.0, 2.0), (None, 1, 0, 0.0, 0.0)
+    ]
+    assert _rows(rates.filter(F.col("cutoff_date") < F.lit(start)), "final_band", "n", "events", "lift") == [(1, 1, 0, None)]
+
+
+def test_survival_with_ties_deaths_and_censoring(spark):
+    start = dt.date(2025, 4, 6)
+
+    def day(k):
+        return start + dt.timedelta(days=k)
+
+    # Patient: band, death, first event.
+    people = {
+        "a": (1, None, day(10)), "b": (1, day(50), day(10)), "c": (1, day(10), None), "d": (1, day(20), day(30)), "e": (1, None, day(365)),
+        "f": (1, day(0), None), "g": (2, None, None), "h": (None, day(3), day(3)),
+    }
+    banded = spark.createDataFrame([(p, v[0]) for p, v in people.items()], "patient_id string, final_band int")
+    patients = spark.createDataFrame([(p, v[1]) for p, v in people.items()], "patient_id string, deathdate date")
+    events = spark.createDataFrame([(p, v[2]) for p, v in people.items() if v[2]], "patient_id string, event_date date")
+    curve = M.survival_curve(M.follow_up(banded, patients, events, start))
+    found = _rows(curve, "final_band", "day", "at_risk", "events", "survival")
+    assert [r[:4] for r in found] == [(1, 10, 5, 2), (1, 365, 1, 1), (None, 3, 1, 1)]
+    assert [round(r[4], 12) for r in found] == [0.6, 0.0, 0.0]
+
+
+def test_later_lines_leave_a_snapshot_as_it_was(spark, small_folder, tmp_path):
+    """Readings that arrive after the day, made up for the test, change nothing."""
+    day = dt.date(2025, 12, 6)
+    for name in ("patients", "encounters", "conditions", "code_map", "marker_thresholds", "cohort_codes", "observations"):
+        lines = spark.read.parquet(f"{small_folder}/{name}.parquet")
+        if name == "observations":
+            late = lines.withColumns({"VALUE": F.lit("999"), "ENCOUNTER": F.lit(""), "line_no": F.col("line_no") + 10_000_000})
+            lines = lines.unionByName(late.withColumn("extracted_at", F.lit("2025-12-07 00:00:00").cast(lines.schema["extracted_at"].dataType)))
+        lines.write.parquet(f"{tmp_path}/{name}.parquet")
+    columns = ["snapshot_date", *PM.HISTORY_COLUMNS]
+    before = rows_of_spark(PM.band_history(spark, small_folder, f"{tmp_path}/before", [day]), columns)
+    assert before and before == rows_of_spark(PM.band_history(spark, str(tmp_path), f"{tmp_path}/after", [day]), columns)

@@ -54,7 +54,8 @@ def test_partition_sizing():
 
 
 # Steps that reduce many rows of a patient: each must shuffle them by more than the patient, or reduce them first.
-REDUCED_PER_PATIENT = ("fhir_observation", "fhir_bp_panel", "fhir_encounter", "fhir_medication_request", "first_observation_date", "scoring_window")
+REDUCED_PER_PATIENT = ("fhir_observation", "fhir_bp_panel", "fhir_encounter", "fhir_medication_request", "first_observation_date", "scoring_window",
+                       "quality_report")
 
 
 @pytest.mark.parametrize("name", REDUCED_PER_PATIENT)
