@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pulsebands import config as C
 from pulsebands.functions.parsing import iso_date
 from pulsebands.operators.ingest import terminology_merge
+from pulsebands.session import materialize
 
 # A line that arrives this many days after its event changes months already reported.
 LATE_DAYS = 20
@@ -91,21 +92,34 @@ def cleaning_completeness(patients: DataFrame, encounters: DataFrame, medication
 def marker_unit_profile(observations: DataFrame) -> DataFrame:
     """Readings, patients and value range per code and unit; more than one unit makes a code's values incomparable.
 
-    The exact median comes from counts per distinct value, so no task holds all readings of a code.
+    The exact median comes from counts per distinct value. These are written in ranges of values, each
+    held by one task; only the range with the median is looked into, so no task holds all values of a code.
     """
     rows = observations.filter(F.col("value_numeric").isNotNull()).select(
         "loinc_code", F.col("units").alias("unit"), "value_numeric", "patient_id"
     )
     keys = ["loinc_code", "unit"]
-    running = Window.partitionBy(*keys).orderBy("value_numeric")
-    values = rows.groupBy(*keys, "value_numeric").agg(F.count(F.lit(1)).alias("k"))
-    values = values.withColumn("upto", F.sum("k").over(running)).withColumn("n", F.sum("k").over(Window.partitionBy(*keys)))
     value = F.col("value_numeric")
-    lower = F.min(F.when(F.col("upto") >= F.floor((F.col("n") + 1) / 2), value))
-    upper = F.min(F.when(F.col("upto") >= F.floor((F.col("n") + 2) / 2), value))
-    profile = values.groupBy(*keys, "n").agg(
-        F.min(value).alias("min_value"), ((lower + upper) / 2).alias("median_value"), F.max(value).alias("max_value")
+    values = rows.groupBy(*keys, "value_numeric").agg(F.count(F.lit(1)).alias("k"))
+    values = materialize(values.repartitionByRange(*keys, "value_numeric").withColumn("part", F.spark_partition_id()), "value-counts")
+    whole = Window.partitionBy(*keys)
+    upto = whole.orderBy("part")
+    parts = values.groupBy(*keys, "part").agg(F.sum("k").alias("size"), F.min(value).alias("low"), F.max(value).alias("high"))
+    parts = parts.withColumns({"before": F.sum("size").over(upto) - F.col("size"), "n": F.sum("size").over(whole)})
+    # The one or two middle readings, by their place in the order of values.
+    places = F.array_distinct(F.array(F.floor((F.col("n") + 1) / 2), F.floor((F.col("n") + 2) / 2)))
+    middle = parts.withColumn("place", F.explode(places)).filter("place > before AND place <= before + size")
+    same_part = (F.col("v.loinc_code") == F.col("m.loinc_code")) & F.col("v.unit").eqNullSafe(F.col("m.unit")) & (F.col("v.part") == F.col("m.part"))
+    near = values.alias("v").join(middle.alias("m"), same_part).select("v.*", "place", "before")
+    running = F.sum("k").over(Window.partitionBy(*keys, "part", "place").orderBy("value_numeric"))
+    medians = (
+        near.withColumn("upto", F.col("before") + running).filter("upto >= place")
+        .groupBy(*keys, "place").agg(F.min(value).alias("at_place"))
+        .groupBy(*keys).agg(F.avg("at_place").alias("median_value"))
     )
+    ranges = parts.groupBy(*keys, "n").agg(F.min("low").alias("min_value"), F.max("high").alias("max_value"))
+    same_unit = (F.col("r.loinc_code") == F.col("m.loinc_code")) & F.col("r.unit").eqNullSafe(F.col("m.unit"))
+    profile = ranges.alias("r").join(medians.alias("m"), same_unit).select("r.*", "median_value")
     patients = rows.select(*keys, "patient_id").distinct().groupBy(*keys).agg(F.count("patient_id").alias("patient_count"))
     same = (F.col("p.loinc_code") == F.col("q.loinc_code")) & F.col("p.unit").eqNullSafe(F.col("q.unit"))
     joined = profile.alias("p").join(patients.alias("q"), same)

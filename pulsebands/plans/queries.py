@@ -28,6 +28,7 @@ from pulsebands.operators import timeline as TL
 from pulsebands.plans import audit as AU
 from pulsebands.plans import jobs as J
 from pulsebands.plans import monitoring as PM
+from pulsebands.plans import second_site as SS
 from pulsebands.plans.pipeline import RiskPipeline
 from pulsebands.session import materialize, run_dir
 from pulsebands.sources.extracts import read_extract
@@ -675,6 +676,11 @@ def fhir_bundle_check_job(spark: SparkSession, folder: str) -> DataFrame:
     return AU.bundle_check(spark, f"{out}/bundles", f"{out}/check")
 
 
+def second_site_cohort_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Whose cohort membership, cardiovascular status or condition count the second site's problem list changes."""
+    return SS.second_site_cohort(spark, folder, os.path.join(folder, "problem_list.parquet"), run_dir(spark, "second-site"))
+
+
 # -- readings arriving over time ----------------------------------------------
 
 # Arrival cut points of the incremental merge: five batches over the extract's span.
