@@ -113,3 +113,13 @@ def test_inverted_medication_intervals(spark):
             (dt.date(2025, 1, 1), dt.date(2025, 1, 1))]
     meds = spark.createDataFrame(rows, "start_date date, stop_date date")
     assert CL.drop_inverted_intervals(meds).count() == 3
+
+
+def test_quality_report_of_extracts_and_of_written_tables(spark, odd_folder, tmp_path):
+    """Orphans left out after counting give the same report as orphans removed before the tables were written."""
+    from pulsebands.plans import jobs, queries
+
+    jobs.ehr_ingest_clean(spark, odd_folder, str(tmp_path))
+    written = {r.check_name: r.result for r in spark.read.parquet(f"{tmp_path}/quality_report").collect()}
+    assert {r.check_name: r.result for r in queries.quality_report(spark, odd_folder).collect()} == written
+    assert len(written) == 26 and written["observations_orphans"] == 0
