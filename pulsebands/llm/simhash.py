@@ -81,7 +81,8 @@ def linked_fingerprints(fingerprints: DataFrame, max_bits: int) -> DataFrame:
     near = F.greatest(*[F.abs(F.col(f"a.d{k}") - F.col(f"b.d{k}")) for k in range(N_PIVOTS)]) <= max_bits
     same = F.bit_count(F.col("a.fp").bitwiseXOR(F.col("b.fp"))) <= max_bits
     on = (F.col("a.k") == F.col("b.k")) & (F.col("a.bits") == F.col("b.bits")) & (F.col("a.fp") < F.col("b.fp"))
-    return a.join(b, on & near & same).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
+    # Each fingerprint has become one row per mask, which size estimates leave out: without the hint all rows may be broadcast.
+    return a.join(b.hint("merge"), on & near & same).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:

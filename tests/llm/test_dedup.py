@@ -9,6 +9,7 @@ from collections import defaultdict
 
 import pytest
 from made_up_text import documents_with_copies
+from pyspark.sql import functions as F
 
 from pulsebands.llm.exact_dedup import DigestIndex
 from pulsebands.llm.line_dedup import LineRuns, drop_repeated_lines
@@ -18,6 +19,12 @@ from pulsebands.session import run_dir
 LOWER = {c: c + 32 for c in range(65, 91)}
 
 
+def test_fingerprint_pairs_are_joined_without_a_broadcast(spark):
+    prints = spark.range(50).select(F.xxhash64("id").alias("fp"), F.col("id").alias("node"))
+    plan = linked_fingerprints(prints, 3)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_exact_copies_against_brute_force(spark):
     rows = documents_with_copies()
     found = DigestIndex(spark, run_dir(spark, "index"), 3).add(spark.createDataFrame(rows, "doc_id bigint, text string"), "b")
