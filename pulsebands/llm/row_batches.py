@@ -12,6 +12,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 # Rows turned into Python objects at a time; a worker holds these and one Arrow batch.
 SLICE_ROWS = 256
+# Large rows are taken in shorter slices, as Python objects need several times the bytes of their batch.
+SLICE_BYTES = 8 * 1024 * 1024
 
 
 def map_rows(
@@ -45,8 +47,9 @@ def map_slices(
         types = list(to_arrow_schema(new))
         extra = setup()
         for batch in batches:
-            for start in range(0, batch.num_rows, SLICE_ROWS):
-                columns = batch.slice(start, SLICE_ROWS).columns
+            rows = max(1, min(SLICE_ROWS, SLICE_BYTES * batch.num_rows // max(1, batch.nbytes)))
+            for start in range(0, batch.num_rows, rows):
+                columns = batch.slice(start, rows).columns
                 made_here = function([c.to_pylist() for c in columns[len(passed) :]], *extra)
                 arrays = columns[: len(passed)] + [pa.array(values, field.type) for values, field in zip(made_here, types)]
                 yield pa.RecordBatch.from_arrays(arrays, sent.names)
