@@ -81,3 +81,12 @@ def _grouped_after_patient_join(node, grouping=None):
             yield grouping[:200]
     for k in range(node.children().size()):
         yield from _grouped_after_patient_join(node.children().apply(k), grouping)
+
+
+def test_the_funnel_counts_patients_without_reading_their_observations(spark, small_folder):
+    plan = _plan(queries.cohort_funnel(spark, small_folder))
+    assert "observations.parquet" not in plan
+
+
+def test_patients_are_not_broadcast_to_find_orphans(spark, small_folder):
+    assert "BroadcastExchange" not in _plan(pipeline(spark, small_folder).repaired_observations)
