@@ -88,5 +88,10 @@ def test_the_funnel_counts_patients_without_reading_their_observations(spark, sm
     assert "observations.parquet" not in plan
 
 
+def test_the_sample_export_cleans_only_lines_of_its_patients(spark, small_folder):
+    plan = _plan(pipeline(spark, small_folder).sample_resources())
+    assert "patients.parquet" not in plan
+
+
 def test_patients_are_not_broadcast_to_find_orphans(spark, small_folder):
     assert "BroadcastExchange" not in _plan(pipeline(spark, small_folder).repaired_observations)
