@@ -95,3 +95,24 @@ def test_the_sample_export_cleans_only_lines_of_its_patients(spark, small_folder
 
 def test_patients_are_not_broadcast_to_find_orphans(spark, small_folder):
     assert "BroadcastExchange" not in _plan(pipeline(spark, small_folder).repaired_observations)
+
+
+def _nodes(node, above=()):
+    """Every node of a plan before it runs, with the nodes above it."""
+    if node.nodeName() == "AdaptiveSparkPlan":
+        node = node.initialPlan()
+    yield node, above
+    for k in range(node.children().size()):
+        yield from _nodes(node.children().apply(k), (*above, node))
+
+
+def _initial(df):
+    return _nodes(df._jdf.queryExecution().executedPlan())
+
+
+@pytest.mark.parametrize("stage", ["patient_bands", "priority_scores", "export_roster"])
+def test_the_cohort_is_not_broadcast(spark, small_folder, stage):
+    for node, _ in _initial(getattr(pipeline(spark, small_folder), stage)):
+        if node.nodeName() == "BroadcastExchange":
+            assert "birthdate" not in node.output().toString() and "cvd_status" not in node.output().toString()
+            assert "deprivation_decile" not in node.output().toString()
