@@ -116,3 +116,8 @@ def test_the_cohort_is_not_broadcast(spark, small_folder, stage):
         if node.nodeName() == "BroadcastExchange":
             assert "birthdate" not in node.output().toString() and "cvd_status" not in node.output().toString()
             assert "deprivation_decile" not in node.output().toString()
+
+
+def test_exported_json_is_not_shuffled_to_find_its_bundle(spark, small_folder):
+    exchanges = [node for node, _ in _initial(queries.fhir_bundle(spark, small_folder)) if node.nodeName() == "Exchange"]
+    assert exchanges and not any("json#" in node.output().toString() for node in exchanges)
