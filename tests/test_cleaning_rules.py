@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pulsebands.operators import clean as CL
 from pulsebands.operators import ingest as I
+from pulsebands.plans.pipeline import RiskPipeline
 from pulsebands.sources.extracts import extract_schema
 
 ARRIVED = dt.datetime(2025, 6, 1, 12, 0, 0)
@@ -123,3 +124,12 @@ def test_quality_report_of_extracts_and_of_written_tables(spark, odd_folder, tmp
     written = {r.check_name: r.result for r in spark.read.parquet(f"{tmp_path}/quality_report").collect()}
     assert {r.check_name: r.result for r in queries.quality_report(spark, odd_folder).collect()} == written
     assert len(written) == 26 and written["observations_orphans"] == 0
+
+
+def test_readings_dealt_out_by_patient_are_repaired_like_any_others(spark, small_folder):
+    p = RiskPipeline.from_folder(spark, small_folder)
+    expected = CL.repaired_observations(p.ingested_observations, p.ingested_patients)
+    columns = expected.columns
+    found = p.repaired_observations.select(*columns)
+    assert found.count() == expected.count() > 0
+    assert found.exceptAll(expected).isEmpty()
