@@ -101,13 +101,18 @@ def kept_readings(spark: SparkSession, path: str, months: Iterable[str] | None =
     return I.dedup_observations(stored_lines(spark, path, months))
 
 
+def line_digest() -> F.Column:
+    """A digest of all fields of a line, to tell lines of one number apart without moving the stored ones whole."""
+    names = READING_SCHEMA.fieldNames()
+    return F.xxhash64(*names, *[F.col(name).isNull() for name in names])
+
+
 def add_reading_lines(spark: SparkSession, path: str, lines: DataFrame) -> list[str]:
     """Append the raw reading lines that the table doesn't hold yet; return the months of all given lines."""
     typed = I.type_observations(lines).select(*READING_SCHEMA.fieldNames())
     months = sorted(r[0] for r in typed.select(reading_month()).distinct().collect())
-    line = F.struct(*READING_SCHEMA.fieldNames())
-    held = stored_lines(spark, path, months).select(F.col("observation_id").alias("held_id"), line.alias("held"))
-    is_held = (F.col("observation_id") == F.col("held_id")) & line.eqNullSafe(F.col("held"))
+    held = stored_lines(spark, path, months).select(F.col("observation_id").alias("held_id"), line_digest().alias("held"))
+    is_held = (F.col("observation_id") == F.col("held_id")) & (line_digest() == F.col("held"))
     # Rebalancing gives each month few files, and splits a month too large for one task.
     fresh = typed.join(held, is_held, "left_anti").withColumn(MONTH, reading_month()).hint("rebalance", MONTH)
     fresh.write.mode("append").partitionBy(MONTH).parquet(os.path.join(path, READINGS))

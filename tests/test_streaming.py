@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from compare import rows_of_spark
 from pulsebands.operators import ingest as I
+from pulsebands.plans.pipeline import RiskPipeline
 from pulsebands.sources.extracts import read_extract
 from pulsebands.streaming import readings as RD
 
@@ -139,3 +140,12 @@ def test_monthly_stream_equals_batch_months(spark, small_folder):
     out = RD.monthly_exceedance_stream(spark, os.path.join(landing, "*"), state, checkpoint, *args)
     cols = list(RD.MONTHLY_COLUMNS)
     assert rows_of_spark(out, cols) == rows_of_spark(p.monthly_exceedance.select(*cols), cols)
+
+
+def test_lines_of_one_number_that_differ_in_what_is_missing_are_both_stored(spark, small_folder):
+    path = tempfile.mkdtemp(prefix="missing-")
+    line = _lines(spark, small_folder).limit(1).withColumns({"CATEGORY": F.lit("x"), "DESCRIPTION": F.lit(None).cast("string")})
+    moved = line.withColumns({"CATEGORY": F.lit(None).cast("string"), "DESCRIPTION": F.lit("x")})
+    for lines in (line, moved, line):
+        RD.add_reading_lines(spark, path, lines)
+    assert RD.stored_lines(spark, path).count() == 2
