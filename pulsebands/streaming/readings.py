@@ -221,7 +221,8 @@ def monthly_rows(
     cfg: C.RiskConfig = C.DEFAULT,
 ) -> DataFrame:
     """Monthly exceedance rows from kept (typed, deduplicated) readings: the batch rules, row for row."""
-    cleaned = CL.clean_observations(CL.redated_observations(readings, patients))
+    # Only lines that can fall in the window are read, deduplicated and joined.
+    cleaned = CL.clean_observations(CL.redated_observations(S.window_candidates(readings, cfg), patients))
     flagged = S.acute_encounter_flag(S.window_readings(cleaned, cfg), encounters, cfg)
     return S.monthly_exceedance(S.cohort_months(S.month_rollup(flagged), cohort, thresholds))
 

@@ -142,6 +142,21 @@ def test_monthly_stream_equals_batch_months(spark, small_folder):
     assert rows_of_spark(out, cols) == rows_of_spark(p.monthly_exceedance.select(*cols), cols)
 
 
+def test_monthly_rows_read_only_lines_that_can_be_scored(spark, small_folder):
+    p = RiskPipeline.from_folder(spark, small_folder)
+    path = tempfile.mkdtemp(prefix="scored-")
+    RD.add_reading_lines(spark, path, _lines(spark, small_folder))
+    rows = RD.monthly_rows(RD.kept_readings(spark, path), p.ingested_patients, p.encounters, p.cohort, p.thresholds)
+    shown = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", shown)
+    scans = [s for s in plan.splitlines() if "FileScan" in s and path in s]
+    assert scans and all("In(loinc_code" in s and "GreaterThanOrEqual(observation_date" in s for s in scans)
+
+
 def test_lines_of_one_number_that_differ_in_what_is_missing_are_both_stored(spark, small_folder):
     path = tempfile.mkdtemp(prefix="missing-")
     line = _lines(spark, small_folder).limit(1).withColumns({"CATEGORY": F.lit("x"), "DESCRIPTION": F.lit(None).cast("string")})
