@@ -3,7 +3,8 @@
 Each line gets the first outcome that applies. "First line wins" rules are
 decided by a minimum per key, which leaves every task as one row per key, and a join
 on the line's own number; so a key that many lines share, such as a blank
-social security number, does not bring them into one task.
+social security number, does not bring them into one task. Keys are compared
+by digest: the ids in them would be most of what is shuffled.
 """
 
 from __future__ import annotations
@@ -23,7 +24,8 @@ LINE = "_line"
 def _with_repeats(lines: DataFrame, keys: dict[str, Column], name: str, among: Column | None = None) -> DataFrame:
     """Add the flag ``name``: another line with these keys comes first in the file, of those in ``among``."""
     taking_part = lines if among is None else lines.filter(among)
-    first = taking_part.groupBy(*[key.alias(k) for k, key in keys.items()]).agg(F.min(F.struct("line_no", LINE))[LINE].alias(LINE))
+    digest = F.unhex(F.md5(F.to_json(F.struct(*[key.alias(k) for k, key in keys.items()]))))
+    first = taking_part.groupBy(digest.alias("_key")).agg(F.min(F.struct("line_no", LINE))[LINE].alias(LINE))
     marked = lines.join(first.select(LINE, F.lit(True).alias("_first")), LINE, "left")
     repeated = F.col("_first").isNull()
     return marked.withColumn(name, repeated if among is None else repeated & among).drop("_first")
@@ -31,7 +33,7 @@ def _with_repeats(lines: DataFrame, keys: dict[str, Column], name: str, among: C
 
 def _with_orphans(lines: DataFrame, patients: DataFrame) -> DataFrame:
     known = patients.select(F.col("patient_id").alias("PATIENT"), F.lit(True).alias("_known"))
-    return lines.join(known, "PATIENT", "left").withColumn("orphan", F.col("_known").isNull()).drop("_known")
+    return lines.join(known.hint("merge"), "PATIENT", "left").withColumn("orphan", F.col("_known").isNull()).drop("_known")
 
 
 def _outcomes(lines: DataFrame, patient: str, *rules: str) -> DataFrame:

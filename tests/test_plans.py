@@ -5,7 +5,9 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from pulsebands.operators import reconcile
 from pulsebands.plans import queries
 from pulsebands.plans.queries import pipeline
 
@@ -130,3 +132,10 @@ def test_readings_are_shuffled_once_to_be_cleaned(spark, small_folder):
 def test_exported_json_is_not_shuffled_to_find_its_bundle(spark, small_folder):
     exchanges = [node for node, _ in _initial(queries.fhir_bundle(spark, small_folder)) if node.nodeName() == "Exchange"]
     assert exchanges and not any("json#" in node.output().toString() for node in exchanges)
+
+
+def test_reading_keys_are_not_shuffled_whole_to_find_repeats(spark, small_folder):
+    lines = pipeline(spark, small_folder).raw("observations").withColumn(reconcile.LINE, F.monotonically_increasing_id())
+    outcomes = reconcile.observation_outcomes(lines, spark.createDataFrame([("p",)], "patient_id string"))
+    exchanges = [node for node, _ in _initial(outcomes) if node.nodeName() == "Exchange"]
+    assert exchanges and not any("encounter" in node.output().toString().lower() for node in exchanges)
