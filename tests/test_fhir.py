@@ -18,6 +18,8 @@ from helpers import rules_folder
 from pulsebands import config as C
 from pulsebands.operators import fhir as X
 from pulsebands.plans import jobs as J
+from pulsebands.plans import queries
+from pulsebands.session import run_dir
 
 D0 = dt.date(2025, 1, 1)
 
@@ -184,3 +186,16 @@ def test_sample_export_profile(spark, small_folder):
             pid = r["subject"]["reference"].split("/", 1)[1]
             per_patient[pid] = per_patient.get(pid, 0) + 1
     assert all(n <= C.DEFAULT_SAMPLE.observation_limit for n in per_patient.values())
+
+
+def test_packed_bundles_hold_the_same_lines(spark):
+    entries = spark.createDataFrame(
+        [(1, b, f"p{b}", 1, 1, "Patient", f"p{b}", f'{{"fullUrl":"x/p{b}"}}') for b in range(3)],
+        "part int, bundle long, patient_id string, entry_order int, seq int, resource_type string, resource_id string, entry string",
+    )
+    out = run_dir(spark, "packed")
+    X.write_bundles(entries, f"{out}/plain", "b", "2026-04-06")
+    X.write_bundles(entries, f"{out}/packed", "b", "2026-04-06", queries.PACKED_EXPORT.compression)
+    plain, packed = (sorted(r.value for r in spark.read.text(f"{out}/{kind}").collect()) for kind in ("plain", "packed"))
+    assert len(plain) == 3 and packed == plain
+    assert all(file.endswith(".gz") for file in spark.read.text(f"{out}/packed").inputFiles())
