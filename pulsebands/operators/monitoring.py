@@ -171,7 +171,8 @@ def band_transitions(previous: DataFrame, current: DataFrame) -> DataFrame:
 
 def guideline_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Patients per CVD status and bands under two sets of thresholds; input: patient_id, cvd_status, final_band, breach_count."""
-    joined = before.alias("b").join(after.alias("a"), "patient_id")
+    # Both sides grow with the number of patients, so neither is broadcast.
+    joined = before.alias("b").join(after.alias("a").hint("merge"), "patient_id")
     more = F.count_if(F.col("a.breach_count") > F.col("b.breach_count"))
     return joined.groupBy(
         F.col("b.cvd_status").alias("cvd_status"), F.col("b.final_band").alias("band_before"), F.col("a.final_band").alias("band_after")

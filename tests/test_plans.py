@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from pulsebands.operators import reconcile
+from pulsebands.operators import monitoring, reconcile
 from pulsebands.plans import queries
 from pulsebands.plans.queries import pipeline
 
@@ -139,3 +139,8 @@ def test_reading_keys_are_not_shuffled_whole_to_find_repeats(spark, small_folder
     outcomes = reconcile.observation_outcomes(lines, spark.createDataFrame([("p",)], "patient_id string"))
     exchanges = [node for node, _ in _initial(outcomes) if node.nodeName() == "Exchange"]
     assert exchanges and not any("encounter" in node.output().toString().lower() for node in exchanges)
+
+
+def test_banded_patients_are_not_broadcast_to_compare_two_runs(spark):
+    run = spark.createDataFrame([("p", "NONE", 1, 0)], "patient_id string, cvd_status string, final_band int, breach_count int")
+    assert "BroadcastExchange" not in _plan(monitoring.guideline_changes(run, run))
