@@ -129,6 +129,15 @@ def test_readings_are_shuffled_once_to_be_cleaned(spark, small_folder):
     assert [len(exchanges) for exchanges in scans] == [1]
 
 
+def test_conditions_are_shuffled_once_to_be_cleaned(spark, small_folder):
+    scans = [
+        [n for n in above if n.nodeName() == "Exchange"]
+        for node, above in _initial(pipeline(spark, small_folder).conditions)
+        if "/conditions.parquet" in node.toString() and node.children().isEmpty()
+    ]
+    assert [len(exchanges) for exchanges in scans] == [1]
+
+
 def test_exported_json_is_not_shuffled_to_find_its_bundle(spark, small_folder):
     exchanges = [node for node, _ in _initial(queries.fhir_bundle(spark, small_folder)) if node.nodeName() == "Exchange"]
     assert exchanges and not any("json#" in node.output().toString() for node in exchanges)
