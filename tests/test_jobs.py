@@ -29,6 +29,15 @@ def test_load_and_clean_rerun_rebuilds(spark, small_folder):
     assert report["conditions_orphans"] == 0 and report["observations_orphans"] == 0
 
 
+def test_readings_of_a_patient_stand_together_in_each_file(spark, small_folder):
+    out = os.path.join(tempfile.mkdtemp(), "run")
+    J.ehr_ingest_clean(spark, small_folder, out)
+    for file in glob.glob(os.path.join(out, "observations", "*.parquet")):
+        patients = [r[0] for r in spark.read.parquet(file).select("patient_id").collect()]
+        changes = sum(a != b for a, b in zip(patients, patients[1:]))
+        assert changes == max(0, len(set(patients)) - 1)
+
+
 def test_scoring_run_writes_every_score_table(spark, small_folder):
     out = tempfile.mkdtemp(prefix="job-score-")
     bands = J.risk_scoring_run(spark, small_folder, out)
