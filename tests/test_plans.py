@@ -153,3 +153,10 @@ def test_reading_keys_are_not_shuffled_whole_to_find_repeats(spark, small_folder
 def test_banded_patients_are_not_broadcast_to_compare_two_runs(spark):
     run = spark.createDataFrame([("p", "NONE", 1, 0)], "patient_id string, cvd_status string, final_band int, breach_count int")
     assert "BroadcastExchange" not in _plan(monitoring.guideline_changes(run, run))
+
+
+@pytest.mark.parametrize("name", ["patient_bands", "fhir_bp_panel"])
+def test_neither_encounters_nor_readings_are_broadcast(spark, small_folder, name):
+    for node, _ in _initial(getattr(queries, name)(spark, small_folder)):
+        if node.nodeName() == "BroadcastExchange":
+            assert "/encounters.parquet" not in node.toString() and "/observations.parquet" not in node.toString()
