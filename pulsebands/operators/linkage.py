@@ -31,21 +31,23 @@ def registrations(lines: DataFrame) -> DataFrame:
 
 
 def _key(kind: str, *parts: str | Column) -> Column:
-    """A grouping key from text parts; NULL if one of them is."""
+    """A grouping key from text parts; NULL if one of them is.
+
+    It is a digest of 16 bytes, since every registration is shuffled under many keys.
+    """
     columns = [F.col(p) if isinstance(p, str) else p for p in parts]
     complete = functools.reduce(operator.and_, [c.isNotNull() for c in columns])
-    return F.when(complete, F.array(F.lit(kind), *columns))
+    return F.when(complete, F.unhex(F.md5(F.to_json(F.array(F.lit(kind), *columns)))))
 
 
 def _groups(keyed: DataFrame) -> DataFrame:
-    """Rows of ``keyed`` (key and a registration's columns) whose key others have too, with the first such registration."""
-    registration = F.struct("patient_id", *FIELDS)
-    shared = keyed.groupBy("key").agg(F.min(registration).alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
+    """Rows of ``keyed`` (key and patient_id) whose key others have too, with the first such registration's id."""
+    shared = keyed.groupBy("key").agg(F.min("patient_id").alias("first_id"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
     return keyed.join(shared, "key")
 
 
 def _with_keys(people: DataFrame, keys: Column) -> DataFrame:
-    return people.select("patient_id", *FIELDS, F.explode(F.array_compact(keys)).alias("key"))
+    return people.select("patient_id", F.explode(F.array_compact(keys)).alias("key"))
 
 
 def points(first: str) -> Column:
@@ -76,12 +78,15 @@ def links(people: DataFrame) -> DataFrame:
         F.sequence(F.lit(1), F.length("SSN")),
         lambda k: _key("but one", k.cast("string"), F.substring("SSN", F.lit(1), k - 1), F.substring("SSN", k + 1, F.length("SSN")), F.col("BIRTHDATE")),
     )
-    alike = _groups(_with_keys(people, without_one)).drop("first")
+    alike = _groups(_with_keys(people, without_one)).drop("first_id").join(people.hint("merge"), "patient_id")
     two = [_key(" ".join(pair), *pair) for pair in itertools.combinations(MINOR_FIELDS, 2)]
     narrower = F.explode(F.array_compact(F.array(*two)))
-    alike = alike.withColumn("two", narrower).withColumn("key", F.concat("key", "two")).drop("two")
-    pairs = found.unionByName(_groups(alike)).filter(F.col("patient_id") != F.col("first.patient_id"))
-    return pairs.select(F.col("first.patient_id").alias("a"), F.col("patient_id").alias("b"), points("first").alias("points")).distinct()
+    alike = alike.select("patient_id", "key", narrower.alias("two")).select("patient_id", F.concat("key", "two").alias("key"))
+    pairs = found.unionByName(_groups(alike)).filter(F.col("patient_id") != F.col("first_id")).select("patient_id", "first_id").distinct()
+    # Only linked registrations need their fields again, for the points.
+    first = people.select(F.col("patient_id").alias("first_id"), F.struct(*FIELDS).alias("first"))
+    scored = pairs.join(people.hint("merge"), "patient_id").join(first.hint("merge"), "first_id")
+    return scored.select(F.col("first_id").alias("a"), F.col("patient_id").alias("b"), points("first").alias("points"))
 
 
 def people_groups(people: DataFrame, components: DataFrame) -> DataFrame:

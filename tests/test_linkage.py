@@ -59,3 +59,12 @@ def test_a_value_shared_by_many_gives_few_links(spark, tmp_path):
 
 def test_no_patients(spark, tmp_path):
     assert patient_linkage(spark.createDataFrame([], SCHEMA), str(tmp_path)).count() == 0
+
+
+def test_only_ids_are_shuffled_under_the_keys(spark):
+    links = K.links(K.registrations(spark.createDataFrame(made_up_lines(5), SCHEMA)))
+    nodes = [links._jdf.queryExecution().executedPlan().initialPlan()]
+    for node in nodes:
+        nodes += [node.children().apply(k) for k in range(node.children().size())]
+    by_key = [node.output().toString() for node in nodes if "hashpartitioning(key#" in node.simpleString(1000)]
+    assert by_key and not any("SSN" in columns or "first#" in columns for columns in by_key)
